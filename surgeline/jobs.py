@@ -8,10 +8,13 @@ fresh folder of the session's shared output root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from surgeline.config import fresh_dir
 from surgeline.functions.names import normalize_area_names as _normalize
 from surgeline.operators import areas, quality, series, summary, views
-from surgeline.sources import reports
+from surgeline.plans import rebuild
+from surgeline.sources import io, reports
 from surgeline.sources.tables import area_searches, case_counts, report_files, report_lines
 
 
@@ -251,3 +254,52 @@ def build_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines, judged = _judged(spark, tables_dir)
     return reports.build_base(files, lines, judged)
 
+
+
+def country_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfilled country tables, written partitioned by as-of day and read back."""
+    history = summary.country_table_history(case_counts(spark, tables_dir))
+    out = fresh_dir(spark, "country_table_history")
+    history.write.mode("overwrite").partitionBy("as_of").parquet(out)
+    return spark.read.parquet(out).select(*history.columns)
+
+
+# Publishing and rebuilds -------------------------------------------------------
+
+
+def publish_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, country, locale = _tables(spark, tables_dir)
+    return io.publish_summary_csv(country, locale, fresh_dir(spark, "published"))
+
+
+def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, country, locale = _tables(spark, tables_dir)
+    out = fresh_dir(spark, "published")
+    io.publish_summary_csv(country, locale, out)
+    return io.scan_summary(spark, out)
+
+
+def scan_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalised feed stored as CSV and as Parquet, each read back with the base schema."""
+    base = _normalize(case_counts(spark, tables_dir))
+    out = fresh_dir(spark, "stored_base")
+    parts = []
+    for fmt in ("csv", "parquet"):
+        io.write_base(base, f"{out}/{fmt}", fmt)
+        parts.append(io.scan_base(spark, f"{out}/{fmt}", fmt).select(F.lit(fmt).alias("source"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def write_series_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = series.chart_points(series.growth_series(case_counts(spark, tables_dir)))
+    return io.write_series_by_area(points, fresh_dir(spark, "chart_points"))
+
+
+def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
+    return rebuild.full_rebuild(spark, files, lines, fresh_dir(spark, "rebuild"))
+
+
+def merge_base_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
+    return rebuild.merge_base_days(spark, files, lines, fresh_dir(spark, "merge"))

@@ -104,7 +104,7 @@ def anchor_rows(
     )
 
 
-def summary_from_anchors(rows: DataFrame, key: str) -> DataFrame:
+def summary_from_anchors(rows: DataFrame, key: str, leading: Sequence[str] = ()) -> DataFrame:
     """Deltas, rounded rates and factors with their null rules, in published order."""
     c = F.col
     out = rows.withColumns(
@@ -123,7 +123,7 @@ def summary_from_anchors(rows: DataFrame, key: str) -> DataFrame:
             "growth_factor_week": summary_factor(c("new_week"), c("new_week_prev")),
         }
     )
-    return out.select(c("area").alias(key), *SUMMARY_COLUMNS)
+    return out.select(*leading, c("area").alias(key), *SUMMARY_COLUMNS)
 
 
 def summary_table(
@@ -311,3 +311,48 @@ LOCALE_TABLE_SQL = _summary_sql(
     world=False,
     where="area NOT IN ('France', 'Netherlands', 'United Kingdom', 'Denmark')",
 )
+
+
+def country_table_history(base: DataFrame) -> DataFrame:
+    """The country table as it would have been published on every past day.
+
+    One pass of windows replaces one table per day: each calendar day gets an
+    index, the anchors of as-of day D are range-frame lookups at index offsets
+    1, 2, 7 and 14 within the area (0 when the area has no row there), and the
+    peak is a running maximum of (new, -day), so only rows up to D count. An
+    area is listed for D when it has a row on D; days with fewer than 14
+    earlier days are skipped.
+    """
+    from surgeline.operators.quality import numbered_calendar
+
+    offsets = {
+        label: pos - 1 for label, pos in FOCUS_POSITIONS.items() if label != "current_day"
+    }
+    need = max(offsets.values())
+    cal = numbered_calendar(base)
+    daily = area_daily(base, [WORLD, COUNTRY]).join(F.broadcast(cal), "day")
+    ordered = Window.partitionBy(*AREA_KEYS).orderBy("idx")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stepped = daily.withColumn("new", F.col("confirmed") - F.lag("confirmed", 1).over(ordered))
+    best = F.max(F.when(F.col("new").isNotNull(), F.struct(F.col("new"), (-F.unix_date("day")).alias("neg_day"))))
+    columns = {
+        "peak": best.over(running),
+        "current_day": F.col("confirmed"),
+        **{
+            label: F.coalesce(F.sum("confirmed").over(ordered.rangeBetween(-k, -k)), F.lit(0)).cast("bigint")
+            for label, k in offsets.items()
+        },
+    }
+    rows = (
+        stepped.withColumns(columns)
+        .where(F.col("idx") >= need)
+        .select(
+            F.col("day").alias("as_of"),
+            *AREA_KEYS,
+            *FOCUS_POSITIONS,
+            F.col("peak.new").cast("bigint").alias("peak_new"),
+            F.date_from_unix_date(-F.col("peak.neg_day")).alias("peak_day"),
+            F.col("day").alias("latest"),
+        )
+    )
+    return summary_from_anchors(rows, "country_region", leading=["as_of"])

@@ -178,56 +178,73 @@ def file_stats(bound: DataFrame) -> DataFrame:
     )
 
 
-def judged_files(files: DataFrame, lines: DataFrame, start: dt.date = START_DAY) -> DataFrame:
-    """Every landed file with its verdict, reason and per-file statistics.
+def file_checks(files: DataFrame, lines: DataFrame, file_bound: int) -> DataFrame:
+    """Per landed file: its name and day, the first content problem, and line statistics.
 
-    Rules, first match wins: ignored (name is no report date, or before the
-    start day); superseded (the path landed again later); rejected for a
-    missing column, a parse error, a bad count or an all-blank province
-    column; otherwise accepted.
+    ``problem`` is missing_column, parse_error, bad_count or blank_province,
+    or null for a file whose content passes. It depends only on the file's own
+    text, so checks of earlier files never change when new files land.
     """
-    n_files = files.count()
     headers = file_headers(lines)
-    stats = file_stats(bound_lines(lines, headers, n_files))
-    latest = Window.partitionBy("path").orderBy(F.desc("arrived_at"), F.desc("file_id"))
+    stats = file_stats(bound_lines(lines, headers, file_bound))
     named = file_days(files).join(files.select("file_id", "feed", "arrived_at"), "file_id")
-    named = named.withColumn("landing_rank", F.row_number().over(latest))
-    verdict_input = named.join(headers.drop("header"), "file_id", "left").join(stats, "file_id", "left")
+    checked = named.join(headers.drop("header"), "file_id", "left").join(stats, "file_id", "left")
     c = F.col
     lacks_column = (
         c("pos_confirmed").isNull() | c("pos_country_region").isNull() | c("pos_province_state").isNull()
     )
-    parse_error = (c("too_many") == 1) | (c("unclosed") == 1) | c("header_unclosed")
+    parse_error = F.coalesce((c("too_many") == 1) | (c("unclosed") == 1) | c("header_unclosed"), F.lit(False))
     blank_province = (F.coalesce(c("data_rows"), F.lit(0)) > 0) & (F.coalesce(c("has_province"), F.lit(0)) == 0)
-    ignored = c("day").isNull() | (c("day") < F.lit(start).cast("date"))
-    reason = (
-        F.when(ignored, F.lit("not_a_report"))
-        .when(c("landing_rank") > 1, F.lit(SUPERSEDED))
-        .when(lacks_column, F.lit("missing_column"))
-        .when(F.coalesce(parse_error, F.lit(False)), F.lit("parse_error"))
+    problem = (
+        F.when(lacks_column, F.lit("missing_column"))
+        .when(parse_error, F.lit("parse_error"))
         .when(c("bad_counts") == 1, F.lit("bad_count"))
         .when(blank_province, F.lit("blank_province"))
     )
-    verdict = (
-        F.when(ignored, F.lit(IGNORED))
-        .when(c("landing_rank") > 1, F.lit(SUPERSEDED))
-        .when(reason.isNotNull(), F.lit(REJECTED))
-        .otherwise(F.lit(ACCEPTED))
-    )
-    return verdict_input.withColumns({"verdict": verdict, "reason": reason}).select(
+    return checked.select(
         "file_id",
         "feed",
         "path",
         "name",
         "day",
         "arrived_at",
-        "verdict",
-        "reason",
+        problem.alias("problem"),
         F.coalesce(c("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
         F.coalesce(c("confirmed_total"), F.lit(0)).cast("bigint").alias("confirmed_total"),
     )
 
 
+def verdicts_from_checks(checks: DataFrame, start: dt.date = START_DAY) -> DataFrame:
+    """Whole-file verdicts; the first rule that applies wins.
+
+    ignored (name is no report date, or before the start day), superseded (the
+    path landed again later: larger arrival time, then larger id), rejected
+    (a content problem), otherwise accepted.
+    """
+    c = F.col
+    latest = Window.partitionBy("path").orderBy(F.desc("arrived_at"), F.desc("file_id"))
+    ranked = checks.withColumn("landing_rank", F.row_number().over(latest))
+    ignored = c("day").isNull() | (c("day") < F.lit(start).cast("date"))
+    superseded = c("landing_rank") > 1
+    verdict = (
+        F.when(ignored, F.lit(IGNORED))
+        .when(superseded, F.lit(SUPERSEDED))
+        .when(c("problem").isNotNull(), F.lit(REJECTED))
+        .otherwise(F.lit(ACCEPTED))
+    )
+    reason = (
+        F.when(ignored, F.lit("not_a_report"))
+        .when(superseded, F.lit(SUPERSEDED))
+        .otherwise(c("problem"))
+    )
+    return ranked.withColumns({"verdict": verdict, "reason": reason}).drop("landing_rank", "problem")
+
+
+def judged_files(files: DataFrame, lines: DataFrame, start: dt.date = START_DAY) -> DataFrame:
+    """Every landed file with its verdict, reason and per-file statistics."""
+    return verdicts_from_checks(file_checks(files, lines, files.count()), start)
+
+
 def file_verdicts(judged: DataFrame) -> DataFrame:
     return judged.select("file_id", "path", "name", "day", "verdict", "reason")
 
@@ -284,10 +301,11 @@ def scan_daily_reports(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def base_rows(bound: DataFrame, accepted: DataFrame, file_bound: int) -> DataFrame:
-    """Cleaned base rows of the accepted files' bound lines."""
+def accepted_rows(bound: DataFrame, accepted: DataFrame, file_bound: int) -> DataFrame:
+    """Cleaned base rows of the accepted files' bound lines, with their file_id."""
     joined = bound.join(bounded_broadcast(accepted, file_bound), "file_id")
     return joined.select(
+        "file_id",
         clean_country(null_token(F.col("country_region"))).alias("country_region"),
         clean_province(null_token(F.col("province_state"))).alias("province_state"),
         null_token(F.col("admin2")).alias("admin2"),
@@ -301,7 +319,7 @@ def build_base(files: DataFrame, lines: DataFrame, judged: DataFrame | None = No
     n_files = files.count()
     judged = judged_files(files, lines) if judged is None else judged
     bound = bound_lines(lines, file_headers(lines), n_files)
-    return base_rows(bound, accepted_files(judged), n_files)
+    return accepted_rows(bound, accepted_files(judged), n_files).drop("file_id")
 
 
 def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None = None) -> DataFrame:
