@@ -24,7 +24,7 @@ class ShortHistoryError(RuntimeError):
     """Fewer accepted report days than the oldest focus day needs."""
 
 
-def _run_dir(out_root: str) -> str:
+def new_run_dir(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
@@ -33,7 +33,7 @@ def current_run(spark: SparkSession, out_root: str) -> str:
     return spark.read.text(f"{out_root.rstrip('/')}/current").first()["value"]
 
 
-def _mark_current(spark: SparkSession, out_root: str, run: str) -> None:
+def mark_current(spark: SparkSession, out_root: str, run: str) -> None:
     pointer = spark.createDataFrame([(run,)], "value string").coalesce(1)
     pointer.write.mode("overwrite").text(f"{out_root.rstrip('/')}/current")
 
@@ -88,7 +88,7 @@ def full_rebuild(
     per-area chart data. The run becomes current only after all of them exist.
     """
     files = _limit_to(files, as_of)
-    run = _run_dir(out_root)
+    run = new_run_dir(out_root)
     n_files = files.count()
     checks = reports.file_checks(files, lines, n_files)
     reports.verdicts_from_checks(checks).write.mode("overwrite").parquet(f"{run}/file_verdicts")
@@ -101,7 +101,7 @@ def full_rebuild(
     check_history(calendar)
     base = io.read_file_rows(spark, f"{run}/base", judged, n_files)
     country = publish_outputs(spark, base, calendar.select("day"), run)
-    _mark_current(spark, out_root, run)
+    mark_current(spark, out_root, run)
     return country
 
 
@@ -121,7 +121,7 @@ def merge_base_days(
     verdicts and accepted calendar are then replaced, and the merged base is
     read back through them, so superseded landings drop out.
     """
-    run = _run_dir(out_root)
+    run = new_run_dir(out_root)
     base_path = f"{run}/base"
     if landed_before is None:
         micros = F.percentile_approx(F.unix_micros("arrived_at"), 0.5, 100000)
@@ -145,5 +145,5 @@ def merge_base_days(
     redo = reports.accepted_files(judged_all).join(F.broadcast(touched), "day", "left_semi")
     io.write_file_rows(reports.accepted_rows(bound, redo, n_files), base_path)
     reports.accepted_calendar(judged_all).write.mode("overwrite").parquet(f"{run}/accepted_calendar")
-    _mark_current(spark, out_root, run)
+    mark_current(spark, out_root, run)
     return io.read_file_rows(spark, base_path, judged_all, n_files)
