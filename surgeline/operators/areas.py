@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from surgeline.config import PARENT_COUNTRY
 from surgeline.functions.names import clean_country, clean_province
+from surgeline.operators.sql_parts import CLEAN, LEVELS
 
 WORLD = "world"
 COUNTRY = "country"
@@ -193,3 +194,63 @@ def inactive_areas(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
 
 def area_window() -> Window:
     return Window.partitionBy(*AREA_KEYS).orderBy("day")
+
+
+# Reference SQL (DuckDB) over a ``case_counts`` view -----------------------------
+
+WORLD_DAILY_SQL = """
+SELECT day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed FROM case_counts GROUP BY day
+"""
+
+COUNTRY_DAILY_SQL = f"""
+WITH {CLEAN}
+SELECT country_region, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed
+FROM clean WHERE country_region IS NOT NULL GROUP BY country_region, day
+"""
+
+LOCALE_DAILY_SQL = f"""
+WITH {CLEAN}
+SELECT province_state AS locale, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed
+FROM clean WHERE country_region = 'US' AND province_state IS NOT NULL GROUP BY province_state, day
+"""
+
+LOCALE_DAILY_ALL_COUNTRIES_SQL = f"""
+WITH {CLEAN}
+SELECT province_state AS locale, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed
+FROM clean WHERE province_state IS NOT NULL GROUP BY province_state, day
+"""
+
+LATEST_DAY_SQL = """
+SELECT max(day) AS latest_day, CAST(count(DISTINCT day) AS BIGINT) AS days FROM case_counts
+"""
+
+DISTINCT_AREAS_SQL = f"""
+WITH {CLEAN}
+SELECT DISTINCT 'country' AS level, country_region AS area FROM clean WHERE country_region IS NOT NULL
+UNION
+SELECT DISTINCT 'locale', province_state FROM clean WHERE country_region = 'US' AND province_state IS NOT NULL
+"""
+
+NORMALIZE_AREA_NAMES_SQL = f"""
+WITH {CLEAN}
+SELECT country_region, province_state, admin2, day, confirmed FROM clean
+"""
+
+_SPANS = f"""
+WITH {CLEAN}, {LEVELS},
+latest AS (SELECT max(day) AS d FROM case_counts),
+spans AS (
+  SELECT level, area, min(day) AS first_day, max(day) AS last_day,
+         CAST(count(*) AS BIGINT) AS days_reported,
+         arg_max(confirmed, day) AS last_count,
+         bool_or(day = (SELECT d FROM latest)) AS active
+  FROM daily WHERE level <> 'world' GROUP BY level, area
+)
+"""
+
+ACTIVE_AREAS_SQL = _SPANS + "SELECT level, area, first_day, days_reported FROM spans WHERE active"
+
+INACTIVE_AREAS_SQL = _SPANS + """
+SELECT level, area, last_day, CAST((SELECT d FROM latest) - last_day AS INTEGER) AS days_silent, last_count
+FROM spans WHERE NOT active
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from surgeline.config import PARENT_COUNTRY
 from surgeline.functions.names import clean_country, clean_province, fold_name
+from surgeline.operators.sql_parts import CLEAN, LEVELS
 from surgeline.operators.areas import (
     AREA_KEYS,
     COUNTRY,
@@ -149,3 +150,73 @@ def name_variants(base: DataFrame) -> DataFrame:
     )
     shared = names.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("folded")))
     return shared.where(F.col("names") > 1).select("folded", "name", "n_rows")
+
+
+# Reference SQL (DuckDB) over a ``case_counts`` view -----------------------------
+
+REPORTING_AREAS_PER_DAY_SQL = f"""
+WITH {CLEAN}
+SELECT day,
+       CAST(count(DISTINCT country_region) AS BIGINT) AS countries,
+       CAST(count(DISTINCT CASE WHEN country_region = 'US' THEN province_state END) AS BIGINT) AS locales,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM clean GROUP BY day
+"""
+
+# Exact values the estimates approximate.
+EXACT_REPORTING_AREAS_SQL = """
+SELECT day,
+       CAST(count(DISTINCT (country_region, province_state, admin2)) AS DOUBLE) AS leaves,
+       CAST(count(DISTINCT country_region) AS DOUBLE) AS countries
+FROM case_counts GROUP BY day
+"""
+
+WORLD_RECONCILIATION_SQL = f"""
+WITH {CLEAN}
+SELECT day,
+  CAST(coalesce(sum(coalesce(confirmed, 0)), 0) AS BIGINT) AS world_total,
+  CAST(coalesce(sum(coalesce(confirmed, 0)) FILTER (WHERE country_region IS NOT NULL), 0) AS BIGINT) AS countries_total,
+  CAST(coalesce(sum(coalesce(confirmed, 0)) FILTER (WHERE country_region IS NULL), 0) AS BIGINT) AS unnamed_total,
+  CAST(coalesce(sum(coalesce(confirmed, 0)) FILTER (WHERE country_region = 'US'), 0) AS BIGINT) AS us_total,
+  CAST(coalesce(sum(coalesce(confirmed, 0)) FILTER (
+      WHERE country_region = 'US' AND province_state IS NOT NULL), 0) AS BIGINT) AS us_states_total
+FROM clean GROUP BY day
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT country_region, province_state, admin2, day, confirmed, CAST(count(*) AS BIGINT) AS copies
+FROM case_counts GROUP BY ALL HAVING count(*) > 1
+"""
+
+COUNT_DECREASES_SQL = f"""
+WITH {CLEAN}, {LEVELS},
+stepped AS (
+  SELECT *, lag(day) OVER w AS prior_day, lag(confirmed) OVER w AS prior_count
+  FROM daily WINDOW w AS (PARTITION BY level, area ORDER BY day)
+)
+SELECT level, area, day, prior_day, prior_count, prior_count - confirmed AS fall
+FROM stepped WHERE confirmed < prior_count
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH {CLEAN}, {LEVELS},
+cal AS (SELECT day, row_number() OVER (ORDER BY day) - 1 AS idx FROM (SELECT DISTINCT day FROM case_counts)),
+spans AS (
+  SELECT level, area, min(c.idx) AS first_idx, max(c.idx) AS last_idx
+  FROM daily d JOIN cal c USING (day) WHERE level <> 'world' GROUP BY level, area
+)
+SELECT s.level, s.area, c.day, CAST(c.idx - s.first_idx AS INTEGER) AS gap_position
+FROM spans s JOIN cal c ON c.idx > s.first_idx AND c.idx < s.last_idx
+WHERE NOT EXISTS (SELECT 1 FROM daily d WHERE d.level = s.level AND d.area = s.area AND d.day = c.day)
+"""
+
+NAME_VARIANTS_SQL = f"""
+WITH {CLEAN},
+names AS (
+  SELECT country_region AS name, CAST(count(*) AS BIGINT) AS n_rows
+  FROM clean WHERE country_region IS NOT NULL GROUP BY country_region
+),
+folded AS (SELECT lower(nfc_normalize(trim(name))) AS folded, name, n_rows FROM names)
+SELECT folded, name, n_rows FROM folded
+WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) > 1)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from surgeline.config import CHART_TITLES, PARENT_COUNTRY, RATE_METRICS, RATE_TAIL_DAYS
 from surgeline.functions.names import clean_country, clean_province
 from surgeline.functions.ratios import ieee_divide
+from surgeline.operators.sql_parts import CLEAN, LEVELS, ieee
 from surgeline.operators.areas import (
     AREA_KEYS,
     COUNTRY,
@@ -167,3 +168,107 @@ def area_history(
         .withColumns({"level": F.lit(breakdown), "area": F.lit(area)})
     )
     return with_lags(daily).select(*SERIES_COLUMNS)
+
+
+# Reference SQL (DuckDB) over a ``case_counts`` view -----------------------------
+
+_LAGGED = f"""
+WITH {CLEAN}, {LEVELS},
+lagged AS (
+  SELECT *, lag(confirmed, 1) OVER w AS back1, lag(confirmed, 7) OVER w AS back7
+  FROM daily WINDOW w AS (PARTITION BY level, area ORDER BY day)
+)
+"""
+
+DAILY_NEW_SQL = _LAGGED + "SELECT level, area, day, confirmed, confirmed - back1 AS new FROM lagged"
+
+WEEKLY_NEW_SQL = _LAGGED + "SELECT level, area, day, confirmed, confirmed - back7 AS new_weekly FROM lagged"
+
+DAILY_GROWTH_SERIES_SQL = _LAGGED + (
+    f"SELECT level, area, day, {ieee('confirmed - back1', 'back1')} AS growth_rate FROM lagged"
+)
+
+WEEKLY_GROWTH_SERIES_SQL = _LAGGED + (
+    f"SELECT level, area, day, {ieee('confirmed - back7', 'back7')} AS growth_rate_weekly FROM lagged"
+)
+
+GROWTH_SERIES_SQL = f"""
+WITH {CLEAN},
+latest AS (SELECT max(day) AS d FROM case_counts),
+active_countries AS (
+  SELECT DISTINCT country_region AS area FROM clean
+  WHERE country_region IS NOT NULL AND day = (SELECT d FROM latest)
+),
+active_locales AS (
+  SELECT DISTINCT province_state AS area FROM clean
+  WHERE country_region = 'US' AND province_state IS NOT NULL AND day = (SELECT d FROM latest)
+),
+daily AS (
+  SELECT 'country' AS breakdown, 'World' AS area, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed
+  FROM clean GROUP BY day
+  UNION ALL
+  SELECT 'country', country_region, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT)
+  FROM clean WHERE country_region IN (SELECT area FROM active_countries) GROUP BY country_region, day
+  UNION ALL
+  SELECT 'locale', province_state, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT)
+  FROM clean WHERE province_state IN (SELECT area FROM active_locales) GROUP BY province_state, day
+),
+lagged AS (
+  SELECT *, lag(confirmed, 1) OVER w AS back1, lag(confirmed, 7) OVER w AS back7
+  FROM daily WINDOW w AS (PARTITION BY breakdown, area ORDER BY day)
+)
+SELECT breakdown, area, day, confirmed, confirmed - back1 AS new,
+       {ieee('confirmed - back1', 'back1')} AS growth_rate,
+       confirmed - back7 AS new_weekly,
+       {ieee('confirmed - back7', 'back7')} AS growth_rate_weekly
+FROM lagged
+"""
+
+TRAILING_RATES_SQL = f"""
+WITH series AS ({GROWTH_SERIES_SQL}),
+tails AS (SELECT *, max(day) OVER (PARTITION BY breakdown, area) AS last_day FROM series)
+SELECT breakdown, area, day, growth_rate, growth_rate_weekly FROM tails WHERE day > last_day - 14
+"""
+
+CHART_POINTS_SQL = f"""
+WITH series AS ({GROWTH_SERIES_SQL}),
+tails AS (SELECT *, day > max(day) OVER (PARTITION BY breakdown, area) - 14 AS in_tail FROM series)
+SELECT breakdown, area, 'Confirmed' AS metric, 'Confirmed Cases' AS title, day, CAST(confirmed AS DOUBLE) AS value FROM tails
+UNION ALL SELECT breakdown, area, 'new', 'Daily New Cases', day, CAST(new AS DOUBLE) FROM tails
+UNION ALL SELECT breakdown, area, 'new_weekly', 'New Cases Last 7 Days', day, CAST(new_weekly AS DOUBLE) FROM tails
+UNION ALL SELECT breakdown, area, 'growth_rate', 'Daily Growth Rate', day, growth_rate FROM tails WHERE in_tail
+UNION ALL SELECT breakdown, area, 'growth_rate_weekly', 'Weekly Growth Rate', day, growth_rate_weekly FROM tails WHERE in_tail
+"""
+
+LOCALE_SERIES_SCOPED_SQL = f"""
+WITH {CLEAN},
+us AS (SELECT * FROM clean WHERE country_region = 'US' AND province_state IS NOT NULL),
+daily AS (
+  SELECT province_state AS area, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed
+  FROM us WHERE province_state IN (SELECT province_state FROM us WHERE day = (SELECT max(day) FROM case_counts))
+  GROUP BY province_state, day
+),
+lagged AS (
+  SELECT *, lag(confirmed, 1) OVER w AS back1, lag(confirmed, 7) OVER w AS back7
+  FROM daily WINDOW w AS (PARTITION BY area ORDER BY day)
+)
+SELECT area, day, confirmed, confirmed - back1 AS new, {ieee('confirmed - back1', 'back1')} AS growth_rate,
+       confirmed - back7 AS new_weekly, {ieee('confirmed - back7', 'back7')} AS growth_rate_weekly
+FROM lagged
+"""
+
+# The default lookup: the country 'US'.
+AREA_HISTORY_SQL = f"""
+WITH {CLEAN},
+daily AS (
+  SELECT day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed
+  FROM clean WHERE country_region = 'US' GROUP BY day
+),
+lagged AS (
+  SELECT *, lag(confirmed, 1) OVER w AS back1, lag(confirmed, 7) OVER w AS back7
+  FROM daily WINDOW w AS (ORDER BY day)
+)
+SELECT day, confirmed, confirmed - back1 AS new, {ieee('confirmed - back1', 'back1')} AS growth_rate,
+       confirmed - back7 AS new_weekly, {ieee('confirmed - back7', 'back7')} AS growth_rate_weekly
+FROM lagged
+"""

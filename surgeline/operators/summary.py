@@ -31,6 +31,7 @@ from surgeline.operators.areas import (
     area_window,
     with_calendar_world,
 )
+from surgeline.operators.sql_parts import CLEAN, LEVELS, ieee
 from surgeline.schemas import ACCELERATION_COUNTS, ACCELERATION_RATIOS, SUMMARY_COLUMNS
 
 
@@ -356,3 +357,146 @@ def country_table_history(base: DataFrame) -> DataFrame:
         )
     )
     return summary_from_anchors(rows, "country_region", leading=["as_of"])
+
+
+FOCUS_DAYS_SQL = """
+WITH cal AS (SELECT day, row_number() OVER (ORDER BY day DESC) AS pos FROM (SELECT DISTINCT day FROM case_counts)),
+labels(label, position) AS (VALUES ('current_day', 1), ('previous_day', 2), ('two_days_ago', 3),
+                                   ('one_week_ago', 8), ('two_weeks_ago', 15))
+SELECT label, CAST(position AS INTEGER) AS position, day FROM labels JOIN cal ON cal.pos = labels.position
+"""
+
+ANCHOR_VALUES_SQL = f"""
+WITH {CLEAN}, {LEVELS},
+cal AS (SELECT day, row_number() OVER (ORDER BY day DESC) AS pos FROM (SELECT DISTINCT day FROM case_counts)),
+f AS (SELECT max(day) FILTER (WHERE pos = 1) AS d1, max(day) FILTER (WHERE pos = 2) AS d2,
+             max(day) FILTER (WHERE pos = 3) AS d3, max(day) FILTER (WHERE pos = 8) AS d8,
+             max(day) FILTER (WHERE pos = 15) AS d15 FROM cal)
+SELECT level, area,
+  CAST(coalesce(sum(confirmed) FILTER (WHERE day = f.d1), 0) AS BIGINT) AS current_day,
+  CAST(coalesce(sum(confirmed) FILTER (WHERE day = f.d2), 0) AS BIGINT) AS previous_day,
+  CAST(coalesce(sum(confirmed) FILTER (WHERE day = f.d3), 0) AS BIGINT) AS two_days_ago,
+  CAST(coalesce(sum(confirmed) FILTER (WHERE day = f.d8), 0) AS BIGINT) AS one_week_ago,
+  CAST(coalesce(sum(confirmed) FILTER (WHERE day = f.d15), 0) AS BIGINT) AS two_weeks_ago
+FROM daily, f GROUP BY level, area, f.d1 HAVING bool_or(day = f.d1)
+"""
+
+AREA_PEAKS_SQL = f"""
+WITH {CLEAN}, {LEVELS},
+stepped AS (SELECT *, confirmed - lag(confirmed) OVER (PARTITION BY level, area ORDER BY day) AS new FROM daily),
+peaks AS (SELECT level, area, max(new) AS peak_new FROM stepped GROUP BY level, area)
+SELECT p.level, p.area, CAST(p.peak_new AS BIGINT) AS peak_new,
+       (SELECT min(s.day) FROM stepped s WHERE s.level = p.level AND s.area = p.area AND s.new = p.peak_new) AS peak_day,
+       CAST((SELECT max(day) FROM case_counts) - (SELECT min(s.day) FROM stepped s
+             WHERE s.level = p.level AND s.area = p.area AND s.new = p.peak_new) AS BIGINT) AS since_peak_new
+FROM peaks p
+"""
+
+
+def _acceleration_sql(area_rows: str, key: str) -> str:
+    return f"""
+WITH cal AS (SELECT day, row_number() OVER (ORDER BY day DESC) AS pos FROM (SELECT DISTINCT day FROM case_counts)),
+f AS (SELECT max(day) FILTER (WHERE pos = 1) AS d1, max(day) FILTER (WHERE pos = 2) AS d2,
+             max(day) FILTER (WHERE pos = 3) AS d3, max(day) FILTER (WHERE pos = 4) AS d4,
+             max(day) FILTER (WHERE pos = 6) AS d6, max(day) FILTER (WHERE pos = 11) AS d11,
+             max(day) FILTER (WHERE pos = 16) AS d16 FROM cal),
+daily AS ({area_rows}),
+stepped AS (SELECT *, c - lag(c) OVER (PARTITION BY area ORDER BY day) AS new FROM daily),
+peaked AS (SELECT *, max(new) OVER (PARTITION BY area) AS peak FROM stepped),
+a AS (
+  SELECT area, CAST(max(new) AS BIGINT) AS peak_new,
+    CAST(any_value(f.d1) - min(CASE WHEN new = peak THEN day END) AS BIGINT) AS since_peak_new,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d1), 0) AS BIGINT) AS current_day,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d2), 0) AS BIGINT) AS previous_day,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d3), 0) AS BIGINT) AS two_days_ago,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d4), 0) AS BIGINT) AS three_days_ago,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d6), 0) AS BIGINT) AS five_days_ago,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d11), 0) AS BIGINT) AS ten_days_ago,
+    CAST(coalesce(sum(c) FILTER (WHERE day = f.d16), 0) AS BIGINT) AS fifteen_days_ago
+  FROM peaked, f GROUP BY area
+),
+n AS (
+  SELECT *, current_day - previous_day AS new, previous_day - two_days_ago AS new_prev,
+         two_days_ago - three_days_ago AS new_prev_prev, current_day - five_days_ago AS new_5,
+         five_days_ago - ten_days_ago AS new_5_prev, ten_days_ago - fifteen_days_ago AS new_5_prev_prev
+  FROM a
+),
+r AS (
+  SELECT *, {ieee('new - new_prev', 'new_prev')} AS growth_rate,
+         {ieee('new_prev - new_prev_prev', 'new_prev_prev')} AS growth_rate_prev,
+         {ieee('new_5 - new_5_prev', 'new_5_prev')} AS growth_rate_5,
+         {ieee('new_5_prev - new_5_prev_prev', 'new_5_prev_prev')} AS growth_rate_5_prev
+  FROM n
+)
+SELECT area AS {key}, peak_new, since_peak_new, current_day, previous_day, two_days_ago, three_days_ago,
+       five_days_ago, ten_days_ago, fifteen_days_ago, new, new_prev, new_prev_prev, new_5, new_5_prev,
+       new_5_prev_prev, growth_rate, growth_rate_prev, {ieee('growth_rate', 'growth_rate_prev')} AS growth_factor,
+       growth_rate_5, growth_rate_5_prev, {ieee('growth_rate_5', 'growth_rate_5_prev')} AS growth_factor_5
+FROM r ORDER BY new DESC
+"""
+
+
+# Reference SQL (DuckDB) for the 22-column country layout; names as given.
+ACCELERATION_TABLE_SQL = _acceleration_sql(
+    "SELECT 'World' AS area, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS c FROM case_counts GROUP BY day "
+    "UNION ALL SELECT country_region, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) FROM case_counts "
+    "WHERE country_region IS NOT NULL GROUP BY country_region, day",
+    "country_region",
+)
+
+# Reference SQL (DuckDB) for the 22-column locale layout across all countries.
+LOCALE_ACCELERATION_TABLE_SQL = _acceleration_sql(
+    "SELECT province_state AS area, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS c FROM case_counts "
+    "WHERE province_state IS NOT NULL GROUP BY province_state, day",
+    "locale",
+)
+
+# Reference SQL (DuckDB) for the backfilled history, one table per as-of day.
+COUNTRY_TABLE_HISTORY_SQL = f"""
+WITH {CLEAN},
+cal AS (SELECT day, row_number() OVER (ORDER BY day) - 1 AS idx FROM (SELECT DISTINCT day FROM clean)),
+daily AS (
+  SELECT 'World' AS area, 0 AS lvl, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS c FROM clean GROUP BY day
+  UNION ALL
+  SELECT country_region, 1, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) FROM clean
+  WHERE country_region IS NOT NULL GROUP BY country_region, day
+),
+stepped AS (SELECT d.*, cal.idx, c - lag(c) OVER (PARTITION BY lvl, area ORDER BY d.day) AS new
+            FROM daily d JOIN cal USING (day)),
+as_of_days AS (SELECT day AS as_of, idx AS i FROM cal WHERE idx >= 14),
+rows AS (
+  SELECT a.as_of, s.lvl, s.area, max(s.new) AS peak_new,
+    CAST(coalesce(sum(s.c) FILTER (WHERE s.idx = a.i), 0) AS BIGINT) AS current_day,
+    CAST(coalesce(sum(s.c) FILTER (WHERE s.idx = a.i - 1), 0) AS BIGINT) AS previous_day,
+    CAST(coalesce(sum(s.c) FILTER (WHERE s.idx = a.i - 2), 0) AS BIGINT) AS two_days_ago,
+    CAST(coalesce(sum(s.c) FILTER (WHERE s.idx = a.i - 7), 0) AS BIGINT) AS one_week_ago,
+    CAST(coalesce(sum(s.c) FILTER (WHERE s.idx = a.i - 14), 0) AS BIGINT) AS two_weeks_ago,
+    bool_or(s.idx = a.i) AS active
+  FROM as_of_days a JOIN stepped s ON s.idx <= a.i GROUP BY a.as_of, s.lvl, s.area
+),
+peaks AS (
+  SELECT r.*, (SELECT min(s.day) FROM stepped s WHERE s.lvl = r.lvl AND s.area = r.area
+               AND s.day <= r.as_of AND s.new = r.peak_new) AS peak_day
+  FROM rows r WHERE active
+),
+deltas AS (
+  SELECT *, current_day - previous_day AS new_cases, previous_day - two_days_ago AS new_prev,
+         current_day - one_week_ago AS new_week, one_week_ago - two_weeks_ago AS new_week_prev
+  FROM peaks
+),
+ratios AS (
+  SELECT *,
+    CASE WHEN previous_day <> 0 THEN round_even(CAST(new_cases AS DOUBLE) / previous_day * 100, 0) / 100 + 0.0 END AS gr,
+    CASE WHEN new_prev <> 0 THEN round_even(CAST(new_cases AS DOUBLE) / new_prev * 100, 0) / 100 + 0.0 END AS gf,
+    CASE WHEN one_week_ago <> 0 THEN round_even(CAST(new_week AS DOUBLE) / one_week_ago * 100, 0) / 100 + 0.0 END AS grw,
+    CASE WHEN new_week_prev <> 0 THEN round_even(CAST(new_week AS DOUBLE) / new_week_prev * 100, 0) / 100 + 0.0 END AS gfw
+  FROM deltas
+)
+SELECT as_of, area AS country_region, CAST(peak_new AS BIGINT) AS peak_new,
+       CAST(as_of - peak_day AS BIGINT) AS since_peak_new,
+       current_day, previous_day, two_days_ago, one_week_ago, two_weeks_ago,
+       new_cases, new_prev, new_week, new_week_prev,
+       gr AS growth_rate, CASE WHEN gf >= 0 THEN gf END AS growth_factor,
+       grw AS growth_rate_week, CASE WHEN gfw >= 0 THEN gfw END AS growth_factor_week
+FROM ratios
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.functions.rows import number_rows
+from surgeline.operators.summary import COUNTRY_TABLE_SQL, LOCALE_TABLE_SQL
 from surgeline.functions.text import double_text, integer_text
 from surgeline.schemas import SUMMARY_COLUMNS
 
@@ -148,3 +149,48 @@ def export_csv(table: DataFrame, breakdown: str, term: str | None = None) -> Dat
     numbered = number_rows(body, [F.desc("_order"), F.asc("_key")], first=2)
     header = table.sparkSession.createDataFrame([(1, ",".join(view.columns))], "line_no int, line string")
     return header.unionByName(numbered.select(F.col("row_no").cast("int").alias("line_no"), "line"))
+
+
+# Reference SQL (DuckDB) over ``case_counts`` and ``area_searches`` views ------------
+
+_PUBLISHED = f"""
+WITH ct AS ({COUNTRY_TABLE_SQL}), lt AS ({LOCALE_TABLE_SQL}),
+pub AS (
+  SELECT 'country' AS breakdown, country_region AS area, * EXCLUDE (country_region) FROM ct
+  UNION ALL
+  SELECT 'locale', locale, * EXCLUDE (locale) FROM lt
+)
+"""
+
+# The default search: the country table, term 'us'.
+SEARCH_AREA_SQL = _PUBLISHED + """
+SELECT area, current_day, new_cases, peak_new, since_peak_new, growth_rate, growth_factor,
+       growth_rate_week, growth_factor_week
+FROM pub WHERE breakdown = 'country' AND lower(area) = lower('us')
+"""
+
+BATCH_SEARCH_SQL = _PUBLISHED + """
+SELECT s.search_id, s.scope, p.area
+FROM area_searches s JOIN pub p ON p.breakdown = s.scope AND (s.term IS NULL OR lower(s.term) = lower(p.area))
+"""
+
+SEARCH_TERMS_SQL = _PUBLISHED + """
+SELECT breakdown, area, 'original' AS form, area AS term FROM (SELECT DISTINCT breakdown, area FROM pub)
+UNION ALL
+SELECT breakdown, area, 'lower', lower(area) FROM (SELECT DISTINCT breakdown, area FROM pub)
+"""
+
+DISPLAY_TABLE_SQL = _PUBLISHED + """
+SELECT breakdown, area, (SELECT max(day) FROM case_counts) AS as_of,
+  format('{:,}', current_day) AS confirmed_cases,
+  format('{:,}', new_cases) AS new_cases_current_day,
+  CASE WHEN peak_new IS NOT NULL THEN format('{:,}', peak_new) END AS peak_new_cases,
+  CASE WHEN since_peak_new IS NOT NULL THEN format('{:,}', since_peak_new) END AS days_since_peak,
+  CASE WHEN growth_rate IS NOT NULL THEN format('{:,.2f}', growth_rate) END AS daily_growth_rate,
+  CASE WHEN growth_factor IS NOT NULL THEN format('{:,.2f}', growth_factor) END AS daily_growth_factor,
+  CASE WHEN growth_rate_week IS NOT NULL THEN format('{:,.2f}', growth_rate_week) END AS weekly_growth_rate,
+  CASE WHEN growth_factor_week IS NOT NULL THEN format('{:,.2f}', growth_factor_week) END AS weekly_growth_factor,
+  './chart_pages/' || breakdown || '_' || area || '.html' AS charts_page,
+  area || ' Charts' AS link_label
+FROM pub
+"""
