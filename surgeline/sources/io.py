@@ -49,8 +49,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On read, only an unquoted empty field is null; a quoted empty field ("") stays
+# an empty string. The reader's null marker is therefore a character that never
+# occurs in the data, which univocity substitutes for unquoted empty fields.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def publish_summary_csv(country: DataFrame, locale: DataFrame, out_dir: str) -> DataFrame:
