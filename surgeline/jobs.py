@@ -260,7 +260,7 @@ def country_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfilled country tables, written partitioned by as-of day and read back."""
     history = summary.country_table_history(case_counts(spark, tables_dir))
     out = fresh_dir(spark, "country_table_history")
-    history.write.mode("overwrite").partitionBy("as_of").parquet(out)
+    history.repartition("as_of").write.mode("overwrite").partitionBy("as_of").parquet(out)
     return spark.read.parquet(out).select(*history.columns)
 
 

@@ -61,8 +61,8 @@ def area_members(
             entries.append(_membership(LOCALE_ALL, province, province.isNotNull(), is_parent))
         else:
             raise ValueError(f"unknown area level {level!r}")
-    members = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return base.select(F.inline(members), "day", "confirmed")
+    exploded = base.select(F.explode(F.array(*entries)).alias("m"), "day", "confirmed")
+    return exploded.where(F.col("m").isNotNull()).select("m.level", "m.area", "m.marks", "day", "confirmed")
 
 
 def area_daily(

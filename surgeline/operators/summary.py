@@ -127,31 +127,27 @@ def summary_from_anchors(rows: DataFrame, key: str, leading: Sequence[str] = ())
     return out.select(*leading, c("area").alias(key), *SUMMARY_COLUMNS)
 
 
-def summary_table(
+def summary_rows(
     base: DataFrame,
-    area_level: str,
-    key: str,
-    include_world: bool,
     parent: str = PARENT_COUNTRY,
     calendar: DataFrame | None = None,
 ) -> DataFrame:
-    """World and/or the active areas of one level with the published columns.
+    """Anchor rows of World, active countries and active parent-country locales.
 
-    ``calendar`` (a ``day`` column) overrides the distinct days of the base;
-    World then has a row, possibly 0, on each of its days.
+    Both summary tables filter this one frame, so a query using both shares
+    the scan, the aggregation and the window (Spark reuses the identical
+    exchange). ``calendar`` (a ``day`` column) overrides the distinct days of
+    the base; World then has a row, possibly 0, on each of its days.
     """
-    daily = with_calendar_world(area_daily(base, [WORLD, area_level], parent), calendar)
+    daily = with_calendar_world(area_daily(base, [WORLD, COUNTRY, LOCALE], parent), calendar)
     cal = calendar if calendar is not None else base.select("day")
-    rows = anchor_rows(daily, cal).where(F.col("active") == 1)
-    if not include_world:
-        rows = rows.where(F.col("level") != WORLD)
-    return summary_from_anchors(rows, key)
+    return anchor_rows(daily, cal).where(F.col("active") == 1)
 
 
 def country_table(base: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """World and every country with a row on the latest day, by current count descending."""
-    table = summary_table(base, COUNTRY, "country_region", include_world=True, calendar=calendar)
-    return table.orderBy(F.desc("current_day"), "country_region")
+    rows = summary_rows(base, calendar=calendar).where(F.col("level").isin(WORLD, COUNTRY))
+    return summary_from_anchors(rows, "country_region").orderBy(F.desc("current_day"), "country_region")
 
 
 def locale_table(
@@ -161,16 +157,15 @@ def locale_table(
     calendar: DataFrame | None = None,
 ) -> DataFrame:
     """The parent country's active provinces, without World and the excluded names."""
-    table = summary_table(base, LOCALE, "locale", include_world=False, parent=parent, calendar=calendar)
-    table = table.where(~F.col("locale").isin(list(excluded)))
-    return table.orderBy(F.desc("current_day"), "locale")
+    rows = summary_rows(base, parent, calendar).where(
+        (F.col("level") == LOCALE) & ~F.col("area").isin(list(excluded))
+    )
+    return summary_from_anchors(rows, "locale").orderBy(F.desc("current_day"), "locale")
 
 
 def anchor_values(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
     """Focus-day counts of World, active countries and active parent-country locales."""
-    daily = area_daily(base, [WORLD, COUNTRY, LOCALE], parent)
-    rows = anchor_rows(daily, base.select("day")).where(F.col("active") == 1)
-    return rows.select(*AREA_KEYS, *FOCUS_POSITIONS)
+    return summary_rows(base, parent).select(*AREA_KEYS, *FOCUS_POSITIONS)
 
 
 def area_peaks(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
