@@ -42,7 +42,11 @@ def approx_reporting_areas(base: DataFrame, relative_sd: float = 0.01) -> DataFr
     its own; names are as given. Sketches merge on the map side, so the
     shuffle carries one sketch per task and day.
     """
-    leaf = F.struct("country_region", "province_state", "admin2")
+    # Null-safe leaf key: each name travels with its own null flag, because the
+    # sketch's hash skips null fields and would merge (a, null, b) with (a, b, null).
+    leaf = F.struct(
+        *[F.struct(F.col(c).isNull(), F.coalesce(F.col(c), F.lit(""))) for c in ("country_region", "province_state", "admin2")]
+    )
     return base.groupBy("day").agg(
         F.approx_count_distinct(leaf, relative_sd).cast("double").alias("leaves"),
         F.approx_count_distinct("country_region", relative_sd).cast("double").alias("countries"),

@@ -112,11 +112,12 @@ def write_file_rows(rows: DataFrame, path: str) -> None:
     """Add the rows of newly accepted files under ``day=/file_id=`` folders.
 
     Only the folders of the files in ``rows`` are written (dynamic partition
-    overwrite), so untouched days are never rewritten.
+    overwrite), so untouched days are never rewritten. There is no shuffle by
+    file: each task writes its own rows into their folders, so one huge file
+    is written by many tasks in parallel instead of funnelling into one.
     """
     (
-        rows.repartition("day", "file_id")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "file_id")
         .parquet(path)
