@@ -57,3 +57,20 @@ def fold_name(name: Column) -> Column:
     pandas UDF; callers apply it to distinct names only.
     """
     return F.lower(_nfc(name))
+
+
+def separator_changes(base: DataFrame) -> DataFrame:
+    """Distinct country and province names with their separator-cleaned form."""
+    parts = [
+        base.select(F.lit(column).alias("column"), F.col(column).alias("name"))
+        for column in ("country_region", "province_state")
+    ]
+    names = parts[0].unionByName(parts[1]).where(F.col("name").isNotNull()).distinct()
+    return names.withColumn("cleaned", replace_separator(F.col("name")))
+
+
+def alias_changes(base: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Distinct country names that an alias rewrites, with the name they become."""
+    names = base.select(replace_separator(F.col("country_region")).alias("name")).distinct()
+    aliased = names.withColumn("aliased", apply_aliases(F.col("name"), aliases))
+    return aliased.where(F.col("aliased") != F.col("name"))

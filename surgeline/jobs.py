@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.config import fresh_dir
+from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
 from surgeline.operators import areas, quality, series, summary, views
 from surgeline.plans import rebuild
@@ -303,3 +304,176 @@ def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_base_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
     return rebuild.merge_base_days(spark, files, lines, fresh_dir(spark, "merge"))
+
+
+# Single steps of the composite jobs, each over the whole input tables ------------
+
+
+def _summary_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """World and active-country anchor rows with the key named and the deltas added."""
+    rows = summary.summary_rows(case_counts(spark, tables_dir)).where(F.col("level") != "locale")
+    return summary.with_period_deltas(rows)
+
+
+def harmonize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: where its header puts each base column (either spelling)."""
+    headers = reports.file_headers(report_lines(spark, tables_dir))
+    return headers.select("file_id", "pos_country_region", "pos_province_state", "pos_admin2", "pos_confirmed")
+
+
+def stamp_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's report day, taken from its name."""
+    return reports.file_days(report_files(spark, tables_dir))
+
+
+def union_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dated files' lines stacked by column name across header layouts."""
+    return reports.scan_daily_reports(report_files(spark, tables_dir), report_lines(spark, tables_dir)).select(
+        "day", "country_region", "province_state", "admin2", "confirmed_text"
+    )
+
+
+def project_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted report lines projected to the five base columns, before name cleaning."""
+    files, lines, judged = _judged(spark, tables_dir)
+    n_files = files.count()
+    bound = reports.bound_lines(lines, reports.file_headers(lines), n_files)
+    return reports.project_base(bound, reports.accepted_files(judged), n_files)
+
+
+def skip_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed files the ingest leaves out, with why."""
+    files, lines, judged = _judged(spark, tables_dir)
+    return reports.file_verdicts(judged).where(F.col("verdict") != reports.ACCEPTED)
+
+
+def clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct country and province names and their separator-cleaned forms."""
+    return names.separator_changes(case_counts(spark, tables_dir))
+
+
+def alias_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct country names and their aliased forms, only where the alias applies."""
+    return names.alias_changes(case_counts(spark, tables_dir))
+
+
+def date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reported day as report-file text and parsed back."""
+    days = case_counts(spark, tables_dir).select("day").distinct()
+    return days.select("day", reports.day_text("day").alias("text")).withColumn(
+        "parsed", reports.day_of_name(F.concat(F.col("text"), F.lit(".csv")))
+    )
+
+
+def filter_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalised rows of the parent country."""
+    return areas.parent_rows(_normalize(case_counts(spark, tables_dir)))
+
+
+def filter_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One area's series by exact name (the parent country by default)."""
+    return series.area_history(case_counts(spark, tables_dir))
+
+
+def exclude_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active parent-country locales left after the exclusion list."""
+    return areas.exclude_areas(areas.active_areas(case_counts(spark, tables_dir)))
+
+
+def attach_focus_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every area-day with the five global focus days beside it."""
+    base = case_counts(spark, tables_dir)
+    return summary.attach_focus_days(areas.area_daily(base), base.select("day"))
+
+
+def peak_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.area_peaks(case_counts(spark, tables_dir)).select("level", "area", "peak_new")
+
+
+def peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.area_peaks(case_counts(spark, tables_dir)).select("level", "area", "peak_new", "peak_day")
+
+
+def days_since_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.area_peaks(case_counts(spark, tables_dir)).select("level", "area", "peak_day", "since_peak_new")
+
+
+def trailing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trailing_rates(spark, tables_dir)
+
+
+def sort_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalised base in day order, as it is written out."""
+    return _normalize(case_counts(spark, tables_dir)).orderBy("day")
+
+
+def sort_by_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary rows by latest count, descending."""
+    return country_table(spark, tables_dir).select("country_region", "current_day")
+
+
+def union_world_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The World row stacked with the active countries, with its level kept apart."""
+    rows = summary.summary_rows(case_counts(spark, tables_dir)).where(F.col("level") != "locale")
+    return rows.select("level", F.col("area").alias("country_region"), "current_day")
+
+
+def period_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _summary_steps(spark, tables_dir)
+    return rows.select(
+        F.col("area").alias("country_region"), *summary.ANCHOR_LABELS, "new_cases", "new_prev", "new_week", "new_week_prev"
+    )
+
+
+def growth_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _summary_steps(spark, tables_dir)
+    return rows.select(F.col("area").alias("country_region"), *summary.rate_columns())
+
+
+def growth_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _summary_steps(spark, tables_dir)
+    return rows.select(F.col("area").alias("country_region"), *summary.factor_columns())
+
+
+def round_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unrounded daily rate next to its two-decimal rounding."""
+    rows = _summary_steps(spark, tables_dir)
+    raw = summary.raw_ratio("new_cases", "previous_day")
+    return rows.select(
+        F.col("area").alias("country_region"), raw.alias("ratio"), summary.rounded(raw).alias("rounded")
+    )
+
+
+def null_if_infinite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each daily rate with a zero denominator as an infinity, then as null."""
+    rows = _summary_steps(spark, tables_dir)
+    raw = summary.raw_ratio("new_cases", "previous_day")
+    return rows.select(F.col("area").alias("country_region"), raw.alias("ratio"), summary.finite(raw).alias("finite"))
+
+
+def null_if_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rounded daily factor, then with negative factors nulled."""
+    rows = _summary_steps(spark, tables_dir)
+    rounded = summary.rounded(summary.raw_ratio("new_cases", "new_prev"))
+    return rows.select(
+        F.col("area").alias("country_region"), rounded.alias("rounded"), summary.non_negative(rounded).alias("factor")
+    )
+
+
+def chart_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return display_table(spark, tables_dir).select("breakdown", "area", "charts_page", "link_label")
+
+
+def format_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return display_table(spark, tables_dir).drop("charts_page", "link_label")
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalised base written as headered CSV; returns the written lines."""
+    out = fresh_dir(spark, "base_csv")
+    io.write_base(_normalize(case_counts(spark, tables_dir)), out, "csv")
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def run_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return full_rebuild(spark, tables_dir)

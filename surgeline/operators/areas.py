@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgeline.config import PARENT_COUNTRY
+from surgeline.config import EXCLUDED_LOCALES, PARENT_COUNTRY
 from surgeline.functions.names import clean_country, clean_province
 from surgeline.operators.sql_parts import CLEAN, LEVELS
 
@@ -192,6 +192,16 @@ def inactive_areas(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
     )
 
 
+def parent_rows(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
+    """Rows of the parent country (names already cleaned)."""
+    return base.where(F.col("country_region") == F.lit(parent))
+
+
+def exclude_areas(active: DataFrame, excluded: Sequence[str] = EXCLUDED_LOCALES) -> DataFrame:
+    """Parent-country locales without the excluded names."""
+    return active.where((F.col("level") == LOCALE) & ~F.col("area").isin(list(excluded)))
+
+
 def area_window() -> Window:
     return Window.partitionBy(*AREA_KEYS).orderBy("day")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.config import (
@@ -20,7 +20,13 @@ from surgeline.config import (
     FOCUS_POSITIONS,
     PARENT_COUNTRY,
 )
-from surgeline.functions.ratios import ieee_divide, summary_factor, summary_ratio
+from surgeline.functions.ratios import (
+    ieee_divide,
+    null_if_negative,
+    round_ratio,
+    summary_factor,
+    summary_ratio,
+)
 from surgeline.operators.areas import (
     AREA_KEYS,
     COUNTRY,
@@ -105,10 +111,13 @@ def anchor_rows(
     )
 
 
-def summary_from_anchors(rows: DataFrame, key: str, leading: Sequence[str] = ()) -> DataFrame:
-    """Deltas, rounded rates and factors with their null rules, in published order."""
+ANCHOR_LABELS = tuple(FOCUS_POSITIONS)
+
+
+def with_period_deltas(rows: DataFrame) -> DataFrame:
+    """Adds days since the peak and the four period increases to anchor rows."""
     c = F.col
-    out = rows.withColumns(
+    return rows.withColumns(
         {
             "since_peak_new": F.datediff(c("latest"), c("peak_day")).cast("bigint"),
             "new_cases": c("current_day") - c("previous_day"),
@@ -116,15 +125,52 @@ def summary_from_anchors(rows: DataFrame, key: str, leading: Sequence[str] = ())
             "new_week": c("current_day") - c("one_week_ago"),
             "new_week_prev": c("one_week_ago") - c("two_weeks_ago"),
         }
-    ).withColumns(
-        {
-            "growth_rate": summary_ratio(c("new_cases"), c("previous_day")),
-            "growth_factor": summary_factor(c("new_cases"), c("new_prev")),
-            "growth_rate_week": summary_ratio(c("new_week"), c("one_week_ago")),
-            "growth_factor_week": summary_factor(c("new_week"), c("new_week_prev")),
-        }
     )
-    return out.select(*leading, c("area").alias(key), *SUMMARY_COLUMNS)
+
+
+def raw_ratio(numerator: str, denominator: str) -> Column:
+    """Unrounded ratio with IEEE semantics (a zero denominator gives an infinity)."""
+    return ieee_divide(F.col(numerator), F.col(denominator))
+
+
+def rounded(x: Column) -> Column:
+    return round_ratio(x)
+
+
+def finite(x: Column) -> Column:
+    """Null for an infinity, the value otherwise."""
+    return F.when(F.abs(x) != F.lit(float("inf")), x)
+
+
+def non_negative(x: Column) -> Column:
+    return null_if_negative(x)
+
+
+def rate_columns() -> list[Column]:
+    """growth_rate and growth_rate_week: rounded, null on a zero denominator."""
+    return [
+        summary_ratio(F.col("new_cases"), F.col("previous_day")).alias("growth_rate"),
+        summary_ratio(F.col("new_week"), F.col("one_week_ago")).alias("growth_rate_week"),
+    ]
+
+
+def factor_columns() -> list[Column]:
+    """growth_factor and growth_factor_week: rounded first, then negatives nulled."""
+    return [
+        summary_factor(F.col("new_cases"), F.col("new_prev")).alias("growth_factor"),
+        summary_factor(F.col("new_week"), F.col("new_week_prev")).alias("growth_factor_week"),
+    ]
+
+
+def summary_from_anchors(rows: DataFrame, key: str, leading: Sequence[str] = ()) -> DataFrame:
+    """Deltas, rounded rates and factors with their null rules, in published order."""
+    out = with_period_deltas(rows).select("*", *rate_columns(), *factor_columns())
+    return out.select(*leading, F.col("area").alias(key), *SUMMARY_COLUMNS)
+
+
+def attach_focus_days(daily: DataFrame, calendar: DataFrame, positions: Mapping[str, int] = FOCUS_POSITIONS) -> DataFrame:
+    """Every row with the global focus days beside it (a one-row broadcast)."""
+    return daily.crossJoin(F.broadcast(focus_record(calendar, positions)))
 
 
 def summary_rows(

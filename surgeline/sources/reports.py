@@ -65,6 +65,11 @@ def day_of_name(name: Column) -> Column:
     )
 
 
+def day_text(day: Column | str) -> Column:
+    """A day written as in report file names: MM-DD-YYYY."""
+    return F.date_format(day, "MM-dd-yyyy")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
@@ -314,6 +319,18 @@ def accepted_rows(bound: DataFrame, accepted: DataFrame, file_bound: int) -> Dat
     )
 
 
+def project_base(bound: DataFrame, accepted: DataFrame, file_bound: int) -> DataFrame:
+    """Accepted lines as the five base columns, null tokens applied, names not yet cleaned."""
+    joined = bound.join(bounded_broadcast(accepted, file_bound), "file_id")
+    return joined.select(
+        null_token(F.col("country_region")).alias("country_region"),
+        null_token(F.col("province_state")).alias("province_state"),
+        null_token(F.col("admin2")).alias("admin2"),
+        "day",
+        count_value(F.col("confirmed")).alias("confirmed"),
+    )
+
+
 def build_base(files: DataFrame, lines: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """The cleaned base table: one row per data line of every accepted file."""
     n_files = files.count()
