@@ -264,3 +264,29 @@ INACTIVE_AREAS_SQL = _SPANS + """
 SELECT level, area, last_day, CAST((SELECT d FROM latest) - last_day AS INTEGER) AS days_silent, last_count
 FROM spans WHERE NOT active
 """
+
+FILTER_PARENT_SQL = f"WITH {CLEAN} SELECT country_region, province_state, admin2, day, confirmed FROM clean WHERE country_region = 'US'"
+
+SORT_BY_DAY_SQL = NORMALIZE_AREA_NAMES_SQL
+
+EXCLUDE_AREAS_SQL = (
+    ACTIVE_AREAS_SQL
+    + " AND level = 'locale' AND area NOT IN ('France', 'Netherlands', 'United Kingdom', 'Denmark')"
+)
+
+CLEAN_NAMES_SQL = """
+SELECT DISTINCT 'country_region' AS "column", country_region AS name, replace(country_region, ', ', ' - ') AS cleaned
+FROM case_counts WHERE country_region IS NOT NULL
+UNION
+SELECT DISTINCT 'province_state', province_state, replace(province_state, ', ', ' - ')
+FROM case_counts WHERE province_state IS NOT NULL
+"""
+
+ALIAS_AREAS_SQL = """
+SELECT DISTINCT replace(country_region, ', ', ' - ') AS name, 'China' AS aliased
+FROM case_counts WHERE replace(country_region, ', ', ' - ') = 'Mainland China'
+"""
+
+DATE_TEXT_SQL = """
+SELECT DISTINCT day, strftime(day, '%m-%d-%Y') AS text, day AS parsed FROM case_counts
+"""

@@ -272,3 +272,6 @@ SELECT day, confirmed, confirmed - back1 AS new, {ieee('confirmed - back1', 'bac
        confirmed - back7 AS new_weekly, {ieee('confirmed - back7', 'back7')} AS growth_rate_weekly
 FROM lagged
 """
+
+FILTER_AREA_SQL = AREA_HISTORY_SQL
+TRAILING_DAYS_SQL = TRAILING_RATES_SQL

@@ -541,3 +541,32 @@ SELECT as_of, area AS country_region, CAST(peak_new AS BIGINT) AS peak_new,
        grw AS growth_rate_week, CASE WHEN gfw >= 0 THEN gfw END AS growth_factor_week
 FROM ratios
 """
+
+PEAK_NEW_SQL = f"SELECT level, area, peak_new FROM ({AREA_PEAKS_SQL})"
+PEAK_DAY_SQL = f"SELECT level, area, peak_new, peak_day FROM ({AREA_PEAKS_SQL})"
+DAYS_SINCE_PEAK_SQL = f"SELECT level, area, peak_day, since_peak_new FROM ({AREA_PEAKS_SQL})"
+SORT_BY_CURRENT_SQL = f"SELECT country_region, current_day FROM ({COUNTRY_TABLE_SQL})"
+UNION_WORLD_ROW_SQL = f"""
+SELECT CASE WHEN country_region = 'World' THEN 'world' ELSE 'country' END AS level, country_region, current_day
+FROM ({COUNTRY_TABLE_SQL})
+"""
+PERIOD_DELTAS_SQL = f"""
+SELECT country_region, current_day, previous_day, two_days_ago, one_week_ago, two_weeks_ago,
+       new_cases, new_prev, new_week, new_week_prev
+FROM ({COUNTRY_TABLE_SQL})
+"""
+GROWTH_RATES_SQL = f"SELECT country_region, growth_rate, growth_rate_week FROM ({COUNTRY_TABLE_SQL})"
+GROWTH_FACTORS_SQL = f"SELECT country_region, growth_factor, growth_factor_week FROM ({COUNTRY_TABLE_SQL})"
+ROUND_RATIO_SQL = f"""
+WITH t AS ({COUNTRY_TABLE_SQL}), r AS (SELECT country_region, {ieee('new_cases', 'previous_day')} AS ratio FROM t)
+SELECT country_region, ratio, round_even(ratio * 100, 0) / 100 + 0.0 AS rounded FROM r
+"""
+NULL_IF_INFINITE_SQL = f"""
+WITH t AS ({COUNTRY_TABLE_SQL}), r AS (SELECT country_region, {ieee('new_cases', 'previous_day')} AS ratio FROM t)
+SELECT country_region, ratio, CASE WHEN NOT isinf(ratio) THEN ratio END AS finite FROM r
+"""
+NULL_IF_NEGATIVE_SQL = f"""
+WITH t AS ({COUNTRY_TABLE_SQL}),
+r AS (SELECT country_region, round_even({ieee('new_cases', 'new_prev')} * 100, 0) / 100 + 0.0 AS rounded FROM t)
+SELECT country_region, rounded, CASE WHEN rounded >= 0 THEN rounded END AS factor FROM r
+"""

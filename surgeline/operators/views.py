@@ -194,3 +194,6 @@ SELECT breakdown, area, (SELECT max(day) FROM case_counts) AS as_of,
   area || ' Charts' AS link_label
 FROM pub
 """
+
+CHART_LINK_SQL = f"SELECT breakdown, area, charts_page, link_label FROM ({DISPLAY_TABLE_SQL})"
+FORMAT_NUMBERS_SQL = f"SELECT * EXCLUDE (charts_page, link_label) FROM ({DISPLAY_TABLE_SQL})"

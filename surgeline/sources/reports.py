@@ -361,3 +361,38 @@ def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None
         F.coalesce(F.col("pick.verdict"), F.lit("missing")).alias("status"),
         F.col("pick.file_id").alias("file_id"),
     )
+
+
+# Reference SQL (DuckDB) over a ``report_files`` view ----------------------------
+
+FILE_DAYS_SQL = r"""
+WITH named AS (SELECT file_id, path, regexp_extract(path, '[^/]*$') AS name FROM report_files)
+SELECT file_id, path, name,
+       CASE WHEN regexp_full_match(name, '[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv')
+            THEN CAST(try_strptime(substr(name, 1, 10), '%m-%d-%Y') AS DATE) END AS day
+FROM named
+"""
+
+LATEST_FILE_VERSIONS_SQL = """
+SELECT path, max_by(file_id, (arrived_at, file_id)) AS file_id, CAST(count(*) AS BIGINT) AS landings,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM report_files GROUP BY path
+"""
+
+LATE_REPORTS_SQL = f"""
+WITH days AS ({FILE_DAYS_SQL}),
+late AS (
+  SELECT f.file_id, f.path, d.day, f.arrived_at,
+         CAST(CAST(timezone('UTC', f.arrived_at) AS DATE) - d.day AS INTEGER) AS days_late
+  FROM report_files f JOIN days d USING (file_id) WHERE d.day IS NOT NULL
+)
+SELECT * FROM late WHERE days_late > 1
+"""
+
+REPORT_CALENDAR_SQL = f"""
+WITH days AS ({FILE_DAYS_SQL}),
+last AS (SELECT max(day) AS d FROM days)
+SELECT CAST(g.day AS DATE) AS day, strftime(CAST(g.day AS DATE), '%m-%d-%Y') || '.csv' AS file_name
+FROM last, generate_series(DATE '2020-01-22', last.d, INTERVAL 1 DAY) AS g(day)
+WHERE last.d >= DATE '2020-01-22'
+"""

@@ -7,6 +7,7 @@ import pytest
 from helpers import assert_same_bag, duck_rows, spark_rows
 from surgeline import jobs
 from surgeline.operators import areas, quality, series, summary, views
+from surgeline.sources import reports
 
 CASES = {
     "world_daily": (jobs.world_daily, areas.WORLD_DAILY_SQL),
@@ -45,6 +46,32 @@ CASES = {
     "batch_search": (jobs.batch_search, views.BATCH_SEARCH_SQL),
     "search_terms": (jobs.search_terms, views.SEARCH_TERMS_SQL),
     "display_table": (jobs.display_table, views.DISPLAY_TABLE_SQL),
+    "file_days": (jobs.file_days, reports.FILE_DAYS_SQL),
+    "stamp_day": (jobs.stamp_day, reports.FILE_DAYS_SQL),
+    "latest_file_versions": (jobs.latest_file_versions, reports.LATEST_FILE_VERSIONS_SQL),
+    "late_reports": (jobs.late_reports, reports.LATE_REPORTS_SQL),
+    "report_calendar": (jobs.report_calendar, reports.REPORT_CALENDAR_SQL),
+    "peak_new": (jobs.peak_new, summary.PEAK_NEW_SQL),
+    "peak_day": (jobs.peak_day, summary.PEAK_DAY_SQL),
+    "days_since_peak": (jobs.days_since_peak, summary.DAYS_SINCE_PEAK_SQL),
+    "sort_by_current": (jobs.sort_by_current, summary.SORT_BY_CURRENT_SQL),
+    "union_world_row": (jobs.union_world_row, summary.UNION_WORLD_ROW_SQL),
+    "period_deltas": (jobs.period_deltas, summary.PERIOD_DELTAS_SQL),
+    "growth_rates": (jobs.growth_rates, summary.GROWTH_RATES_SQL),
+    "growth_factors": (jobs.growth_factors, summary.GROWTH_FACTORS_SQL),
+    "round_ratio": (jobs.round_ratio, summary.ROUND_RATIO_SQL),
+    "null_if_infinite": (jobs.null_if_infinite, summary.NULL_IF_INFINITE_SQL),
+    "null_if_negative": (jobs.null_if_negative, summary.NULL_IF_NEGATIVE_SQL),
+    "filter_parent": (jobs.filter_parent, areas.FILTER_PARENT_SQL),
+    "sort_by_day": (jobs.sort_by_day, areas.SORT_BY_DAY_SQL),
+    "exclude_areas": (jobs.exclude_areas, areas.EXCLUDE_AREAS_SQL),
+    "clean_names": (jobs.clean_names, areas.CLEAN_NAMES_SQL),
+    "alias_areas": (jobs.alias_areas, areas.ALIAS_AREAS_SQL),
+    "date_text": (jobs.date_text, areas.DATE_TEXT_SQL),
+    "filter_area": (jobs.filter_area, series.FILTER_AREA_SQL),
+    "trailing_days": (jobs.trailing_days, series.TRAILING_DAYS_SQL),
+    "chart_link": (jobs.chart_link, views.CHART_LINK_SQL),
+    "format_numbers": (jobs.format_numbers, views.FORMAT_NUMBERS_SQL),
 }
 
 
