@@ -108,16 +108,25 @@ def scan_base(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 # Stored base of the ingest: accepted files' rows under day=/file_id= folders.
 
 
+# Lines per output file of the stored base; a landed file larger than this is
+# written by several tasks in parallel.
+LINES_PER_WRITE = 1_000_000
+
+
 def write_file_rows(rows: DataFrame, path: str) -> None:
     """Add the rows of newly accepted files under ``day=/file_id=`` folders.
 
     Only the folders of the files in ``rows`` are written (dynamic partition
-    overwrite), so untouched days are never rewritten. There is no shuffle by
-    file: each task writes its own rows into their folders, so one huge file
-    is written by many tasks in parallel instead of funnelling into one.
+    overwrite), so untouched days are never rewritten. Rows are grouped by file
+    and by blocks of ``LINES_PER_WRITE`` line numbers before writing: each file
+    becomes a few well-sized output files, and one huge file is split over many
+    tasks instead of funnelling into one. ``rows`` carries ``line_no``.
     """
+    chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE))
     (
-        rows.write.mode("overwrite")
+        rows.repartition("day", "file_id", chunk)
+        .drop("line_no")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "file_id")
         .parquet(path)

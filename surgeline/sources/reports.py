@@ -307,10 +307,11 @@ def scan_daily_reports(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(bound: DataFrame, accepted: DataFrame, file_bound: int) -> DataFrame:
-    """Cleaned base rows of the accepted files' bound lines, with their file_id."""
+    """Cleaned base rows of the accepted files' bound lines, with file_id and line_no."""
     joined = bound.join(bounded_broadcast(accepted, file_bound), "file_id")
     return joined.select(
         "file_id",
+        "line_no",
         clean_country(null_token(F.col("country_region"))).alias("country_region"),
         clean_province(null_token(F.col("province_state"))).alias("province_state"),
         null_token(F.col("admin2")).alias("admin2"),
@@ -336,7 +337,7 @@ def build_base(files: DataFrame, lines: DataFrame, judged: DataFrame | None = No
     n_files = files.count()
     judged = judged_files(files, lines) if judged is None else judged
     bound = bound_lines(lines, file_headers(lines), n_files)
-    return accepted_rows(bound, accepted_files(judged), n_files).drop("file_id")
+    return accepted_rows(bound, accepted_files(judged), n_files).drop("file_id", "line_no")
 
 
 def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None = None) -> DataFrame:
