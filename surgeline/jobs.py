@@ -367,7 +367,7 @@ def date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalised rows of the parent country."""
-    return areas.parent_rows(_normalize(case_counts(spark, tables_dir)))
+    return _normalize(areas.parent_rows(case_counts(spark, tables_dir)))
 
 
 def filter_area(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.config import EXCLUDED_LOCALES, PARENT_COUNTRY
-from surgeline.functions.names import clean_country, clean_province
+from surgeline.functions.names import clean_country, clean_province, raw_name_candidates
 from surgeline.operators.sql_parts import CLEAN, LEVELS
 
 WORLD = "world"
@@ -46,6 +46,8 @@ def area_members(
     province of any row). ``marks`` tells whether the row makes its area
     active: for ``locale_all`` only parent-country rows do.
     """
+    if set(levels) <= {LOCALE}:
+        base = parent_prefilter(base, parent, clean)
     country = clean_country(F.col("country_region")) if clean else F.col("country_region")
     province = clean_province(F.col("province_state")) if clean else F.col("province_state")
     is_parent = F.coalesce(country == F.lit(parent), F.lit(False))
@@ -192,9 +194,16 @@ def inactive_areas(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
     )
 
 
+def parent_prefilter(base: DataFrame, parent: str = PARENT_COUNTRY, clean: bool = True) -> DataFrame:
+    """Keep only rows whose raw country can clean to ``parent``; pushed to the scan."""
+    raw = raw_name_candidates(parent) if clean else [parent]
+    return base if raw is None else base.where(F.col("country_region").isin(raw))
+
+
 def parent_rows(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
-    """Rows of the parent country (names already cleaned)."""
-    return base.where(F.col("country_region") == F.lit(parent))
+    """Rows of the parent country, by cleaned name."""
+    cleaned = parent_prefilter(base, parent)
+    return cleaned.where(clean_country(F.col("country_region")) == F.lit(parent))
 
 
 def exclude_areas(active: DataFrame, excluded: Sequence[str] = EXCLUDED_LOCALES) -> DataFrame:

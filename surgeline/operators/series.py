@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.config import CHART_TITLES, PARENT_COUNTRY, RATE_METRICS, RATE_TAIL_DAYS
-from surgeline.functions.names import clean_country, clean_province
+from surgeline.functions.names import clean_country, clean_province, raw_name_candidates
 from surgeline.functions.ratios import ieee_divide
 from surgeline.operators.sql_parts import CLEAN, LEVELS, ieee
 from surgeline.operators.areas import (
@@ -156,10 +156,12 @@ def area_history(
     """
     if breakdown == COUNTRY and area == WORLD_NAME:
         rows = base
-    elif breakdown == COUNTRY:
-        rows = base.where(clean_country(F.col("country_region")) == F.lit(area))
-    elif breakdown == LOCALE:
-        rows = base.where(clean_province(F.col("province_state")) == F.lit(area))
+    elif breakdown in (COUNTRY, LOCALE):
+        column = "country_region" if breakdown == COUNTRY else "province_state"
+        cleaned = clean_country(F.col(column)) if breakdown == COUNTRY else clean_province(F.col(column))
+        raw = raw_name_candidates(area, None if breakdown == COUNTRY else {})
+        rows = base.where(F.col(column).isin(raw)) if raw is not None else base
+        rows = rows.where(cleaned == F.lit(area))
     else:
         raise ValueError(f"breakdown must be 'country' or 'locale', not {breakdown!r}")
     daily = (
