@@ -477,3 +477,22 @@ def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_rebuild(spark, tables_dir)
+
+
+# Further reports of the same data ------------------------------------------------
+
+
+def locale_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfilled locale tables, written partitioned by as-of day and read back."""
+    history = summary.locale_table_history(case_counts(spark, tables_dir))
+    out = fresh_dir(spark, "locale_table_history")
+    history.repartition("as_of").write.mode("overwrite").partitionBy("as_of").parquet(out)
+    return spark.read.parquet(out).select(*history.columns)
+
+
+def area_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.area_rankings(case_counts(spark, tables_dir))
+
+
+def reporting_lag_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reporting_lag_by_feed(report_files(spark, tables_dir))

@@ -355,8 +355,15 @@ LOCALE_TABLE_SQL = _summary_sql(
 )
 
 
-def country_table_history(base: DataFrame) -> DataFrame:
-    """The country table as it would have been published on every past day.
+def table_history(
+    base: DataFrame,
+    area_level: str,
+    key: str,
+    include_world: bool,
+    parent: str = PARENT_COUNTRY,
+    excluded: Sequence[str] = (),
+) -> DataFrame:
+    """A summary table as it would have been published on every past day.
 
     One pass of windows replaces one table per day: each calendar day gets an
     index, the anchors of as-of day D are range-frame lookups at index offsets
@@ -372,7 +379,10 @@ def country_table_history(base: DataFrame) -> DataFrame:
     }
     need = max(offsets.values())
     cal = numbered_calendar(base)
-    daily = area_daily(base, [WORLD, COUNTRY]).join(F.broadcast(cal), "day")
+    levels = [WORLD, area_level] if include_world else [area_level]
+    daily = area_daily(base, levels, parent).join(F.broadcast(cal), "day")
+    if excluded:
+        daily = daily.where(~((F.col("level") == area_level) & F.col("area").isin(list(excluded))))
     ordered = Window.partitionBy(*AREA_KEYS).orderBy("idx")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = daily.withColumn("new", F.col("confirmed") - F.lag("confirmed", 1).over(ordered))
@@ -397,8 +407,22 @@ def country_table_history(base: DataFrame) -> DataFrame:
             F.col("day").alias("latest"),
         )
     )
-    return summary_from_anchors(rows, "country_region", leading=["as_of"])
+    return summary_from_anchors(rows, key, leading=["as_of"])
+
+
+def country_table_history(base: DataFrame) -> DataFrame:
+    """The country table (World and active countries) for every past day."""
+    return table_history(base, COUNTRY, "country_region", include_world=True)
+
+
+def locale_table_history(
+    base: DataFrame, parent: str = PARENT_COUNTRY, excluded: Sequence[str] = EXCLUDED_LOCALES
+) -> DataFrame:
+    """The locale table (active parent-country provinces, exclusions removed) for every past day.
 
+    As-of days come from the whole table's calendar, as for the current table.
+    """
+    return table_history(base, LOCALE, "locale", include_world=False, parent=parent, excluded=excluded)
 
 FOCUS_DAYS_SQL = """
 WITH cal AS (SELECT day, row_number() OVER (ORDER BY day DESC) AS pos FROM (SELECT DISTINCT day FROM case_counts)),
@@ -492,16 +516,11 @@ LOCALE_ACCELERATION_TABLE_SQL = _acceleration_sql(
     "locale",
 )
 
-# Reference SQL (DuckDB) for the backfilled history, one table per as-of day.
-COUNTRY_TABLE_HISTORY_SQL = f"""
+def _history_sql(area_rows: str, key: str) -> str:
+    return f"""
 WITH {CLEAN},
 cal AS (SELECT day, row_number() OVER (ORDER BY day) - 1 AS idx FROM (SELECT DISTINCT day FROM clean)),
-daily AS (
-  SELECT 'World' AS area, 0 AS lvl, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS c FROM clean GROUP BY day
-  UNION ALL
-  SELECT country_region, 1, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) FROM clean
-  WHERE country_region IS NOT NULL GROUP BY country_region, day
-),
+daily AS ({area_rows}),
 stepped AS (SELECT d.*, cal.idx, c - lag(c) OVER (PARTITION BY lvl, area ORDER BY d.day) AS new
             FROM daily d JOIN cal USING (day)),
 as_of_days AS (SELECT day AS as_of, idx AS i FROM cal WHERE idx >= 14),
@@ -533,7 +552,7 @@ ratios AS (
     CASE WHEN new_week_prev <> 0 THEN round_even(CAST(new_week AS DOUBLE) / new_week_prev * 100, 0) / 100 + 0.0 END AS gfw
   FROM deltas
 )
-SELECT as_of, area AS country_region, CAST(peak_new AS BIGINT) AS peak_new,
+SELECT as_of, area AS {key}, CAST(peak_new AS BIGINT) AS peak_new,
        CAST(as_of - peak_day AS BIGINT) AS since_peak_new,
        current_day, previous_day, two_days_ago, one_week_ago, two_weeks_ago,
        new_cases, new_prev, new_week, new_week_prev,
@@ -542,6 +561,24 @@ SELECT as_of, area AS country_region, CAST(peak_new AS BIGINT) AS peak_new,
 FROM ratios
 """
 
+
+# Reference SQL (DuckDB) for the backfilled country table, one table per as-of day.
+COUNTRY_TABLE_HISTORY_SQL = _history_sql(
+    "SELECT 'World' AS area, 0 AS lvl, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS c FROM clean GROUP BY day "
+    "UNION ALL SELECT country_region, 1, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) FROM clean "
+    "WHERE country_region IS NOT NULL GROUP BY country_region, day",
+    "country_region",
+)
+
+# Reference SQL (DuckDB) for the backfilled locale table.
+LOCALE_TABLE_HISTORY_SQL = _history_sql(
+    "SELECT province_state AS area, 2 AS lvl, day, CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS c FROM clean "
+    "WHERE country_region = 'US' AND province_state IS NOT NULL "
+    "AND province_state NOT IN ('France', 'Netherlands', 'United Kingdom', 'Denmark') GROUP BY province_state, day",
+    "locale",
+)
+
+
 PEAK_NEW_SQL = f"SELECT level, area, peak_new FROM ({AREA_PEAKS_SQL})"
 PEAK_DAY_SQL = f"SELECT level, area, peak_new, peak_day FROM ({AREA_PEAKS_SQL})"
 DAYS_SINCE_PEAK_SQL = f"SELECT level, area, peak_day, since_peak_new FROM ({AREA_PEAKS_SQL})"

@@ -397,3 +397,22 @@ SELECT CAST(g.day AS DATE) AS day, strftime(CAST(g.day AS DATE), '%m-%d-%Y') ||
 FROM last, generate_series(DATE '2020-01-22', last.d, INTERVAL 1 DAY) AS g(day)
 WHERE last.d >= DATE '2020-01-22'
 """
+
+
+def reporting_lag_by_feed(files: DataFrame) -> DataFrame:
+    """Per feed, how many landings arrived how many UTC days after their report day.
+
+    Every landing with a dated name counts, revisions included; days_late may
+    be 0 or negative for early deliveries.
+    """
+    dated = files.withColumn("day", day_of_name(file_name(F.col("path")))).where(F.col("day").isNotNull())
+    lag = F.datediff(utc_date(F.col("arrived_at")), F.col("day")).cast("int")
+    return dated.groupBy("feed", lag.alias("days_late")).agg(F.count(F.lit(1)).cast("bigint").alias("landings"))
+
+
+REPORTING_LAG_BY_FEED_SQL = f"""
+WITH days AS ({FILE_DAYS_SQL})
+SELECT f.feed, CAST(CAST(timezone('UTC', f.arrived_at) AS DATE) - d.day AS INTEGER) AS days_late,
+       CAST(count(*) AS BIGINT) AS landings
+FROM report_files f JOIN days d USING (file_id) WHERE d.day IS NOT NULL GROUP BY ALL
+"""
