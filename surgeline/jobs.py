@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.config import fresh_dir
+from surgeline.config import fresh_dir, output_root
 from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
 from surgeline.operators import areas, quality, series, summary, views
@@ -179,8 +179,12 @@ def search_area(spark: SparkSession, tables_dir: str, breakdown: str = "country"
 
 
 def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches against the published tables, materialised once and counted."""
+    output_root(spark)
     base, country, locale = _tables(spark, tables_dir)
-    return views.batch_search(area_searches(spark, tables_dir), country, locale)
+    country, locale = country.checkpoint(), locale.checkpoint()
+    rows = country.count() + locale.count()
+    return views.batch_search(area_searches(spark, tables_dir), country, locale, published_rows=rows)
 
 
 def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

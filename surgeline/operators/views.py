@@ -2,9 +2,9 @@
 
 Search is a case-insensitive exact match on the area key against the full
 table; a null term resets the view. Everything here is a narrow projection or
-filter of the summary tables, except the logged-search join, which is left to
-the adaptive planner: it broadcasts the summary side when its measured size is
-small and otherwise splits hot search terms with its skew-join handling.
+filter of the summary tables, except the logged-search join, which broadcasts
+the summary side only under a checked row count and otherwise leaves the hot
+search terms to the adaptive planner's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from surgeline.functions.rows import number_rows
 from surgeline.operators.summary import COUNTRY_TABLE_SQL, LOCALE_TABLE_SQL
 from surgeline.functions.text import double_text, integer_text
 from surgeline.schemas import SUMMARY_COLUMNS
+from surgeline.sources.reports import bounded_broadcast
 
 COUNTRY = "country"
 LOCALE = "locale"
@@ -90,17 +91,27 @@ def search_area(table: DataFrame, key: str, term: str | None) -> DataFrame:
     return rows.select(F.col(key).alias("area"), *SEARCH_COLUMNS)
 
 
-def batch_search(searches: DataFrame, country: DataFrame, locale: DataFrame) -> DataFrame:
+def batch_search(
+    searches: DataFrame,
+    country: DataFrame,
+    locale: DataFrame,
+    published_rows: int | None = None,
+) -> DataFrame:
     """Every logged search answered at once: one row per search and matching area.
 
     Terms join on their lower-cased form; null terms (a reset) join every row
-    of their scope's table.
+    of their scope's table. The reset join has only two key values, so the
+    published side is broadcast when ``published_rows`` (the tables' known row
+    count) is under the broadcast limit; otherwise the searches stay in a
+    shuffle join whose hot keys the adaptive planner splits.
     """
     published = (
         tagged(country, COUNTRY)
         .unionByName(tagged(locale, LOCALE))
         .select(F.col("breakdown").alias("scope"), "area", F.lower("area").alias("folded"))
     )
+    if published_rows is not None:
+        published = bounded_broadcast(published, published_rows)
     typed = searches.where(F.col("term").isNotNull()).select(
         "search_id", "scope", F.lower("term").alias("folded")
     )
