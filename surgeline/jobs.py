@@ -14,7 +14,7 @@ from surgeline.config import fresh_dir, output_root
 from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
 from surgeline.operators import areas, quality, series, summary, views
-from surgeline.plans import rebuild
+from surgeline.plans import ingest, rebuild
 from surgeline.sources import io, reports
 from surgeline.sources.tables import area_searches, case_counts, report_files, report_lines
 
@@ -256,8 +256,9 @@ def feed_daily_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files, lines, judged = _judged(spark, tables_dir)
-    return reports.build_base(files, lines, judged)
+    """Ingest the landed files: writes the base by day, the verdicts and the calendar."""
+    files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
+    return ingest.ingest_reports(spark, files, lines, fresh_dir(spark, "base")).base
 
 
 

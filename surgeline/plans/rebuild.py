@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from surgeline.config import FOCUS_POSITIONS
 from surgeline.operators import series, summary
+from surgeline.plans import ingest
 from surgeline.sources import io, reports
 
 
@@ -82,25 +83,16 @@ def full_rebuild(
 ) -> DataFrame:
     """Ingest every landed report and rebuild all outputs; returns the country table.
 
-    Writes, under a new run folder: file verdicts, quarantined lines, the base
-    (``day=/file_id=`` folders of accepted files), the accepted calendar, both
-    summary tables (Parquet and published CSV), the growth series and the
-    per-area chart data. The run becomes current only after all of them exist.
+    Writes, under a new run folder: the base (``day=/file_id=`` folders), file
+    verdicts, quarantined lines, the accepted calendar, both summary tables
+    (Parquet and published CSV), the growth series and the per-area chart
+    data. The run becomes current only after all of them exist.
     """
     files = _limit_to(files, as_of)
     run = new_run_dir(out_root)
-    n_files = files.count()
-    checks = reports.file_checks(files, lines, n_files)
-    reports.verdicts_from_checks(checks).write.mode("overwrite").parquet(f"{run}/file_verdicts")
-    judged = spark.read.parquet(f"{run}/file_verdicts")
-    reports.quarantined_lines(judged, lines, n_files).write.mode("overwrite").parquet(f"{run}/quarantine")
-    bound = reports.bound_lines(lines, reports.file_headers(lines), n_files)
-    io.write_file_rows(reports.accepted_rows(bound, reports.accepted_files(judged), n_files), f"{run}/base")
-    reports.accepted_calendar(judged).write.mode("overwrite").parquet(f"{run}/accepted_calendar")
-    calendar = spark.read.parquet(f"{run}/accepted_calendar")
-    check_history(calendar)
-    base = io.read_file_rows(spark, f"{run}/base", judged, n_files)
-    country = publish_outputs(spark, base, calendar.select("day"), run)
+    ingested = ingest.ingest_reports(spark, files, lines, run)
+    check_history(ingested.calendar)
+    country = publish_outputs(spark, ingested.base, ingested.calendar.select("day"), run)
     mark_current(spark, out_root, run)
     return country
 
@@ -112,14 +104,14 @@ def merge_base_days(
     out_root: str,
     landed_before: F.Column | None = None,
 ) -> DataFrame:
-    """Build a base from earlier landings, then merge the later ones day by day.
+    """Build a base from earlier landings, then merge the later ones into it.
 
     ``landed_before`` is a timestamp column expression; by default the median
-    arrival time of ``files``. Files landed after it name the days to rebuild:
-    those days' accepted files (old and new) are rewritten under their
-    ``day=/file_id=`` folders and every other day is left as stored. The
-    verdicts and accepted calendar are then replaced, and the merged base is
-    read back through them, so superseded landings drop out.
+    arrival time of ``files``. The later files' lines are parsed and written
+    into their own ``day=/file_id=`` folders, inside the days they name; no
+    other folder is rewritten. The verdicts and accepted calendar are then
+    re-derived over all files and replaced, and the merged base is read back
+    through them, so a revised landing replaces its path's earlier file.
     """
     run = new_run_dir(out_root)
     base_path = f"{run}/base"
@@ -132,18 +124,14 @@ def merge_base_days(
     earlier = stamped.where(F.col("arrived_at") <= F.col("cut")).drop("cut")
     later = stamped.where(F.col("arrived_at") > F.col("cut")).drop("cut")
 
+    first = ingest.ingest_reports(spark, earlier, lines, run)
+
     n_files = files.count()
-    bound = reports.bound_lines(lines, reports.file_headers(lines), n_files)
-
-    first = reports.judged_files(earlier, lines)
-    io.write_file_rows(reports.accepted_rows(bound, reports.accepted_files(first), n_files), base_path)
-
-    judged_all = reports.judged_files(files, lines)
-    judged_all.write.mode("overwrite").parquet(f"{run}/file_verdicts")
-    judged_all = spark.read.parquet(f"{run}/file_verdicts")
-    touched = reports.file_days(later).where(F.col("day").isNotNull()).select("day").distinct()
-    redo = reports.accepted_files(judged_all).join(F.broadcast(touched), "day", "left_semi")
-    io.write_file_rows(reports.accepted_rows(bound, redo, n_files), base_path)
-    reports.accepted_calendar(judged_all).write.mode("overwrite").parquet(f"{run}/accepted_calendar")
+    later_ids = later.select("file_id")
+    later_lines = lines.join(reports.bounded_broadcast(later_ids, n_files), "file_id", "left_semi")
+    later_headers = ingest.parse_into(spark, later, later_lines, base_path, n_files)
+    headers = first.headers.unionByName(later_headers)
+    checks = ingest.checks_from_store(spark, files, lines, headers, base_path, n_files)
+    verdicts, _ = ingest.publish_verdicts(spark, checks, lines, run, n_files)
     mark_current(spark, out_root, run)
-    return io.read_file_rows(spark, base_path, judged_all, n_files)
+    return io.read_file_rows(spark, base_path, verdicts, n_files)

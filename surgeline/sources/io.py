@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from surgeline import schemas
 from surgeline.functions.text import double_text
@@ -133,6 +133,23 @@ def write_file_rows(rows: DataFrame, path: str) -> None:
     )
 
 
+# Stored rows of the ingest: base columns, verdict evidence, and the file's id.
+STORED_ROWS = StructType(
+    [
+        *schemas.BASE.fields,
+        StructField("too_many", BooleanType(), True),
+        StructField("unclosed", BooleanType(), True),
+        StructField("bad_count", BooleanType(), True),
+        StructField("file_id", LongType(), True),
+    ]
+)
+
+
+def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored row, accepted or not, with an explicit schema (no inference pass)."""
+    return spark.read.schema(STORED_ROWS).parquet(path)
+
+
 def read_file_rows(spark: SparkSession, path: str, verdicts: DataFrame, file_bound: int) -> DataFrame:
     """The stored base as it stands: rows of the files whose verdict is accepted.
 
@@ -140,8 +157,7 @@ def read_file_rows(spark: SparkSession, path: str, verdicts: DataFrame, file_bou
     disk but is no longer read; ``file_id`` is a partition column, so the
     filter prunes whole folders.
     """
-    stored_schema = StructType([*schemas.BASE.fields, StructField("file_id", LongType(), True)])
-    stored = spark.read.schema(stored_schema).parquet(path)
+    stored = read_stored_rows(spark, path)
     accepted = verdicts.where(F.col("verdict") == ACCEPTED).select("file_id")
     kept = stored.join(bounded_broadcast(accepted, file_bound), "file_id", "left_semi")
     return kept.select(*schemas.BASE.fieldNames())

@@ -170,6 +170,45 @@ def bound_lines(lines: DataFrame, headers: DataFrame, header_bound: int) -> Data
     )
 
 
+def parsed_rows(bound: DataFrame, dated: DataFrame, file_bound: int) -> DataFrame:
+    """Bound lines of dated files as typed, cleaned base rows plus their verdict evidence.
+
+    One parse serves both the verdicts (``parsed_stats``) and the base: the
+    base is these rows restricted to accepted files.
+    """
+    joined = bound.join(bounded_broadcast(dated, file_bound), "file_id")
+    return joined.select(
+        "file_id",
+        "line_no",
+        clean_country(null_token(F.col("country_region"))).alias("country_region"),
+        clean_province(null_token(F.col("province_state"))).alias("province_state"),
+        null_token(F.col("admin2")).alias("admin2"),
+        "day",
+        count_value(F.col("confirmed")).alias("confirmed"),
+        "too_many",
+        "unclosed",
+        bad_count(F.col("confirmed")).alias("bad_count"),
+    )
+
+
+def parsed_stats(parsed: DataFrame) -> DataFrame:
+    """Per file, from parsed rows: the same statistics as ``file_stats``."""
+    return parsed.groupBy("file_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("data_rows"),
+        F.max(F.col("too_many").cast("int")).alias("too_many"),
+        F.max(F.col("unclosed").cast("int")).alias("unclosed"),
+        F.max(F.col("bad_count").cast("int")).alias("bad_counts"),
+        F.max(F.col("province_state").isNotNull().cast("int")).alias("has_province"),
+        F.coalesce(F.sum("confirmed"), F.lit(0)).cast("bigint").alias("confirmed_total"),
+    )
+
+
+def dated_files(files: DataFrame, start: dt.date = START_DAY) -> DataFrame:
+    """Files whose name is a report day on or after the start day: the ingest's candidates."""
+    days = file_days(files)
+    return days.where(F.col("day") >= F.lit(start).cast("date")).select("file_id", "day")
+
+
 def file_stats(bound: DataFrame) -> DataFrame:
     """Per file: line counts, verdict evidence and the sum of its counts."""
     count = count_value(F.col("confirmed"))
@@ -183,15 +222,23 @@ def file_stats(bound: DataFrame) -> DataFrame:
     )
 
 
-def file_checks(files: DataFrame, lines: DataFrame, file_bound: int) -> DataFrame:
+def file_checks(
+    files: DataFrame,
+    lines: DataFrame,
+    file_bound: int,
+    headers: DataFrame | None = None,
+    stats: DataFrame | None = None,
+) -> DataFrame:
     """Per landed file: its name and day, the first content problem, and line statistics.
 
     ``problem`` is missing_column, parse_error, bad_count or blank_province,
     or null for a file whose content passes. It depends only on the file's own
     text, so checks of earlier files never change when new files land.
+    ``headers`` and ``stats`` may be passed in when already computed (see
+    ``parsed_rows`` and ``parsed_stats``).
     """
-    headers = file_headers(lines)
-    stats = file_stats(bound_lines(lines, headers, file_bound))
+    headers = file_headers(lines) if headers is None else headers
+    stats = file_stats(bound_lines(lines, headers, file_bound)) if stats is None else stats
     named = file_days(files).join(files.select("file_id", "feed", "arrived_at"), "file_id")
     checked = named.join(headers.drop("header"), "file_id", "left").join(stats, "file_id", "left")
     c = F.col

@@ -3,15 +3,16 @@
 Landings arrive as rows of a file-backed stream (one ``report_files`` row per
 landed file, in arrival order). Each micro-batch, in ``foreachBatch``:
 
-1. checks the content of its own files only: their lines are read with a
-   ``file_id IN (...)`` filter that Parquet pushes down; the id list is one
-   micro-batch's file list, bounded by ``maxFilesPerTrigger``;
-2. rewrites its own ``batch_id=`` partition of the check log, so a batch
-   replayed after a stop overwrites what it wrote before (idempotent);
+1. parses its own files only, once: their lines are read with a
+   ``file_id IN (...)`` filter that Parquet pushes down (the id list is one
+   micro-batch's file list, bounded by ``maxFilesPerTrigger``) and written
+   under their ``day=/file_id=`` base folders, which a replay overwrites;
+2. checks those files from the written rows and rewrites its own
+   ``batch_id=`` partition of the check log (idempotent on replay);
 3. re-derives every verdict from the check log (a later landing supersedes
-   its path's earlier file) and writes the snapshot;
-4. adds the rows of its accepted files under ``day=/file_id=`` base folders,
-   quarantines the lines of its rejected files, and rewrites the per-day
+   its path's earlier file) and writes the snapshot; readers of the base keep
+   only accepted files' folders;
+4. quarantines the lines of its rejected files and rewrites the per-day
    totals;
 5. optionally republishes every summary output from the whole stored base,
    since one late file can move focus days, peaks and any area's history.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from surgeline import schemas
 from surgeline.config import FOCUS_POSITIONS
 from surgeline.operators import views
-from surgeline.plans import rebuild
+from surgeline.plans import ingest, rebuild
 from surgeline.sources import io, reports
 
 
@@ -64,9 +65,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     if not ids:
         return
     batch_lines = lines.where(F.col("file_id").isin(ids))
-    checks = reports.file_checks(batch, batch_lines, len(ids)).withColumn("batch_id", F.lit(batch_id))
+    headers = ingest.parse_into(spark, batch, batch_lines, store.base, len(ids))
+    checks = ingest.checks_from_store(spark, batch, batch_lines, headers, store.base, len(ids))
     (
-        checks.write.mode("overwrite")
+        checks.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(store.checks)
@@ -78,9 +81,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     n_files = verdicts.count()
 
     mine = verdicts.where(F.col("file_id").isin(ids))
-    bound = reports.bound_lines(batch_lines, reports.file_headers(batch_lines), len(ids))
-    rows = reports.accepted_rows(bound, reports.accepted_files(mine), len(ids))
-    io.write_file_rows(rows, store.base)
     rejected = reports.quarantined_lines(mine, batch_lines, len(ids)).withColumn("batch_id", F.lit(batch_id))
     (
         rejected.write.mode("overwrite")
