@@ -163,8 +163,11 @@ def area_history(spark: SparkSession, tables_dir: str, breakdown: str = "country
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Base and both published tables, computed once from one checkpointed set of summary rows."""
+    output_root(spark)
     base = case_counts(spark, tables_dir)
-    return base, summary.country_table(base), summary.locale_table(base)
+    rows = summary.summary_rows(base).checkpoint()
+    return base, summary.country_rows_table(rows), summary.locale_rows_table(rows)
 
 
 def display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,9 +183,7 @@ def search_area(spark: SparkSession, tables_dir: str, breakdown: str = "country"
 
 def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged searches against the published tables, materialised once and counted."""
-    output_root(spark)
     base, country, locale = _tables(spark, tables_dir)
-    country, locale = country.checkpoint(), locale.checkpoint()
     rows = country.count() + locale.count()
     return views.batch_search(area_searches(spark, tables_dir), country, locale, published_rows=rows)
 

@@ -111,11 +111,6 @@ def with_calendar_world(daily: DataFrame, calendar: DataFrame | None) -> DataFra
     return daily.where(F.col("level") != WORLD).unionByName(world)
 
 
-def calendar_days(daily: DataFrame) -> DataFrame:
-    """Distinct reported days; World has a row on every one of them."""
-    return daily.where(F.col("level") == WORLD).select("day")
-
-
 def world_daily(base: DataFrame) -> DataFrame:
     """Sum of every row per day, null names and inactive areas included."""
     return (

@@ -190,10 +190,21 @@ def summary_rows(
     return anchor_rows(daily, cal).where(F.col("active") == 1)
 
 
+def country_rows_table(rows: DataFrame) -> DataFrame:
+    """The country table from ``summary_rows``: World and active countries."""
+    picked = rows.where(F.col("level").isin(WORLD, COUNTRY))
+    return summary_from_anchors(picked, "country_region").orderBy(F.desc("current_day"), "country_region")
+
+
+def locale_rows_table(rows: DataFrame, excluded: Sequence[str] = EXCLUDED_LOCALES) -> DataFrame:
+    """The locale table from ``summary_rows``: active locales minus the excluded names."""
+    picked = rows.where((F.col("level") == LOCALE) & ~F.col("area").isin(list(excluded)))
+    return summary_from_anchors(picked, "locale").orderBy(F.desc("current_day"), "locale")
+
+
 def country_table(base: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """World and every country with a row on the latest day, by current count descending."""
-    rows = summary_rows(base, calendar=calendar).where(F.col("level").isin(WORLD, COUNTRY))
-    return summary_from_anchors(rows, "country_region").orderBy(F.desc("current_day"), "country_region")
+    return country_rows_table(summary_rows(base, calendar=calendar))
 
 
 def locale_table(
@@ -203,10 +214,7 @@ def locale_table(
     calendar: DataFrame | None = None,
 ) -> DataFrame:
     """The parent country's active provinces, without World and the excluded names."""
-    rows = summary_rows(base, parent, calendar).where(
-        (F.col("level") == LOCALE) & ~F.col("area").isin(list(excluded))
-    )
-    return summary_from_anchors(rows, "locale").orderBy(F.desc("current_day"), "locale")
+    return locale_rows_table(summary_rows(base, parent, calendar), excluded)
 
 
 def anchor_values(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:

@@ -80,11 +80,6 @@ def display_table(country: DataFrame, locale: DataFrame, as_of: DataFrame) -> Da
     )
 
 
-def matches(key: Column, term: Column) -> Column:
-    """The view's search rule: equal after full lower-casing; a null term matches all."""
-    return term.isNull() | (F.lower(key) == F.lower(term))
-
-
 def search_area(table: DataFrame, key: str, term: str | None) -> DataFrame:
     """Rows of a summary table whose key equals ``term`` ignoring case; None resets."""
     rows = table if term is None else table.where(F.lower(F.col(key)) == F.lower(F.lit(term)))

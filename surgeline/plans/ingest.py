@@ -22,7 +22,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surgeline.config import START_DAY, output_root
 from surgeline.sources import io, reports
