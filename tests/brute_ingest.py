@@ -98,6 +98,11 @@ def whole_count(text):
 
 def verdicts(tables_dir: str) -> dict[int, dict]:
     files, lines = load(tables_dir)
+    return judge(files, lines)
+
+
+def judge(files: list[tuple], lines: dict[int, list[tuple[int, str]]]) -> dict[int, dict]:
+    """Verdicts of (file_id, feed, path, arrived_at) files with their numbered lines."""
     newest = {}
     for fid, feed, path, arrived in files:
         key = (arrived, fid)
