@@ -34,8 +34,23 @@ def report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_files")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    Report lines are parsed with a regular expression per line, which is CPU
+    work worth parallelising even for a small input stored as a single row
+    group (one split). Inputs that already split into at least as many tasks
+    as there are cores pass through unchanged, so large inputs never pay for
+    the extra round-robin exchange. Filters and pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "report_lines")
+    return spread(read_table(spark, tables_dir, "report_lines"))
 
 
 def area_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
