@@ -1,8 +1,8 @@
 """Scheduled rebuilds: the full job and the day-level merge of new landings.
 
-Every run writes into its own folder ``<out>/runs/<run id>``; only when all
-outputs are complete does ``<out>/current`` name the new run, so readers never
-see a half-written set. Intermediate tables are written and read back (the
+Every run writes into its own folder ``<out>/runs/<UTC time>-<id>``; only
+when all outputs are complete does it get a ``_complete`` marker, and readers
+take the newest marked run, so they never see a half-written set. Intermediate tables are written and read back (the
 verdicts, the base), which cuts lineage and lets every later output reuse them
 instead of recomputing the ingest.
 """
@@ -26,17 +26,23 @@ class ShortHistoryError(RuntimeError):
 
 
 def new_run_dir(out_root: str) -> str:
-    return f"{out_root.rstrip('/')}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{out_root.rstrip('/')}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def current_run(spark: SparkSession, out_root: str) -> str:
-    """The folder of the latest completed run."""
-    return spark.read.text(f"{out_root.rstrip('/')}/current").first()["value"]
+    """The folder of the latest completed run: the newest one holding a completion marker."""
+    markers = spark.read.text(f"{out_root.rstrip('/')}/runs/*/_complete")
+    return markers.agg(F.max("value")).first()[0]
 
 
 def mark_current(spark: SparkSession, out_root: str, run: str) -> None:
-    pointer = spark.createDataFrame([(run,)], "value string").coalesce(1)
-    pointer.write.mode("overwrite").text(f"{out_root.rstrip('/')}/current")
+    """Mark ``run`` complete; run names start with a UTC time, so the newest marked run is current.
+
+    Nothing earlier is overwritten or removed, and a run that fails before
+    this point never becomes current.
+    """
+    marker = spark.createDataFrame([(run,)], "value string").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{run}/_complete")
 
 
 def _limit_to(files: DataFrame, as_of: dt.date | None) -> DataFrame:
