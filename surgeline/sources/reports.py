@@ -101,16 +101,25 @@ def late_reports(files: DataFrame) -> DataFrame:
     )
 
 
-def report_calendar(files: DataFrame, as_of: dt.date | None = None, start: dt.date = START_DAY) -> DataFrame:
-    """Every date from the start day through ``as_of`` (default: the latest named day)."""
+def _as_of_record(files: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """One row holding the calendar's last day: ``as_of`` or the latest named day."""
     if as_of is None:
-        last = files.select(day_of_name(file_name(F.col("path"))).alias("day")).agg(F.max("day").alias("as_of"))
-    else:
-        last = files.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
+        return files.select(day_of_name(file_name(F.col("path"))).alias("day")).agg(F.max("day").alias("as_of"))
+    return files.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
+
+
+def _calendar_days(start: dt.date) -> Column:
+    """The days from ``start`` through the ``as_of`` column; empty when as_of is earlier."""
     first = F.lit(start).cast("date")
-    days = F.when(F.col("as_of") >= first, F.sequence(first, F.col("as_of")))
-    out = last.select(F.explode(days).alias("day"))
-    return out.select("day", F.concat(F.date_format("day", "MM-dd-yyyy"), F.lit(".csv")).alias("file_name"))
+    return F.when(F.col("as_of") >= first, F.sequence(first, F.col("as_of"))).otherwise(
+        F.array().cast("array<date>")
+    )
+
+
+def report_calendar(files: DataFrame, as_of: dt.date | None = None, start: dt.date = START_DAY) -> DataFrame:
+    """Every date from the start day through ``as_of`` (default: the latest named day)."""
+    out = _as_of_record(files, as_of).select(F.explode(_calendar_days(start)).alias("day"))
+    return out.select("day", F.concat(day_text("day"), F.lit(".csv")).alias("file_name"))
 
 
 def _position(fields: Column, *names: str) -> Column:
@@ -387,15 +396,18 @@ def build_base(files: DataFrame, lines: DataFrame, judged: DataFrame | None = No
     return accepted_rows(bound, accepted_files(judged), n_files).drop("file_id", "line_no")
 
 
-def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None = None,
+                      start: dt.date = START_DAY) -> DataFrame:
     """Per feed and calendar day: accepted, rejected or missing, with the counting file.
 
-    Feeds times days is the size of the answer itself; the calendar side is
-    broadcast (one row per day of the date range).
+    Each feed gets its own run of days (a date sequence against the one-row
+    as-of record), so the grid is built row by row, never by pairing tables;
+    its size is the size of the answer.
     """
-    calendar = report_calendar(files, as_of).select("day")
     feeds = files.select("feed").distinct()
-    grid = feeds.crossJoin(F.broadcast(calendar))
+    grid = feeds.crossJoin(F.broadcast(_as_of_record(files, as_of))).select(
+        "feed", F.explode(_calendar_days(start)).alias("day")
+    )
     live = judged.where(F.col("verdict").isin(ACCEPTED, REJECTED)).select(
         "feed", "day", "file_id", "verdict", "arrived_at"
     )
@@ -410,7 +422,6 @@ def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None
         F.col("pick.file_id").alias("file_id"),
     )
 
-
 # Reference SQL (DuckDB) over a ``report_files`` view ----------------------------
 
 FILE_DAYS_SQL = r"""
