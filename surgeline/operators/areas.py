@@ -168,8 +168,8 @@ def area_spans(daily_with_latest: DataFrame) -> DataFrame:
 
 def _spans(base: DataFrame, parent: str) -> DataFrame:
     daily = area_daily(base, [WORLD, COUNTRY, LOCALE], parent)
-    latest = daily.where(F.col("level") == WORLD).agg(F.max("day").alias("latest"))
-    return area_spans(daily.where(F.col("level") != WORLD).crossJoin(F.broadcast(latest)))
+    latest = base.agg(F.max("day")).scalar()
+    return area_spans(daily.where(F.col("level") != WORLD).withColumn("latest", latest))
 
 
 def active_areas(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:

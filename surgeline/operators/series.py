@@ -70,14 +70,12 @@ def weekly_growth_series(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataF
 
 def _active_only(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Keeps the areas with an activating row on the latest calendar day."""
-    latest = calendar.agg(F.max("day").alias("latest"))
-    flagged = daily.crossJoin(F.broadcast(latest)).withColumn(
+    latest = calendar.agg(F.max("day")).scalar()
+    flagged = daily.withColumn(
         "active",
-        F.max(F.when((F.col("day") == F.col("latest")) & (F.col("marks") == 1), 1)).over(
-            Window.partitionBy(*AREA_KEYS)
-        ),
+        F.max(F.when((F.col("day") == latest) & (F.col("marks") == 1), 1)).over(Window.partitionBy(*AREA_KEYS)),
     )
-    return flagged.where(F.col("active") == 1).drop("latest", "active")
+    return flagged.where(F.col("active") == 1).drop("active")
 
 
 def growth_series(

@@ -41,15 +41,12 @@ from surgeline.operators.sql_parts import CLEAN, LEVELS, ieee
 from surgeline.schemas import ACCELERATION_COUNTS, ACCELERATION_RATIOS, SUMMARY_COLUMNS
 
 
-def focus_record(calendar: DataFrame, positions: Mapping[str, int] = FOCUS_POSITIONS) -> DataFrame:
-    """One row with a column per focus label, holding the day at that position.
+def _newest_days(calendar: DataFrame, need: int) -> DataFrame:
+    """One row: the newest ``need`` distinct days, newest first, or a clear error if fewer exist.
 
-    Positions count distinct calendar days back from the latest (1 = latest),
-    so a missing day shifts the older labels. Only the newest ``max(positions)``
-    days are kept (a top-k, not a full sort). A calendar that is too short
-    fails the query with a clear message when it runs.
+    Only the newest days are kept (a top-k, not a full sort), so the row is
+    bounded by ``need`` whatever the data size.
     """
-    need = max(positions.values())
     newest = calendar.select("day").distinct().orderBy(F.desc("day")).limit(need)
     days = F.sort_array(F.collect_list("day"), asc=False)
     message = (
@@ -57,7 +54,24 @@ def focus_record(calendar: DataFrame, positions: Mapping[str, int] = FOCUS_POSIT
         "fewer were found"
     )
     checked = F.when(F.size(days) >= need, days).otherwise(F.raise_error(F.lit(message)))
-    record = newest.agg(checked.alias("days"))
+    return newest.agg(checked.alias("days"))
+
+
+def focus_values(calendar: DataFrame, positions: Mapping[str, int] = FOCUS_POSITIONS) -> dict[str, Column]:
+    """The focus days as scalar-subquery columns, one per label.
+
+    Positions count distinct calendar days back from the latest (1 = latest),
+    so a missing day shifts the older labels. Spark runs the subquery once
+    and inlines its value; a calendar that is too short fails the query with
+    a clear message when it runs.
+    """
+    days = _newest_days(calendar, max(positions.values())).scalar()
+    return {label: F.element_at(days, pos) for label, pos in positions.items()}
+
+
+def focus_record(calendar: DataFrame, positions: Mapping[str, int] = FOCUS_POSITIONS) -> DataFrame:
+    """One row with a column per focus label, holding the day at that position."""
+    record = _newest_days(calendar, max(positions.values()))
     return record.select(
         *[F.element_at("days", pos).alias(label) for label, pos in positions.items()]
     )
@@ -92,22 +106,19 @@ def anchor_rows(
     Columns: level, area, one column per label, peak_new, peak_day, latest
     (the first label's day) and active (the area has an activating row on it).
     """
-    labels = list(positions)
-    current = labels[0]
-    record = focus_record(calendar, positions)
-    series = with_daily_new(daily).crossJoin(F.broadcast(record))
+    focus = focus_values(calendar, positions)
+    current = focus[next(iter(positions))]
+    series = with_daily_new(daily)
     anchors = [
-        F.coalesce(F.sum(F.when(F.col("day") == F.col(label), F.col("confirmed"))), F.lit(0))
-        .cast("bigint")
-        .alias(label)
-        for label in labels
+        F.coalesce(F.sum(F.when(F.col("day") == day, F.col("confirmed"))), F.lit(0)).cast("bigint").alias(label)
+        for label, day in focus.items()
     ]
     return series.groupBy(*AREA_KEYS).agg(
         *anchors,
         F.max("new").cast("bigint").alias("peak_new"),
         F.min(F.when(F.col("new") == F.col("peak"), F.col("day"))).alias("peak_day"),
         F.max(current).alias("latest"),
-        F.max(F.when((F.col("day") == F.col(current)) & (F.col("marks") == 1), 1)).alias("active"),
+        F.max(F.when((F.col("day") == current) & (F.col("marks") == 1), 1)).alias("active"),
     )
 
 
@@ -169,8 +180,8 @@ def summary_from_anchors(rows: DataFrame, key: str, leading: Sequence[str] = ())
 
 
 def attach_focus_days(daily: DataFrame, calendar: DataFrame, positions: Mapping[str, int] = FOCUS_POSITIONS) -> DataFrame:
-    """Every row with the global focus days beside it (a one-row broadcast)."""
-    return daily.crossJoin(F.broadcast(focus_record(calendar, positions)))
+    """Every row with the global focus days beside it (scalar-subquery values)."""
+    return daily.withColumns(focus_values(calendar, positions))
 
 
 def summary_rows(
@@ -225,7 +236,7 @@ def anchor_values(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
 def area_peaks(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
     """Largest one-step increase of every area ever reported, its first day and days since."""
     daily = area_daily(base, [WORLD, COUNTRY, LOCALE], parent)
-    latest = base.agg(F.max("day").alias("latest"))
+    latest = base.agg(F.max("day")).scalar()
     peaks = (
         with_daily_new(daily)
         .groupBy(*AREA_KEYS)
@@ -233,7 +244,7 @@ def area_peaks(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
             F.max("new").cast("bigint").alias("peak_new"),
             F.min(F.when(F.col("new") == F.col("peak"), F.col("day"))).alias("peak_day"),
         )
-        .crossJoin(F.broadcast(latest))
+        .withColumn("latest", latest)
     )
     return peaks.select(
         *AREA_KEYS,

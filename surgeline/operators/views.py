@@ -63,10 +63,10 @@ def display_table(country: DataFrame, locale: DataFrame, as_of: DataFrame) -> Da
     def ratios(name: str) -> Column:
         return F.format_number(F.col(name), 2)
 
-    return both.crossJoin(F.broadcast(as_of.select(F.col("latest_day").alias("as_of")))).select(
+    return both.select(
         "breakdown",
         "area",
-        "as_of",
+        as_of.select("latest_day").scalar().alias("as_of"),
         counts("current_day").alias("confirmed_cases"),
         counts("new_cases").alias("new_cases_current_day"),
         counts("peak_new").alias("peak_new_cases"),

@@ -123,12 +123,11 @@ def merge_base_days(
     base_path = f"{run}/base"
     if landed_before is None:
         micros = F.percentile_approx(F.unix_micros("arrived_at"), 0.5, 100000)
-        cut = files.agg(F.timestamp_micros(micros).alias("cut"))
+        cut = files.agg(F.timestamp_micros(micros)).scalar()
     else:
-        cut = spark.range(1).select(landed_before.alias("cut"))
-    stamped = files.crossJoin(F.broadcast(cut))
-    earlier = stamped.where(F.col("arrived_at") <= F.col("cut")).drop("cut")
-    later = stamped.where(F.col("arrived_at") > F.col("cut")).drop("cut")
+        cut = landed_before
+    earlier = files.where(F.col("arrived_at") <= cut)
+    later = files.where(F.col("arrived_at") > cut)
 
     first = ingest.ingest_reports(spark, earlier, lines, run)
 

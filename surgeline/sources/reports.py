@@ -400,14 +400,13 @@ def feed_daily_status(files: DataFrame, judged: DataFrame, as_of: dt.date | None
                       start: dt.date = START_DAY) -> DataFrame:
     """Per feed and calendar day: accepted, rejected or missing, with the counting file.
 
-    Each feed gets its own run of days (a date sequence against the one-row
-    as-of record), so the grid is built row by row, never by pairing tables;
-    its size is the size of the answer.
+    Each feed gets its own run of days (a date sequence up to the as-of day,
+    a scalar subquery), so the grid is built row by row, never by pairing
+    tables; its size is the size of the answer.
     """
     feeds = files.select("feed").distinct()
-    grid = feeds.crossJoin(F.broadcast(_as_of_record(files, as_of))).select(
-        "feed", F.explode(_calendar_days(start)).alias("day")
-    )
+    last = _as_of_record(files, as_of).scalar()
+    grid = feeds.withColumn("as_of", last).select("feed", F.explode(_calendar_days(start)).alias("day"))
     live = judged.where(F.col("verdict").isin(ACCEPTED, REJECTED)).select(
         "feed", "day", "file_id", "verdict", "arrived_at"
     )
