@@ -500,5 +500,9 @@ def area_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.area_rankings(case_counts(spark, tables_dir))
 
 
+def locale_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.area_rankings(case_counts(spark, tables_dir), level=areas.LOCALE)
+
+
 def reporting_lag_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reporting_lag_by_feed(report_files(spark, tables_dir))

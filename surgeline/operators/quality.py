@@ -226,34 +226,43 @@ WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) > 1)
 """
 
 
-def area_rankings(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
-    """Per day, each reporting country ranked by its daily new cases, and the move since its last report.
+def area_rankings(base: DataFrame, parent: str = PARENT_COUNTRY, level: str = COUNTRY) -> DataFrame:
+    """Per day, each reporting area of one level ranked by daily new cases, and its move since its last report.
 
-    rank is the dense rank by ``new`` descending among the countries with a
-    known increase that day (1 = most new cases); rank_change is the previous
+    rank is the dense rank by ``new`` descending among the areas with a known
+    increase that day (1 = most new cases); rank_change is the previous
     reporting day's rank minus today's, so climbing is positive. The ranking
-    window is per day, whose partition holds one row per reporting country.
+    window is per day, whose partition holds one row per reporting area.
+    Levels: ``country`` (key country_region) or ``locale`` (the parent
+    country's states, key locale).
     """
-    daily = area_daily(base, [COUNTRY], parent)
+    key = "country_region" if level == COUNTRY else "locale"
+    daily = area_daily(base, [level], parent)
     stepped = daily.withColumn("new", F.col("confirmed") - F.lag("confirmed", 1).over(area_window()))
     ranked = stepped.where(F.col("new").isNotNull()).withColumn(
         "rank", F.dense_rank().over(Window.partitionBy("day").orderBy(F.desc("new"))).cast("int")
     )
     moved = ranked.withColumn("rank_change", F.lag("rank", 1).over(area_window()) - F.col("rank"))
-    return moved.select(F.col("area").alias("country_region"), "day", "new", "rank", "rank_change")
+    return moved.select(F.col("area").alias(key), "day", "new", "rank", "rank_change")
 
 
-AREA_RANKINGS_SQL = f"""
+def _rankings_sql(level: str, key: str) -> str:
+    return f"""
 WITH {CLEAN}, {LEVELS},
 stepped AS (
   SELECT area, day, confirmed - lag(confirmed) OVER (PARTITION BY area ORDER BY day) AS new
-  FROM daily WHERE level = 'country'
+  FROM daily WHERE level = '{level}'
 ),
 ranked AS (
   SELECT area, day, new, CAST(dense_rank() OVER (PARTITION BY day ORDER BY new DESC) AS INTEGER) AS rank
   FROM stepped WHERE new IS NOT NULL
 )
-SELECT area AS country_region, day, new, rank,
+SELECT area AS {key}, day, new, rank,
        lag(rank) OVER (PARTITION BY area ORDER BY day) - rank AS rank_change
 FROM ranked
 """
+
+
+# Reference SQL (DuckDB) for the daily country and state rankings.
+AREA_RANKINGS_SQL = _rankings_sql("country", "country_region")
+LOCALE_RANKINGS_SQL = _rankings_sql("locale", "locale")

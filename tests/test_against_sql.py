@@ -74,6 +74,7 @@ CASES = {
     "format_numbers": (jobs.format_numbers, views.FORMAT_NUMBERS_SQL),
     "locale_table_history": (jobs.locale_table_history, summary.LOCALE_TABLE_HISTORY_SQL),
     "area_rankings": (jobs.area_rankings, quality.AREA_RANKINGS_SQL),
+    "locale_rankings": (jobs.locale_rankings, quality.LOCALE_RANKINGS_SQL),
     "reporting_lag_by_feed": (jobs.reporting_lag_by_feed, reports.REPORTING_LAG_BY_FEED_SQL),
 }
 
