@@ -15,7 +15,9 @@ landed file, in arrival order). Each micro-batch, in ``foreachBatch``:
 4. quarantines the lines of its rejected files and rewrites the per-day
    totals;
 5. optionally republishes every summary output from the whole stored base,
-   since one late file can move focus days, peaks and any area's history.
+   since one late file can move focus days, peaks and any area's history;
+   a batch that leaves the set of accepted files unchanged (only rejected,
+   ignored or superseded-and-rejected landings) publishes nothing new.
 
 Stream progress lives in the checkpoint, so a restart resumes with the first
 uncommitted batch and no file is lost or counted twice. Summaries are not
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from surgeline import schemas
 from surgeline.config import FOCUS_POSITIONS
@@ -91,12 +94,38 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     reports.report_day_totals(verdicts).write.mode("overwrite").parquet(store.day_totals)
 
     if publish:
-        calendar = reports.accepted_calendar(verdicts)
-        if calendar.count() >= max(FOCUS_POSITIONS.values()):
-            base = io.read_file_rows(spark, store.base, verdicts, n_files)
-            run = rebuild.new_run_dir(store.outputs)
-            rebuild.publish_outputs(spark, base, calendar.select("day"), run)
-            rebuild.mark_current(spark, store.outputs, run)
+        republish(spark, store, verdicts, n_files)
+
+
+def _published_files(spark: SparkSession, store: LandingStore) -> DataFrame | None:
+    """Accepted file ids behind the latest completed refresh, or None before the first."""
+    try:
+        run = rebuild.current_run(spark, store.outputs)
+    except AnalysisException:
+        return None
+    return None if run is None else spark.read.parquet(f"{run}/accepted_files")
+
+
+def republish(spark: SparkSession, store: LandingStore, verdicts: DataFrame, n_files: int) -> bool:
+    """Recompute and publish every output when the accepted files differ from the last refresh.
+
+    The comparison is with the accepted files recorded by the latest completed
+    run, not with the previous verdict snapshot, so a batch replayed after a
+    stop during publishing still publishes. Returns whether it published.
+    """
+    accepted = verdicts.where(F.col("verdict") == reports.ACCEPTED).select("file_id")
+    before = _published_files(spark, store)
+    if before is not None and accepted.exceptAll(before).count() == 0 and before.exceptAll(accepted).count() == 0:
+        return False
+    calendar = reports.accepted_calendar(verdicts)
+    if calendar.count() < max(FOCUS_POSITIONS.values()):
+        return False
+    base = io.read_file_rows(spark, store.base, verdicts, n_files)
+    run = rebuild.new_run_dir(store.outputs)
+    rebuild.publish_outputs(spark, base, calendar.select("day"), run)
+    accepted.write.mode("overwrite").parquet(f"{run}/accepted_files")
+    rebuild.mark_current(spark, store.outputs, run)
+    return True
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:

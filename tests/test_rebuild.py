@@ -59,3 +59,17 @@ def test_merge_with_late_revisions(spark, inputs):
     out = tempfile.mkdtemp(prefix="surgeline-merge-")
     merged = rebuild.merge_base_days(spark, files, lines, out, landed_before=F.lit(cut))
     assert_same_bag(spark_rows(merged), spark_rows(reports.build_base(files, lines)))
+
+
+def test_streamed_refresh_skips_unchanged_batches(spark, inputs, tmp_path):
+    from surgeline.plans import ingest
+    from surgeline.streaming import refresh
+
+    files, lines = inputs
+    store = refresh.LandingStore(str(tmp_path / "store"))
+    n_files = files.count()
+    ingest.parse_into(spark, files, lines, store.base, n_files)
+    reports.judged_files(files, lines).write.parquet(store.verdicts)
+    verdicts = store.read_verdicts(spark)
+    assert refresh.republish(spark, store, verdicts, n_files) is True
+    assert refresh.republish(spark, store, verdicts, n_files) is False
