@@ -43,10 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     as there are cores pass through unchanged, so large inputs never pay for
     the extra round-robin exchange. Filters and pruning still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (such as Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
