@@ -1,10 +1,10 @@
 """Summary tables: focus days, anchors, peaks, deltas and rounded ratios per area.
 
 The plan per table is: one aggregation to daily area counts, one window over
-each area's days (lag and peak), a cross join with the one-row focus-day
-record (broadcast; it has one row whatever the data size), and one aggregation
-per area that reuses the window's partitioning. No loop over areas and nothing
-but the focus days is ever gathered in one place.
+each area's days (lag and peak), and one aggregation per area that reuses the
+window's partitioning. The focus days are a scalar subquery (the newest
+fifteen distinct days, a top-k), so they reach every area as constants. No
+loop over areas and nothing but the focus days is ever gathered in one place.
 """
 
 from __future__ import annotations
