@@ -91,7 +91,13 @@ def growth_series(
     """
     daily = with_calendar_world(area_daily(base, [WORLD, COUNTRY, LOCALE_ALL], parent), calendar)
     cal = calendar if calendar is not None else base.select("day")
-    series = with_lags(_active_only(daily, cal))
+    return growth_series_from_daily(daily, cal)
+
+
+def growth_series_from_daily(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``growth_series`` from already aggregated area-days (other levels are ignored)."""
+    picked = daily.where(F.col("level").isin(WORLD, COUNTRY, LOCALE_ALL))
+    series = with_lags(_active_only(picked, calendar))
     breakdown = F.when(F.col("level") == LOCALE_ALL, F.lit(LOCALE)).otherwise(F.lit(COUNTRY))
     return series.select(breakdown.alias("breakdown"), "area", *SERIES_COLUMNS)
 

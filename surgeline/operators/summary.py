@@ -198,7 +198,13 @@ def summary_rows(
     """
     daily = with_calendar_world(area_daily(base, [WORLD, COUNTRY, LOCALE], parent), calendar)
     cal = calendar if calendar is not None else base.select("day")
-    return anchor_rows(daily, cal).where(F.col("active") == 1)
+    return summary_rows_from_daily(daily, cal)
+
+
+def summary_rows_from_daily(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``summary_rows`` from already aggregated area-days (other levels are ignored)."""
+    picked = daily.where(F.col("level").isin(WORLD, COUNTRY, LOCALE))
+    return anchor_rows(picked, calendar).where(F.col("active") == 1)
 
 
 def country_rows_table(rows: DataFrame) -> DataFrame:

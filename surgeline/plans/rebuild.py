@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.config import FOCUS_POSITIONS
-from surgeline.operators import series, summary
+from surgeline.operators import areas, series, summary
 from surgeline.plans import ingest
 from surgeline.sources import io, reports
 
@@ -61,9 +61,19 @@ def check_history(calendar: DataFrame, need: int = max(FOCUS_POSITIONS.values())
 
 
 def publish_outputs(spark: SparkSession, base: DataFrame, calendar: DataFrame, run: str) -> DataFrame:
-    """Summary tables, growth series and per-area chart data of one base; returns the country table."""
-    country = summary.country_table(base, calendar)
-    locale = summary.locale_table(base, calendar=calendar)
+    """Summary tables, growth series and per-area chart data of one base; returns the country table.
+
+    The base is aggregated once, to every area level and day (a table of
+    areas times days, far smaller than the base), which is written and then
+    feeds both summary tables and the growth series.
+    """
+    levels = [areas.WORLD, areas.COUNTRY, areas.LOCALE, areas.LOCALE_ALL]
+    daily = areas.with_calendar_world(areas.area_daily(base, levels), calendar)
+    daily.write.mode("overwrite").parquet(f"{run}/area_daily")
+    daily = spark.read.parquet(f"{run}/area_daily")
+    rows = summary.summary_rows_from_daily(daily, calendar)
+    country = summary.country_rows_table(rows)
+    locale = summary.locale_rows_table(rows)
     country.write.mode("overwrite").parquet(f"{run}/country_table")
     locale.write.mode("overwrite").parquet(f"{run}/locale_table")
     country = spark.read.parquet(f"{run}/country_table")
@@ -73,7 +83,7 @@ def publish_outputs(spark: SparkSession, base: DataFrame, calendar: DataFrame, r
         locale.orderBy(F.desc("current_day"), "locale"),
         f"{run}/csv",
     )
-    growth = series.growth_series(base, calendar=calendar)
+    growth = series.growth_series_from_daily(daily, calendar)
     growth.write.mode("overwrite").parquet(f"{run}/growth_series")
     growth = spark.read.parquet(f"{run}/growth_series")
     io.write_series_by_area(series.chart_points(growth), f"{run}/chart_points")
