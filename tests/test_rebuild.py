@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def test_full_rebuild_matches_batch_parts(spark, inputs):
     run = rebuild.current_run(spark, out)
     world = spark.read.parquet(f"{run}/growth_series").where("area = 'World' AND breakdown = 'country'")
     assert world.count() == calendar.count()
+    local = run.removeprefix("file:")
+    for part in ("base", "file_verdicts", "quarantine", "accepted_calendar", "area_daily", "country_table",
+                 "locale_table", "csv/country_table.csv", "csv/locale_table.csv", "growth_series",
+                 "chart_points", "_complete"):
+        assert Path(local, part).is_dir(), part
+    assert any(Path(local, "chart_points").glob("folder_breakdown=country/folder_area=*"))
 
     again = rebuild.full_rebuild(spark, files, lines, out)
     assert_same_bag(spark_rows(again), spark_rows(country))
