@@ -80,3 +80,21 @@ def test_streamed_refresh_skips_unchanged_batches(spark, inputs, tmp_path):
     verdicts = store.read_verdicts(spark)
     assert refresh.republish(spark, store, verdicts, n_files) is True
     assert refresh.republish(spark, store, verdicts, n_files) is False
+
+
+def test_merge_leaves_earlier_folders_untouched(spark, inputs, tmp_path):
+    from surgeline.plans import ingest
+
+    files, lines = inputs
+    cut = files.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    earlier = files.where(F.unix_micros("arrived_at") <= cut)
+    later = files.where(F.unix_micros("arrived_at") > cut)
+    out = str(tmp_path / "run")
+    ingest.ingest_reports(spark, earlier, lines, out)
+    base = tmp_path / "run" / "base"
+    before = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
+    ingest.parse_into(spark, later, lines, str(base), files.count())
+    after = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
+    assert all(after.get(p) == t for p, t in before.items())
+    new_ids = {int(p.parent.name.split("=")[1]) for p in after if p not in before}
+    assert new_ids and new_ids <= {r.file_id for r in later.collect()}
