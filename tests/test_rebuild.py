@@ -98,3 +98,17 @@ def test_merge_leaves_earlier_folders_untouched(spark, inputs, tmp_path):
     assert all(after.get(p) == t for p, t in before.items())
     new_ids = {int(p.parent.name.split("=")[1]) for p in after if p not in before}
     assert new_ids and new_ids <= {r.file_id for r in later.collect()}
+
+
+def test_replayed_stream_batch_is_idempotent(spark, inputs, tmp_path):
+    from surgeline.streaming import refresh
+
+    files, lines = inputs
+    store = refresh.LandingStore(str(tmp_path / "store"))
+    refresh.ingest_batch(files, 0, lines, store, publish=False)
+    once = (spark_rows(store.read_base(spark)), spark_rows(store.read_verdicts(spark)), spark_rows(store.read_day_totals(spark)))
+    refresh.ingest_batch(files, 0, lines, store, publish=False)
+    twice = (spark_rows(store.read_base(spark)), spark_rows(store.read_verdicts(spark)), spark_rows(store.read_day_totals(spark)))
+    for a, b in zip(once, twice):
+        assert_same_bag(b, a)
+    assert_same_bag(once[0], spark_rows(reports.build_base(files, lines)))
