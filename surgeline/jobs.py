@@ -506,3 +506,7 @@ def locale_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_lag_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reporting_lag_by_feed(report_files(spark, tables_dir))
+
+
+def doubling_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.doubling_days(case_counts(spark, tables_dir))

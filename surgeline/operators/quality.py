@@ -266,3 +266,40 @@ FROM ranked
 # Reference SQL (DuckDB) for the daily country and state rankings.
 AREA_RANKINGS_SQL = _rankings_sql("country", "country_region")
 LOCALE_RANKINGS_SQL = _rankings_sql("locale", "locale")
+
+
+def doubling_days(base: DataFrame, parent: str = PARENT_COUNTRY) -> DataFrame:
+    """Days each active area's cumulative count took to double up to the latest day.
+
+    For World, every country and every parent-country state with a row on
+    the table's latest day: current_day is its count that day, half_day the
+    latest earlier-or-same day whose count was at most half of it, and
+    doubling_days the days between (null when the count is not positive or
+    never was that low). One window and one aggregate over the same area
+    partitioning; the latest day is a scalar subquery.
+    """
+    latest = base.agg(F.max("day")).scalar()
+    daily = area_daily(base, [WORLD, COUNTRY, LOCALE], parent)
+    current = F.max(F.when(F.col("day") == latest, F.col("confirmed"))).over(Window.partitionBy(*AREA_KEYS))
+    flagged = daily.withColumn("current_day", current).where(F.col("current_day").isNotNull())
+    half = F.max(F.when((F.col("current_day") > 0) & (F.col("confirmed") * 2 <= F.col("current_day")), F.col("day")))
+    rows = flagged.groupBy(*AREA_KEYS).agg(F.max("current_day").alias("current_day"), half.alias("half_day"))
+    return rows.select(
+        *AREA_KEYS,
+        "current_day",
+        "half_day",
+        F.datediff(latest, F.col("half_day")).cast("int").alias("doubling_days"),
+    )
+
+
+DOUBLING_DAYS_SQL = f"""
+WITH {CLEAN}, {LEVELS},
+latest AS (SELECT max(day) AS d FROM case_counts),
+cur AS (SELECT level, area, confirmed AS current_day FROM daily WHERE day = (SELECT d FROM latest))
+SELECT c.level, c.area, c.current_day,
+       max(d.day) FILTER (WHERE c.current_day > 0 AND d.confirmed * 2 <= c.current_day) AS half_day,
+       CAST((SELECT d FROM latest) - max(d.day) FILTER (WHERE c.current_day > 0 AND d.confirmed * 2 <= c.current_day)
+            AS INTEGER) AS doubling_days
+FROM cur c JOIN daily d USING (level, area)
+GROUP BY c.level, c.area, c.current_day
+"""

@@ -75,6 +75,7 @@ CASES = {
     "locale_table_history": (jobs.locale_table_history, summary.LOCALE_TABLE_HISTORY_SQL),
     "area_rankings": (jobs.area_rankings, quality.AREA_RANKINGS_SQL),
     "locale_rankings": (jobs.locale_rankings, quality.LOCALE_RANKINGS_SQL),
+    "doubling_days": (jobs.doubling_days, quality.DOUBLING_DAYS_SQL),
     "reporting_lag_by_feed": (jobs.reporting_lag_by_feed, reports.REPORTING_LAG_BY_FEED_SQL),
 }
 
