@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.llm import benchmark_overlap, mixing, near_duplicates, quality, token_store
+from surgeline.llm import benchmark_overlap, licenses, mixing, near_duplicates, quality, secrets, token_store
 from surgeline.llm.tables import read
 
 #: Id that ends a document in the token files.
@@ -22,6 +22,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document mentions."""
+    return licenses.scan_licenses(read(spark, tables_dir, "documents"))
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents to token files, and list what the files hold for each document."""
     return token_store.tokenize(read(spark, tables_dir, "documents"), tokenizer_path(), END_ID)
@@ -45,3 +50,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is used when the sources are mixed to their target weights."""
     return mixing.mix_plan(read(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document: counts by kind, and their places."""
+    return secrets.secret_report(read(spark, tables_dir, "documents"))
