@@ -10,7 +10,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.llm import benchmark_overlap, licenses, mixing, near_duplicates, quality, secrets, token_store
+from surgeline.llm import (
+    benchmark_overlap,
+    language_model,
+    licenses,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    token_store,
+)
 from surgeline.llm.tables import read
 
 #: Id that ends a document in the token files.
@@ -47,6 +57,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.group_documents(read(spark, tables_dir, "documents"), shingle_words=4)
 
 
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    return line_duplicates.line_report(read(spark, tables_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model of all documents."""
+    return language_model.score_documents(read(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is used when the sources are mixed to their target weights."""
     return mixing.mix_plan(read(spark, tables_dir, "documents"))
