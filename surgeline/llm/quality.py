@@ -113,28 +113,27 @@ def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
-def text_rules(text: Column) -> dict[str, Column]:
-    """Conditions under which a text is rejected besides ``base_failed``.
+def text_rules(text: Column, n_words: Column) -> dict[str, Column]:
+    """Conditions under which a text of ``n_words`` is rejected besides ``base_failed``.
 
     They target machine output and page furniture, and leave prose alone whatever its
     language: symbol noise, shouting, stuttering, and words far shorter or longer than any language has.
     """
     text = F.coalesce(text, F.lit(""))
-    words = count_words(text)
     return {
-        "symbol_noise": symbols(text) * 10 > words,
-        "exclamations": F.regexp_count(text, F.lit("!")) * 4 > words,
-        "shouting": F.regexp_count(text, F.lit(r"\p{Lu}")) * 2 > F.regexp_count(text, F.lit(r"\p{L}")),
-        "word_length": ~(F.length(text) - words).between(2 * words, 20 * words),
-        "stutter": let(split_words(text), lambda w: F.size(F.filter(w, lambda x, i: x == F.get(w, i + 1))) * 3 > F.size(w)),
+        "symbol_noise": symbols(text) * 10 > n_words,
+        "exclamations": F.regexp_count(text, F.lit("!")) * 4 > n_words,
+        "shouting": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) * 2 > n_words,
+        "word_length": ~(F.length(text) - n_words).between(2 * n_words, 20 * n_words),
+        "stutter": let(split_words(text), lambda w: F.size(F.filter(w, lambda x, i: x == F.get(w, i + 1))) * 3 > n_words),
         "duplicate_lines": duplicate_lines(text) * 2 > F.size(F.split(text, "\n")),
     }
 
 
-def document_rules(text: Column) -> dict[str, Column]:
-    """Every rule as a condition on the text alone, for filtering without the measures."""
-    repeated = let(split_words(text), lambda w: 100 * repeated_words(w) > MAX_REPEATED_PERCENT * F.size(w))
-    return {"too_short": count_words(text) < MIN_WORDS, "repetition": repeated} | text_rules(text)
+def document_rules(text: Column, n_words: Column) -> dict[str, Column]:
+    """Every rule as a condition on the text, for filtering without the other measures."""
+    repeated = 100 * repeated_words(split_words(text)) > MAX_REPEATED_PERCENT * n_words
+    return {"too_short": n_words < MIN_WORDS, "repetition": repeated} | text_rules(text, n_words)
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
@@ -166,16 +165,16 @@ def cascade(rules: dict[str, Column], order: list[str]) -> Column:
 def measured_documents(docs: DataFrame) -> DataFrame:
     """doc_id, the five measures, ``base_failed`` and the cascade's verdict ``kept``, one row per document."""
     text, docs = F.col("text"), docs.select("doc_id", "text")
-    rules = text_rules(text)
-    order = order_rules(docs, rules)
+    order = order_rules(docs, text_rules(text, count_words(text)))
     judged = docs.select("doc_id", "text", measures(text).alias("m")).select(
         "doc_id", "text", "m.*", base_failed(F.col("m.n_words"), F.col("m.n_repeat_words")).alias("base_failed")
     )
-    kept = F.when(F.col("base_failed"), False).otherwise(~cascade(rules, order))
+    kept = F.when(F.col("base_failed"), False).otherwise(~cascade(text_rules(text, F.col("n_words")), order))
     return judged.withColumn("kept", kept).drop("text")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with all their columns."""
-    rules = document_rules(F.col("text"))
-    return docs.where(~cascade(rules, order_rules(docs, rules)))
+    text = F.col("text")
+    order = order_rules(docs, document_rules(text, count_words(text)))
+    return docs.where(~let(count_words(text), lambda n: cascade(document_rules(text, n), order)))
