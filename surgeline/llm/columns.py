@@ -43,7 +43,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_STEP, BLOCK_BYTES + 1), _powers(_INVERSE, BLOCK_BYTES + 1)
+_tables = [_powers(_STEP, BLOCK_BYTES + 1), _powers(_INVERSE, BLOCK_BYTES + 1)]
+
+
+def _power_tables(n: int) -> list[np.ndarray]:
+    """Powers for positions below ``n``; those of the usual block sizes are kept."""
+    if n <= len(_tables[0]):
+        return _tables
+    grown = [_powers(_STEP, n), _powers(_INVERSE, n)]
+    if n <= 8 * BLOCK_BYTES:
+        _tables[:] = grown
+    return grown
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -117,7 +127,7 @@ def find_words(block: Block, kind: str) -> Words:
 def hash_words(block: Block, words: Words) -> np.ndarray:
     """A 64-bit hash for each word, the same wherever the word stands; A-Z count as a-z."""
     n = len(block.data)
-    up, down = (_UP, _DOWN) if n < len(_UP) else (_powers(_STEP, n + 1), _powers(_INVERSE, n + 1))
+    up, down = _power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[block.data] * up[:n], out=sums[1:])
     return mix((sums[words.ends] - sums[words.starts]) * down[words.starts])

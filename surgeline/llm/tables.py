@@ -9,7 +9,16 @@ from surgeline.config import fresh_dir
 from surgeline.sources.tables import table_path
 
 
+#: Most documents that Spark hands to a Python worker at once. Documents are long, so the usual
+#: 10,000 would fill a worker's memory.
+BATCH_DOCUMENTS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A text table; from now on the session also keeps its batches small."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_DOCUMENTS:
+        spark.conf.set(_BATCH_SETTING, BATCH_DOCUMENTS)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -14,6 +14,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ BLOCK_IDS = 1 << 16
 #: A chunk is closed once it holds so many ids.
 CHUNK_IDS = 1 << 19
 #: Words whose ids a worker remembers; the store starts anew when it is full.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: The split rule under which a word's ids don't depend on its neighbours.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -61,40 +62,40 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # of the known words, sorted
+        self.places = np.zeros(0, np.int32)  # of each of them in ends
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)  # of each known word in ids; the first word starts at 0
+        self.ends = np.zeros(1, np.int64)  # where each word's ids end; they start where those of the one before end
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode new words, a special token between each two, and keep their ids."""
-        text = self.mark["content"]
-        groups = [text.join(words[i : i + 500]) + text for i in range(0, len(words), 500)]
-        found = np.concatenate([np.asarray(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
-        marks = np.flatnonzero(found == self.mark["id"])
-        kept, at = found[found != self.mark["id"]], len(self.known)
-        used = self.ends[at - 1] if at else 0
-        while len(self.ids) < used + len(kept):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) < at + len(words):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[used : used + len(kept)] = kept
-        self.ends[at : at + len(words)] = used + marks - np.arange(len(marks))
-        self.known.update(zip(hashes, range(at, at + len(words)), strict=True))
+        mark, most = self.mark["content"], 500
+        for at in range(0, len(words), 40 * most):
+            groups = [mark.join(words[i : min(i + most, at + 40 * most)]) + mark for i in range(at, min(at + 40 * most, len(words)), most)]
+            encoded = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+            found = np.concatenate([np.asarray(e.ids, np.uint32) for e in encoded])
+            marks = np.flatnonzero(found == self.mark["id"])
+            kept, used = found[found != self.mark["id"]], int(self.ends[-1])
+            while len(self.ids) < used + len(kept):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[used : used + len(kept)] = kept
+            self.ends = np.concatenate([self.ends, used + marks - np.arange(len(marks))])
 
     def encode_words(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         words = find_pieces(block)
         hashes, first, which = np.unique(hash_words(block, words), return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > REMEMBERED:
+        if len(self.hashes) + len(hashes) > REMEMBERED:
             self.forget()
-        listed = hashes.tolist()
-        new = [i for i, h in enumerate(listed) if h not in self.known]
-        if new:
-            data, at = block.data.tobytes(), first[new]
-            texts = [data[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-            self.learn([listed[i] for i in new], texts)
-        places = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[which]
-        ends = self.ends[places]
-        starts = np.where(places > 0, self.ends[places - 1], 0)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            data, known = block.data.tobytes(), len(self.ends)
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+            self.learn([data[s:e].decode() for s, e in spans])
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.places = np.insert(self.places, at[new], np.arange(known, len(self.ends), dtype=np.int32))
+        places = self.places[np.searchsorted(self.hashes, hashes)][which]
+        starts, ends = self.ends[places - 1], self.ends[places]
         sizes = ends - starts
         sums = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(starts - sums[:-1], sizes) + np.arange(sums[-1])]
@@ -112,6 +113,12 @@ class Encoder:
                 yield block.first, np.concatenate([np.asarray(x, np.uint32) for x in found]), lengths
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The worker's encoder, which keeps the words it knows from task to task."""
+    return Encoder(path)
+
+
 def to_planes(ids: np.ndarray, width: int, block_ids: int = BLOCK_IDS) -> list[bytes]:
     """Compressed byte planes, lowest byte first, of each block of ids in turn."""
     pack = zstandard.ZstdCompressor(level=3).compress
@@ -151,7 +158,7 @@ class _Chunk:
 
 def _encode_batches(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, number, chunk, encoder = TaskContext.get().partitionId(), 0, _Chunk(), Encoder(path)
+        shard, number, chunk, encoder = TaskContext.get().partitionId(), 0, _Chunk(), shared_encoder(path)
         kind = pa.schema([
             ("shard", pa.int32()), ("chunk", pa.int32()), ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("n_ids", pa.int64()),
             ("width", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())),
