@@ -11,8 +11,10 @@ Two documents are linked if the sets of their word shingles have a Jaccard simil
 - In each table all nodes are compared with its hub, the node that meets most others. That is
   one comparison a node instead of one a pair, and joins most true groups.
 - What is left are nodes of one table in different groups. A node can't be linked to any of
-  them if too few of its shingles occur elsewhere; this bound is exact and removes most. The
-  pairs that it leaves are compared.
+  them if too few of its shingles occur elsewhere; this bound is exact and removes most.
+- The nodes that it leaves form clusters by shared tables. A cluster is cut into blocks, and each
+  pair of blocks is one task's work: it counts common shingles of all nodes exactly, and returns
+  only links that join two groups. So the links, unlike the pairs, grow with the nodes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ from surgeline.llm.tables import written
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 SIDE = 9
+#: Nodes and shingles of a block, about; a task holds two blocks.
+BLOCK_NODES = 1000
+BLOCK_SHINGLES = 500_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 4 * SIDE, dtype=np.uint64) | np.uint64(1)
 
@@ -114,8 +119,8 @@ def _hub_pairs(tables: DataFrame, similarity: int) -> DataFrame:
     return pairs.select(*_ordered(F.col("doc_id"), -F.col("hub.low"))).where("a < b").distinct()
 
 
-def _left_pairs(tables: DataFrame, groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that share a table but no group so far, and that could be linked by the exact bound."""
+def _left_nodes(tables: DataFrame, groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Nodes that share a table but no group so far, and that could be linked by the exact bound."""
     named = tables.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
     named = named.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = named.groupBy("table").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -125,15 +130,56 @@ def _left_pairs(tables: DataFrame, groups: DataFrame, sets: DataFrame, similarit
     owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     alone = owners.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone"))
     bound = mixed.join(alone, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-    # No partner is smaller than what both share, nor than the smallest node of the table.
+    # No partner is smaller than the smallest node of the table, nor than its similarity allows.
     smallest = bound.groupBy("table").agg(F.min("n_shingles").alias("smallest"))
-    rest = F.col("n_shingles") + F.greatest("smallest", F.ceil(F.col("n_shingles") * similarity / 100)) - F.col("common")
-    able = bound.join(smallest, "table").where(100 * F.col("common") >= similarity * F.greatest(rest, F.col("n_shingles")))
-    able = written(able.select("table", "doc_id", "component", "n_shingles", "common"), "able-nodes")
-    x, y, low = able.alias("x"), able.alias("y"), F.least("x.common", "y.common")
-    near = 100 * low >= similarity * (F.col("x.n_shingles") + F.col("y.n_shingles") - low)
-    same = (F.col("x.table") == F.col("y.table")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-    return x.join(y, same & near).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    union = F.col("n_shingles") + F.greatest("smallest", F.ceil(F.col("n_shingles") * similarity / 100)) - F.col("common")
+    able = bound.join(smallest, "table").where(100 * F.col("common") >= similarity * F.greatest(union, F.col("n_shingles")))
+    return written(able.select("table", "doc_id", "component"), "left-nodes")
+
+
+def _link_groups(similarity: int):
+    def run(rows: pa.Table) -> pa.Table:
+        """Links that join the groups of two blocks, from exact counts of common shingles."""
+        ids, group = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()
+        held = rows["shingles"].combine_chunks()
+        sizes = np.diff(held.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        _, shingle = np.unique(held.flatten().to_numpy(), return_inverse=True)
+        order = np.argsort(shingle, kind="stable")
+        owners, starts = owner[order], np.concatenate(([0], np.cumsum(np.bincount(shingle))))
+        ends, links = np.cumsum(sizes), []
+        for i in range(len(ids)):
+            own = shingle[ends[i] - sizes[i] : ends[i]]
+            count = starts[own + 1] - starts[own]
+            at = np.repeat(starts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owners[at], minlength=len(ids))
+            near = np.flatnonzero((100 * common >= similarity * (sizes + sizes[i] - common)) & (group != group[i]))
+            for j in near.tolist():
+                if group[j] != group[i]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        a, b = zip(*links, strict=True) if links else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _block_links(left: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links between groups among all nodes of each cluster."""
+    lowest = left.groupBy("table").agg(F.min("doc_id").alias("b"))
+    clusters = components(left.join(lowest, "table").select(F.col("doc_id").alias("a"), "b").distinct())
+    nodes = left.select("doc_id", "component").distinct().join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left")
+    nodes = written(nodes.withColumn("cluster", F.coalesce("cluster", "doc_id")).join(sets, "doc_id"), "cluster-nodes")
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int")
+    blocked = nodes.join(nodes.groupBy("cluster").agg(n_blocks.alias("blocks")), "cluster")
+    blocked = blocked.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
+    tasks = blocked.select("doc_id", "component", "shingles", "cluster", "blocks", "own", other.alias("other"))
+    # A block meets itself within every pair, so a pair of its own is needed only if it is alone.
+    tasks = tasks.where("blocks = 1 or own != other")
+    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    grouped = tasks.select("doc_id", "component", "shingles", "cluster", *pair).groupBy("cluster", "low", "high")
+    return written(grouped.applyInArrow(_link_groups(similarity), "a long, b long"), "near-links")
 
 
 def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -153,7 +199,7 @@ def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     sets = written(texts.mapInArrow(_set_batches(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
     links = _linked(_hub_pairs(tables, similarity), sets, similarity)
     groups = components(links)
-    more = _linked(_left_pairs(tables, groups, sets, similarity), sets, similarity)
+    more = _block_links(_left_nodes(tables, groups, sets, similarity), sets, similarity)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = nodes.join(groups, nodes["doc_id"] == groups["node"], "left")
