@@ -98,6 +98,18 @@ def describe_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     return written(docs.select("doc_id", "text").mapInArrow(_describe_lines(shared, similarity), LINES), "lines")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.Table]:
+    """The same rows in larger tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held += [batch] if batch.num_rows else []
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _candidates(similarity: int, nearest: int | None):
     """Pairs of similar-looking lines among rows sorted by word and size.
 
@@ -148,14 +160,12 @@ def _candidates(similarity: int, nearest: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = [("word", "i4"), ("n", "i4"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch", "u8")]
         kept = np.zeros(0, kind)
-        for batch in batches:
-            fresh = np.zeros(batch.num_rows, kind)
+        for table in _gathered(batches):
+            fresh = np.zeros(table.num_rows, kind)
             for name, _ in kind:
-                column = batch.column(name).to_numpy()
+                column = table[name].to_numpy()
                 fresh[name] = column.view(np.uint64) if name == "sketch" else column
             rows = np.concatenate([kept, fresh])
-            if not len(rows):
-                continue
             yield from compared(rows, len(kept))
             last = rows[-1]
             kept = rows[(rows["word"] == last["word"]) & (100 * rows["n"].astype(np.int64) >= similarity * int(last["n"]))]
