@@ -81,14 +81,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def output_root(spark: SparkSession) -> str:
     """Shared folder for outputs and lineage cuts: the session's checkpoint folder.
 
-    On a cluster this is the shared location named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local test session) the warehouse
-    folder is used and registered as the checkpoint folder.
+    On a cluster this is the shared location named by ``spark.checkpoint.dir``,
+    which must be set. Only a local session without one uses the warehouse
+    folder, and registers it as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -97,6 +99,11 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of an output; each run adds a folder of its own there."""
+    return f"{output_root(spark)}/surgeline/{name}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared output root."""
     return f"{output_root(spark)}/surgeline/{name}-{uuid.uuid4().hex}"

@@ -76,22 +76,13 @@ def alias_changes(base: DataFrame, aliases: dict[str, str] | None = None) -> Dat
     return aliased.where(F.col("aliased") != F.col("name"))
 
 
-def raw_name_candidates(cleaned: str, aliases: dict[str, str] | None = None, limit: int = 1024) -> list[str] | None:
-    """Every raw name that the cleaning rules turn into ``cleaned``, or None if too many.
+def raw_name_candidates(cleaned: str, aliases: dict[str, str] | None = None) -> list[str] | None:
+    """Every raw name that the cleaning rules turn into ``cleaned``, or None if separators leave it open.
 
-    Each ' - ' may have been written as ', ', and an alias target may have
-    been written as its alias key. Filtering on these raw values lets the
-    Parquet scan skip data before the exact cleaned-name test runs.
+    A name without ' - ' can only come from itself or from an alias key, so a scan can
+    skip data by these values. One with ' - ' may have been written in several ways, which
+    can overlap; only the cleaned name decides then.
     """
     aliases = COUNTRY_ALIASES if aliases is None else aliases
     sources = [cleaned] + [key for key, target in aliases.items() if target == cleaned]
-    out: set[str] = set()
-    for source in sources:
-        parts = source.split(NAME_SEPARATOR_REPLACEMENT)
-        if 2 ** (len(parts) - 1) > limit:
-            return None
-        variants = [parts[0]]
-        for part in parts[1:]:
-            variants = [v + sep + part for v in variants for sep in (NAME_SEPARATOR, NAME_SEPARATOR_REPLACEMENT)]
-        out.update(variants)
-    return sorted(out)
+    return None if any(NAME_SEPARATOR_REPLACEMENT in s for s in sources) else sorted(set(sources))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.config import fresh_dir, output_root
+from surgeline.config import fresh_dir, output_dir, output_root
 from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
 from surgeline.operators import areas, quality, series, summary, views
@@ -93,11 +93,13 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.country_table(case_counts(spark, tables_dir))
+    """The country summary, written as the current country table."""
+    return rebuild.publish_table(spark, summary.country_table(case_counts(spark, tables_dir)), output_dir(spark, "country_table"))
 
 
 def locale_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.locale_table(case_counts(spark, tables_dir))
+    """The locale summary, written as the current locale table."""
+    return rebuild.publish_table(spark, summary.locale_table(case_counts(spark, tables_dir)), output_dir(spark, "locale_table"))
 
 
 def focus_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +261,11 @@ def feed_daily_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed files: writes the base by day, the verdicts and the calendar."""
     files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
-    return ingest.ingest_reports(spark, files, lines, fresh_dir(spark, "base")).base
+    root = output_dir(spark, "base")
+    run = rebuild.new_run_dir(root)
+    base = ingest.ingest_reports(spark, files, lines, run).base
+    rebuild.mark_current(spark, root, run)
+    return base
 
 
 
@@ -276,7 +282,11 @@ def country_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, country, locale = _tables(spark, tables_dir)
-    return io.publish_summary_csv(country, locale, fresh_dir(spark, "published"))
+    root = output_dir(spark, "published")
+    run = rebuild.new_run_dir(root)
+    lines = io.publish_summary_csv(country, locale, run)
+    rebuild.mark_current(spark, root, run)
+    return lines
 
 
 def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,17 +309,21 @@ def scan_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_series_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = series.chart_points(series.growth_series(case_counts(spark, tables_dir)))
-    return io.write_series_by_area(points, fresh_dir(spark, "chart_points"))
+    root = output_dir(spark, "chart_points")
+    run = rebuild.new_run_dir(root)
+    counts = io.write_series_by_area(points, f"{run}/points")
+    rebuild.mark_current(spark, root, run)
+    return counts
 
 
 def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
-    return rebuild.full_rebuild(spark, files, lines, fresh_dir(spark, "rebuild"))
+    return rebuild.full_rebuild(spark, files, lines, output_dir(spark, "rebuild"))
 
 
 def merge_base_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
-    return rebuild.merge_base_days(spark, files, lines, fresh_dir(spark, "merge"))
+    return rebuild.merge_base_days(spark, files, lines, output_dir(spark, "merge"))
 
 
 # Single steps of the composite jobs, each over the whole input tables ------------
@@ -410,12 +424,12 @@ def trailing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalised base in day order, as it is written out."""
-    return _normalize(case_counts(spark, tables_dir)).orderBy("day")
+    return _normalize(case_counts(spark, tables_dir)).orderBy("day", "country_region", "province_state", "admin2", "confirmed")
 
 
 def sort_by_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary rows by latest count, descending."""
-    return country_table(spark, tables_dir).select("country_region", "current_day")
+    return summary.country_table(case_counts(spark, tables_dir)).select("country_region", "current_day")
 
 
 def union_world_row(spark: SparkSession, tables_dir: str) -> DataFrame:

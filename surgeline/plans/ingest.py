@@ -9,11 +9,11 @@ Report lines are scanned three times and parsed once:
    an open quote, a bad count) under ``day=/file_id=`` folders;
 3. the per-file verdicts are aggregated from the written columns, which is a
    cheap columnar read, not a second parse;
-4. the lines of rejected files are copied to the quarantine.
+4. the lines of rejected files are copied to the quarantine;
+5. the rows of accepted files are written as the base, partitioned by day.
 
-The stored base is read back through the verdict table: only accepted files'
-folders count, so superseded and rejected landings never reach a result even
-though their rows stay on disk.
+The parsed rows of all files stay in a folder of their own, from which later runs
+rebuild the days that a new landing touches.
 """
 
 from __future__ import annotations
@@ -92,9 +92,10 @@ def ingest_reports(
 ) -> IngestResult:
     """Write the parsed rows, verdicts, quarantine and accepted calendar under ``out_dir``."""
     n_files = files.count()
-    base_path = f"{out_dir}/base"
-    headers = parse_into(spark, files, lines, base_path, n_files, start)
-    checks = checks_from_store(spark, files, lines, headers, base_path, n_files)
+    parsed = f"{out_dir}/parsed"
+    headers = parse_into(spark, files, lines, parsed, n_files, start)
+    checks = checks_from_store(spark, files, lines, headers, parsed, n_files)
     verdicts, calendar = publish_verdicts(spark, checks, lines, out_dir, n_files, start)
-    base = io.read_file_rows(spark, base_path, verdicts, n_files)
+    accepted = io.read_file_rows(spark, parsed, verdicts, n_files)
+    base = io.replace_days(spark, accepted, calendar, f"{out_dir}/base")
     return IngestResult(base=base, verdicts=verdicts, calendar=calendar, file_count=n_files, headers=headers)

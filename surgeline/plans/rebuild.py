@@ -15,10 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgeline import schemas
 from surgeline.config import FOCUS_POSITIONS
 from surgeline.operators import areas, series, summary
 from surgeline.plans import ingest
 from surgeline.sources import io, reports
+from surgeline.sources.folder import report_tables
 
 
 class ShortHistoryError(RuntimeError):
@@ -45,6 +47,14 @@ def mark_current(spark: SparkSession, out_root: str, run: str) -> None:
     marker.write.mode("errorifexists").text(f"{run}/_complete")
 
 
+def publish_table(spark: SparkSession, table: DataFrame, out_root: str) -> DataFrame:
+    """Write a table as the current one under ``out_root``, and read it back."""
+    run = new_run_dir(out_root)
+    table.write.parquet(f"{run}/table")
+    mark_current(spark, out_root, run)
+    return spark.read.schema(table.schema).parquet(f"{run}/table")
+
+
 def _limit_to(files: DataFrame, as_of: dt.date | None) -> DataFrame:
     if as_of is None:
         return files
@@ -99,7 +109,7 @@ def full_rebuild(
 ) -> DataFrame:
     """Ingest every landed report and rebuild all outputs; returns the country table.
 
-    Writes, under a new run folder: the base (``day=/file_id=`` folders), file
+    Writes, under a new run folder: the base by day, file
     verdicts, quarantined lines, the accepted calendar, both summary tables
     (Parquet and published CSV), the growth series and the per-area chart
     data. The run becomes current only after all of them exist.
@@ -113,6 +123,21 @@ def full_rebuild(
     return country
 
 
+def publish_report_folder(spark: SparkSession, reports_dir: str, out_root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Publish everything from a folder of daily report files; returns both summary tables.
+
+    ``reports_dir`` holds files named ``MM-DD-YYYY.csv`` at any depth; reports after ``as_of``
+    are left out. The outputs are those of ``full_rebuild``, and become current together.
+    """
+    files, lines = report_tables(spark, reports_dir)
+    full_rebuild(spark, files, lines, out_root, as_of)
+    run, parts = current_run(spark, out_root), []
+    for breakdown, key in (("country", "country_region"), ("locale", "locale")):
+        table = spark.read.schema(schemas.summary_schema(key)).parquet(f"{run}/{breakdown}_table")
+        parts.append(table.select(F.lit(breakdown).alias("breakdown"), F.col(key).alias("area"), *schemas.SUMMARY_COLUMNS))
+    return parts[0].unionByName(parts[1])
+
+
 def merge_base_days(
     spark: SparkSession,
     files: DataFrame,
@@ -123,14 +148,13 @@ def merge_base_days(
     """Build a base from earlier landings, then merge the later ones into it.
 
     ``landed_before`` is a timestamp column expression; by default the median
-    arrival time of ``files``. The later files' lines are parsed and written
-    into their own ``day=/file_id=`` folders, inside the days they name; no
-    other folder is rewritten. The verdicts and accepted calendar are then
-    re-derived over all files and replaced, and the merged base is read back
-    through them, so a revised landing replaces its path's earlier file.
+    arrival time of ``files``. Only the later files' lines are parsed then. The
+    verdicts and the accepted calendar are derived anew over all files, so a revised
+    landing replaces its path's earlier file. Of the base, only the days that the
+    later files name are written again.
     """
     run = new_run_dir(out_root)
-    base_path = f"{run}/base"
+    parsed = f"{run}/parsed"
     if landed_before is None:
         micros = F.percentile_approx(F.unix_micros("arrived_at"), 0.5, 100000)
         cut = files.agg(F.timestamp_micros(micros)).scalar()
@@ -139,14 +163,17 @@ def merge_base_days(
     earlier = files.where(F.col("arrived_at") <= cut)
     later = files.where(F.col("arrived_at") > cut)
 
-    first = ingest.ingest_reports(spark, earlier, lines, run)
-
     n_files = files.count()
+    earlier_ids = reports.bounded_broadcast(earlier.select("file_id"), n_files)
+    first = ingest.ingest_reports(spark, earlier, lines.join(earlier_ids, "file_id", "left_semi"), run)
+
     later_ids = later.select("file_id")
     later_lines = lines.join(reports.bounded_broadcast(later_ids, n_files), "file_id", "left_semi")
-    later_headers = ingest.parse_into(spark, later, later_lines, base_path, n_files)
+    later_headers = ingest.parse_into(spark, later, later_lines, parsed, n_files)
     headers = first.headers.unionByName(later_headers)
-    checks = ingest.checks_from_store(spark, files, lines, headers, base_path, n_files)
+    checks = ingest.checks_from_store(spark, files, lines, headers, parsed, n_files)
     verdicts, _ = ingest.publish_verdicts(spark, checks, lines, run, n_files)
+    accepted = io.read_file_rows(spark, parsed, verdicts, n_files)
+    base = io.replace_days(spark, accepted, reports.dated_files(later).select("day"), f"{run}/base")
     mark_current(spark, out_root, run)
-    return io.read_file_rows(spark, base_path, verdicts, n_files)
+    return base

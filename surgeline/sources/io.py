@@ -7,7 +7,9 @@ their shortest exact text, so a read-back gives the same values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -37,15 +39,15 @@ def as_text_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order: Sequence[Column | str] = ()) -> None:
     """Overwrite ``path`` with a headered CSV folder.
 
-    ``single_file`` writes one part file, in the frame's order; use it only for
-    tables bounded by the number of areas, such as the summaries.
+    ``single_file`` writes one part file, sorted by the columns in ``order``; use it only
+    for tables bounded by the number of areas, such as the summaries.
     """
-    out = as_text_columns(df)
     if single_file:
-        out = out.coalesce(1)
+        df = df.repartition(1).sortWithinPartitions(*order)
+    out = as_text_columns(df)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -69,7 +71,8 @@ def publish_summary_csv(country: DataFrame, locale: DataFrame, out_dir: str) ->
     written = []
     for breakdown, table in (("country", country), ("locale", locale)):
         path = f"{out_dir}/{breakdown}_table.csv"
-        write_csv(table, path, single_file=True)
+        key = "country_region" if breakdown == "country" else "locale"
+        write_csv(table, path, single_file=True, order=[F.desc("current_day"), F.asc(key)])
         written.append(spark.read.text(path).select(F.lit(breakdown).alias("breakdown"), F.col("value").alias("line")))
     return written[0].unionByName(written[1])
 
@@ -105,7 +108,7 @@ def scan_base(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.schema(schemas.BASE).parquet(path)
 
 
-# Stored base of the ingest: accepted files' rows under day=/file_id= folders.
+# Parsed rows of the ingest: every dated file's rows under day=/file_id= folders.
 
 
 # Lines per output file of the stored base; a landed file larger than this is
@@ -114,7 +117,7 @@ LINES_PER_WRITE = 1_000_000
 
 
 def write_file_rows(rows: DataFrame, path: str) -> None:
-    """Add the rows of newly accepted files under ``day=/file_id=`` folders.
+    """Add the rows of newly landed files under ``day=/file_id=`` folders.
 
     Only the folders of the files in ``rows`` are written (dynamic partition
     overwrite), so untouched days are never rewritten. Rows are grouped by file
@@ -151,7 +154,7 @@ def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_file_rows(spark: SparkSession, path: str, verdicts: DataFrame, file_bound: int) -> DataFrame:
-    """The stored base as it stands: rows of the files whose verdict is accepted.
+    """Parsed rows of the files whose verdict is accepted, as base rows.
 
     A revised landing supersedes its path's earlier file, whose folder stays on
     disk but is no longer read; ``file_id`` is a partition column, so the
@@ -163,6 +166,25 @@ def read_file_rows(spark: SparkSession, path: str, verdicts: DataFrame, file_bou
     return kept.select(*schemas.BASE.fieldNames())
 
 
+def replace_days(spark: SparkSession, base: DataFrame, days: DataFrame, path: str) -> DataFrame:
+    """Write the rows of ``base`` on the given days under ``day=`` folders, replacing these days only.
+
+    A day that has no row left gets an empty file in place of its old ones. Rows are
+    gathered by day, and the adaptive planner splits a day that is too large for one task.
+    """
+    mine = base.join(F.broadcast(days.select("day").distinct()), "day", "left_semi")
+    mine.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    emptied = days.select("day").distinct().join(base.select("day").distinct(), "day", "left_anti").collect()
+    for row in emptied:  # days of the calendar, so few
+        mine.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={row.day}")
+    return read_days(spark, path)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """A base stored by day, with the base columns in order."""
+    return spark.read.schema(schemas.BASE).parquet(path).select(*schemas.BASE.fieldNames())
+
+
 def write_series_by_area(points: DataFrame, out_dir: str) -> DataFrame:
     """Write chart points into one folder per (breakdown, area); return points per area.
 

@@ -3,17 +3,15 @@
 Landings arrive as rows of a file-backed stream (one ``report_files`` row per
 landed file, in arrival order). Each micro-batch, in ``foreachBatch``:
 
-1. parses its own files only, once: their lines are read with a
-   ``file_id IN (...)`` filter that Parquet pushes down (the id list is one
-   micro-batch's file list, bounded by ``maxFilesPerTrigger``) and written
-   under their ``day=/file_id=`` base folders, which a replay overwrites;
+1. parses its own files only, once: their lines are found by a join with the
+   batch and written under ``day=/file_id=`` folders, which a replay overwrites;
 2. checks those files from the written rows and rewrites its own
    ``batch_id=`` partition of the check log (idempotent on replay);
 3. re-derives every verdict from the check log (a later landing supersedes
-   its path's earlier file) and writes the snapshot; readers of the base keep
-   only accepted files' folders;
-4. quarantines the lines of its rejected files and rewrites the per-day
-   totals;
+   its path's earlier file) and writes the snapshot, then rewrites the days of
+   the base that its files name;
+4. quarantines the lines of the files that are rejected now, and rewrites the
+   accepted calendar and the per-day totals;
 5. optionally republishes every summary output from the whole stored base,
    since one late file can move focus days, peaks and any area's history;
    a batch that leaves the set of accepted files unchanged (only rejected,
@@ -45,8 +43,11 @@ class LandingStore:
         self.root = root.rstrip("/")
         self.checks = f"{self.root}/file_checks"
         self.verdicts = f"{self.root}/file_verdicts"
+        self.parsed = f"{self.root}/parsed"
         self.base = f"{self.root}/base"
+        self.rejected = f"{self.root}/rejected_lines"
         self.quarantine = f"{self.root}/quarantine"
+        self.calendar = f"{self.root}/accepted_calendar"
         self.day_totals = f"{self.root}/day_totals"
         self.outputs = f"{self.root}/outputs"
 
@@ -54,8 +55,7 @@ class LandingStore:
         return spark.read.parquet(self.verdicts)
 
     def read_base(self, spark: SparkSession) -> DataFrame:
-        verdicts = self.read_verdicts(spark)
-        return io.read_file_rows(spark, self.base, verdicts, verdicts.count())
+        return io.read_days(spark, self.base)
 
     def read_day_totals(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.day_totals)
@@ -64,12 +64,13 @@ class LandingStore:
 def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: LandingStore, publish: bool) -> None:
     """Process one micro-batch of landed files (see the module notes)."""
     spark = batch.sparkSession
-    ids = [row.file_id for row in batch.select("file_id").distinct().collect()]
-    if not ids:
+    n_batch = batch.count()
+    if not n_batch:
         return
-    batch_lines = lines.where(F.col("file_id").isin(ids))
-    headers = ingest.parse_into(spark, batch, batch_lines, store.base, len(ids))
-    checks = ingest.checks_from_store(spark, batch, batch_lines, headers, store.base, len(ids))
+    ids = reports.bounded_broadcast(batch.select("file_id").distinct(), n_batch)
+    batch_lines = lines.join(ids, "file_id", "left_semi")
+    headers = ingest.parse_into(spark, batch, batch_lines, store.parsed, n_batch)
+    checks = ingest.checks_from_store(spark, batch, batch_lines, headers, store.parsed, n_batch)
     (
         checks.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -83,14 +84,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     verdicts = store.read_verdicts(spark)
     n_files = verdicts.count()
 
-    mine = verdicts.where(F.col("file_id").isin(ids))
-    rejected = reports.quarantined_lines(mine, batch_lines, len(ids)).withColumn("batch_id", F.lit(batch_id))
+    accepted = io.read_file_rows(spark, store.parsed, verdicts, n_files)
+    io.replace_days(spark, accepted, reports.dated_files(batch).select("day"), store.base)
+    mine = verdicts.join(ids, "file_id", "left_semi")
+    rejected = reports.quarantined_lines(mine, batch_lines, n_batch).withColumn("batch_id", F.lit(batch_id))
     (
         rejected.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(store.quarantine)
+        .parquet(store.rejected)
     )
+    # A rejected file may have been superseded since; no file becomes rejected later.
+    still = reports.bounded_broadcast(verdicts.where(F.col("verdict") == reports.REJECTED).select("file_id"), n_files)
+    kept = spark.read.schema(rejected.schema).parquet(store.rejected).drop("batch_id").join(still, "file_id", "left_semi")
+    kept.write.mode("overwrite").parquet(store.quarantine)
+    reports.accepted_calendar(verdicts).write.mode("overwrite").parquet(store.calendar)
     reports.report_day_totals(verdicts).write.mode("overwrite").parquet(store.day_totals)
 
     if publish:
@@ -120,7 +128,7 @@ def republish(spark: SparkSession, store: LandingStore, verdicts: DataFrame, n_f
     calendar = reports.accepted_calendar(verdicts)
     if calendar.count() < max(FOCUS_POSITIONS.values()):
         return False
-    base = io.read_file_rows(spark, store.base, verdicts, n_files)
+    base = store.read_base(spark)
     run = rebuild.new_run_dir(store.outputs)
     rebuild.publish_outputs(spark, base, calendar.select("day"), run)
     accepted.write.mode("overwrite").parquet(f"{run}/accepted_files")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_bag, spark_rows
 from surgeline.operators import summary
 from surgeline.plans import rebuild
-from surgeline.sources import reports
+from surgeline.sources import io, reports
 from surgeline.sources.tables import report_files, report_lines
 
 
@@ -75,9 +75,10 @@ def test_streamed_refresh_skips_unchanged_batches(spark, inputs, tmp_path):
     files, lines = inputs
     store = refresh.LandingStore(str(tmp_path / "store"))
     n_files = files.count()
-    ingest.parse_into(spark, files, lines, store.base, n_files)
+    ingest.parse_into(spark, files, lines, store.parsed, n_files)
     reports.judged_files(files, lines).write.parquet(store.verdicts)
     verdicts = store.read_verdicts(spark)
+    io.replace_days(spark, io.read_file_rows(spark, store.parsed, verdicts, n_files), reports.dated_files(files), store.base)
     assert refresh.republish(spark, store, verdicts, n_files) is True
     assert refresh.republish(spark, store, verdicts, n_files) is False
 
@@ -91,7 +92,7 @@ def test_merge_leaves_earlier_folders_untouched(spark, inputs, tmp_path):
     later = files.where(F.unix_micros("arrived_at") > cut)
     out = str(tmp_path / "run")
     ingest.ingest_reports(spark, earlier, lines, out)
-    base = tmp_path / "run" / "base"
+    base = tmp_path / "run" / "parsed"
     before = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
     ingest.parse_into(spark, later, lines, str(base), files.count())
     after = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
