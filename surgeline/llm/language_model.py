@@ -39,11 +39,11 @@ def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Buckets in order of frequency are cut where the square root of the frequency adds up to
     equal parts, so that the most frequent words are nearly alone and rare ones share.
     """
-    counts = counts + 1.0  # a word never seen still has a probability
     order = np.argsort(-counts, kind="stable")
     mass = np.cumsum(np.sqrt(counts[order]))
+    counts = counts + 1.0  # a word never seen still has a probability
     classes = np.zeros(len(counts), np.int64)
-    classes[order] = 1 + np.minimum(CLASSES - 2, (mass / mass[-1] * (CLASSES - 1)).astype(np.int64))
+    classes[order] = 1 + np.minimum(CLASSES - 2, (mass / max(mass[-1], 1) * (CLASSES - 1)).astype(np.int64))
     return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32)
 
 
