@@ -7,14 +7,15 @@ fewer than ``MIN_WORDS`` different words always stay: they repeat by chance.
 Lines with the same set are one node, so copies cost nothing. The join over the others is exact:
 
 - The words of a line are ordered by rarity. Similar lines share a word among their first few, so
-  only these are joined.
+  only these are joined, without those that occur once in the whole corpus.
 - Two lines that share such a word are compared if their lengths allow the similarity, if enough
-  words can still follow its places in both lines, and if their 64-bit sketches differ in few
+  words can still follow its places in both lines, and if their 128-bit sketches differ in few
   enough bits. None of these filters drops a similar pair.
 - What remains is verified on the full sets, which are read from the texts again.
 
 A line needs just one similar earlier line, so at first it is only compared with its nearest few.
-Lines that match none of them, but have further candidates, are then compared with all.
+Lines that match none of them, but have further candidates, are then compared with all lines that
+share one of their words.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from surgeline.llm.columns import SPACED, Block, blocks, find_words, hash_words, mix
 from surgeline.llm.tables import written
 from surgeline.llm.vocabulary import buckets, word_counts
+from surgeline.sources.reports import bounded_broadcast
 
 SIMILARITY = 80
 MIN_WORDS = 5
@@ -38,10 +40,15 @@ RARITY_BITS = 22
 #: Bits of the table that says which lines are needed again for verifying.
 WANTED_BITS = 23
 
-LINES = "doc_id long, line int, n int, sum_a long, sum_b long, sketch long, rare array<int>"
+LINES = "doc_id long, line int, n int, sum_a long, sum_b long, sketch_a long, sketch_b long, rare array<int>"
 _PAIR_BLOCK = 1 << 20
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Word counts on a scale of one byte; a count of one has a level of its own."""
+    return np.minimum(255, np.rint(8 * np.log2(counts + 1.0))).astype(np.uint8)
+
+
 def _line_words(block: Block, levels: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each line's different words, rarest first: their hashes, where each line starts, its document and its number."""
     words = find_words(block, SPACED)
@@ -62,16 +69,15 @@ def _line_words(block: Block, levels: np.ndarray | None) -> tuple[np.ndarray, np
     return hashes, starts, doc[first], line[first]
 
 
-def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """The first ``sizes`` values from each of ``starts`` as a list column."""
+def _lists(starts: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """List offsets, and the positions that go into the lists: ``sizes`` from each of ``starts``."""
     offsets = np.concatenate(([0], np.cumsum(sizes)))
-    at = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[at], kind))
+    return pa.array(offsets, pa.int32()), np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
 def _describe_lines(levels, similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = levels.value
+        table, once = levels.value, _levels(np.ones(1))[0]
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in blocks(batch.column("text")):
@@ -80,21 +86,24 @@ def _describe_lines(levels, similarity: int):
                     continue
                 sizes = np.diff(np.append(starts, len(hashes)))
                 sums = [np.add.reduceat(h, starts).view(np.int64) for h in (hashes, mix(hashes))]
-                sketch = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts).view(np.int64)
+                bits, upper = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(1)
+                sketches = [np.bitwise_xor.reduceat(bits * half, starts).view(np.int64) for half in (upper, np.uint64(1) - upper)]
                 prefix = sizes + (-similarity * sizes) // 100 + 1
                 long = sizes >= MIN_WORDS
-                rare = _lists((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), starts[long], prefix[long], pa.int32())
-                columns = [ids[block.first + doc], line.astype(np.int32), sizes.astype(np.int32), *sums, sketch]
-                yield pa.RecordBatch.from_arrays([*(pa.array(c[long]) for c in columns), rare], ["doc_id", "line", "n", "sum_a", "sum_b", "sketch", "rare"])
+                offsets, at = _lists(starts[long], prefix[long])
+                words = (hashes[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                # No other line has a word that occurs once, so its place stays empty.
+                rare = pa.ListArray.from_arrays(offsets, pa.array(words, mask=table[buckets(hashes[at], RARITY_BITS)] == once))
+                columns = [ids[block.first + doc], line.astype(np.int32), sizes.astype(np.int32), *sums, *sketches]
+                names = ["doc_id", "line", "n", "sum_a", "sum_b", "sketch_a", "sketch_b", "rare"]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[long]) for c in columns), rare], names)
 
     return run
 
 
 def describe_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """A row for every line that is long enough: its set's size, identity and sketch, and its rarest words."""
-    counts = word_counts(docs, RARITY_BITS)
-    levels = np.minimum(255, np.rint(8 * np.log2(counts + 1.0))).astype(np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    shared = docs.sparkSession.sparkContext.broadcast(_levels(word_counts(docs, RARITY_BITS)))
     return written(docs.select("doc_id", "text").mapInArrow(_describe_lines(shared, similarity), LINES), "lines")
 
 
@@ -134,8 +143,9 @@ def _candidates(similarity: int, nearest: int | None):
             least = -(-similarity * both // (100 + similarity))
             px, py = rows["place"][x].astype(np.int64), rows["place"][y].astype(np.int64)
             fits = np.minimum(px, py) + np.minimum(size[x] - px, size[y] - py) >= least
-            apart = np.bitwise_count(rows["sketch"][x] ^ rows["sketch"][y])
-            fits &= apart <= both - 2 * least
+            x, y, most = x[fits], y[fits], (both - 2 * least)[fits]
+            apart = sum(np.bitwise_count(rows[k][x] ^ rows[k][y]).astype(np.int64) for k in ("sketch_a", "sketch_b"))
+            fits = apart <= most
             yield from emitted(rows[x[fits]], rows[y[fits]], apart[fits])
             at = end
 
@@ -158,13 +168,13 @@ def _candidates(similarity: int, nearest: int | None):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = [("word", "i4"), ("n", "i4"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch", "u8")]
+        kind = [("word", "i4"), ("n", "i4"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch_a", "u8"), ("sketch_b", "u8")]
         kept = np.zeros(0, kind)
         for table in _gathered(batches):
             fresh = np.zeros(table.num_rows, kind)
             for name, _ in kind:
                 column = table[name].to_numpy()
-                fresh[name] = column.view(np.uint64) if name == "sketch" else column
+                fresh[name] = column.view(np.uint64) if name.startswith("sketch") else column
             rows = np.concatenate([kept, fresh])
             yield from compared(rows, len(kept))
             last = rows[-1]
@@ -173,9 +183,12 @@ def _candidates(similarity: int, nearest: int | None):
     return run
 
 
-def _compare(sets: DataFrame, similarity: int, nearest: int | None) -> DataFrame:
-    places = sets.select("doc_id", "line", "n", "sketch", F.posexplode("rare").alias("place", "word"))
-    rows = places.repartition("word").sortWithinPartitions("word", "n").select("word", "n", "place", "doc_id", "line", "sketch")
+def _compare(sets: DataFrame, similarity: int, nearest: int | None, words: DataFrame | None = None) -> DataFrame:
+    """Candidate pairs of lines; with ``words``, only pairs that share one of these."""
+    places = sets.select("doc_id", "line", "n", "sketch_a", "sketch_b", F.posexplode("rare").alias("place", "word")).where("word is not null")
+    if words is not None:
+        places = places.join(bounded_broadcast(words, words.count()), "word", "left_semi")
+    rows = places.repartition("word").sortWithinPartitions("word", "n").select("word", "n", "place", "doc_id", "line", "sketch_a", "sketch_b")
     pairs = rows.mapInArrow(_candidates(similarity, nearest), "doc_id long, line int, first_doc long, first_line int, more boolean")
     return written(pairs.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.max("more").alias("more")), "line-candidates")
 
@@ -191,7 +204,8 @@ def _read_lines(wanted):
                 at = np.flatnonzero(table[_line_bucket(own, line)]) if len(starts) else []
                 if len(at):
                     sizes = np.diff(np.append(starts, len(hashes)))
-                    words = _lists(hashes.view(np.int64), starts[at], sizes[at], pa.int64())
+                    offsets, places = _lists(starts[at], sizes[at])
+                    words = pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)[places]))
                     yield pa.RecordBatch.from_arrays([pa.array(own[at]), pa.array(line[at].astype(np.int32)), words], ["doc_id", "line", "words"])
 
     return run
@@ -229,17 +243,19 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     lines = describe_lines(docs, similarity)
     same = ["sum_a", "sum_b", "n"]
-    first = F.min(F.struct("doc_id", "line")).alias("first")
-    sets = lines.groupBy(*same).agg(first, F.first("sketch").alias("sketch"), F.first("rare").alias("rare"))
-    sets = sets.select("first.*", "n", "sketch", "rare")
+    alike = [F.first(c).alias(c) for c in ("sketch_a", "sketch_b", "rare")]
+    sets = lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"), *alike)
+    sets = written(sets.select("first.*", *same, "copies", "sketch_a", "sketch_b", "rare"), "line-sets")
     near = _compare(sets, similarity, NEAREST)
     gone = written(_verified(near, docs, similarity), "near-lines")
     open_lines = near.groupBy("doc_id", "line").agg(F.max("more").alias("more")).where("more").join(gone, ["doc_id", "line"], "left_anti")
     open_lines = written(open_lines.select("doc_id", "line"), "open-lines")
     if not open_lines.isEmpty():
-        rest = _compare(sets, similarity, None).join(open_lines, ["doc_id", "line"], "left_semi").join(near, near.columns[:4], "left_anti")
+        words = sets.join(open_lines, ["doc_id", "line"], "left_semi").select(F.explode("rare").alias("word")).where("word is not null")
+        words = written(words.distinct(), "open-words")
+        rest = _compare(sets, similarity, None, words).join(open_lines, ["doc_id", "line"], "left_semi").join(near, near.columns[:4], "left_anti")
         gone = gone.unionByName(_verified(written(rest, "line-candidates"), docs, similarity))
-    firsts = lines.groupBy(*same).agg(first, F.count("*").alias("copies")).select(*same, "first", "copies")
+    firsts = sets.select(*same, F.struct("doc_id", "line").alias("first"), "copies")
     dropped = firsts.join(gone.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near")), "first", "left")
     dropped = dropped.where("copies > 1 or near")
     exact = F.struct("doc_id", "line") != F.col("first")
