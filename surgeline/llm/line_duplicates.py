@@ -193,12 +193,26 @@ def _compare(sets: DataFrame, similarity: int, nearest: int | None, words: DataF
     return written(pairs.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.max("more").alias("more")), "line-candidates")
 
 
+def _wanted_lines(block: Block, ids: np.ndarray, table: np.ndarray) -> Block:
+    """The block with only the wanted lines' bytes, and all line breaks, so that lines keep their numbers."""
+    breaks = block.data == 10
+    ends = np.flatnonzero(breaks) + 1
+    sizes = np.diff(np.searchsorted(ends, block.offsets, "right")) + 1
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    line = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    lengths = np.diff(np.sort(np.concatenate(([0], ends, block.offsets[1:]))))
+    kept = np.repeat(table[_line_bucket(ids[block.first + doc], line)], lengths) | breaks
+    offsets = np.concatenate(([0], np.cumsum(kept)))[block.offsets]
+    return Block(block.first, block.last, block.data[kept], offsets)
+
+
 def _read_lines(wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = wanted.value
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in blocks(batch.column("text")):
+                block = _wanted_lines(block, ids, table)
                 hashes, starts, doc, line = _line_words(block, None)
                 own = ids[block.first + doc]
                 at = np.flatnonzero(table[_line_bucket(own, line)]) if len(starts) else []
