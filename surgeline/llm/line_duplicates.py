@@ -42,6 +42,7 @@ WANTED_BITS = 23
 
 LINES = "doc_id long, line int, n int, sum_a long, sum_b long, sketch_a long, sketch_b long, rare array<int>"
 _PAIR_BLOCK = 1 << 20
+_SIZE = (1 << 32) - 1
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -120,25 +121,31 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterato
 
 
 def _candidates(similarity: int, nearest: int | None):
-    """Pairs of similar-looking lines among rows sorted by word and size.
+    """Pairs of similar-looking lines among rows sorted by word and size, for each open line with earlier ones.
 
-    A line can only match lines of its word that are at least ``similarity`` percent as long, and
+    The key of a row holds its word in the upper half and its line's size in the lower one. A line can only match lines of its word that are at least ``similarity`` percent as long, and
     these lie right before it. So nothing further back is kept in memory.
     """
     names = ["doc_id", "line", "first_doc", "first_line", "more"]
 
     def compared(rows: np.ndarray, new: int) -> Iterator[pa.RecordBatch]:
-        word, size = rows["word"].astype(np.int64), rows["n"].astype(np.int64)
-        keys = word * (1 << 31) + size
-        low = np.searchsorted(keys, word * (1 << 31) + (similarity * size + 99) // 100)
+        size = rows["key"] & _SIZE
+        low = np.searchsorted(rows["key"], rows["key"] - size + (similarity * size + 99) // 100)
         low[:new] = np.arange(new)  # these have been compared before
-        spans = np.cumsum(np.arange(len(rows)) - low)
+        opened, others = np.flatnonzero(rows["open"]), np.flatnonzero(~rows["open"])
+        # An open line is compared with all rows before it, another one only with the open ones.
+        for ys, xs in ((opened, np.arange(len(rows))), (others, opened)):
+            yield from matched(rows, size, ys, xs, np.searchsorted(xs, low[ys]), np.searchsorted(xs, ys))
+
+    def matched(rows, size, ys, xs, begin, end) -> Iterator[pa.RecordBatch]:
+        """Compare each of the rows ``ys`` with its part of ``xs``, about ``_PAIR_BLOCK`` pairs at a time."""
+        spans = np.cumsum(end - begin)
         at = 0
-        while at < len(rows):
-            end = max(at + 1, int(np.searchsorted(spans, (spans[at - 1] if at else 0) + _PAIR_BLOCK, "right")))
-            count = np.arange(at, end) - low[at:end]
-            y = np.repeat(np.arange(at, end), count)
-            x = np.arange(len(y)) - np.repeat(np.cumsum(count) - count, count) + low[y]
+        while at < len(ys):
+            stop = max(at + 1, int(np.searchsorted(spans, (spans[at - 1] if at else 0) + _PAIR_BLOCK, "right")))
+            count = (end - begin)[at:stop]
+            y = np.repeat(ys[at:stop], count)
+            x = xs[np.arange(len(y)) - np.repeat(np.cumsum(count) - count - begin[at:stop], count)]
             both = size[x] + size[y]
             least = -(-similarity * both // (100 + similarity))
             px, py = rows["place"][x].astype(np.int64), rows["place"][y].astype(np.int64)
@@ -147,18 +154,19 @@ def _candidates(similarity: int, nearest: int | None):
             apart = sum(np.bitwise_count(rows[k][x] ^ rows[k][y]).astype(np.int64) for k in ("sketch_a", "sketch_b"))
             fits = apart <= most
             yield from emitted(rows[x[fits]], rows[y[fits]], apart[fits])
-            at = end
+            at = stop
 
     def emitted(x: np.ndarray, y: np.ndarray, apart: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not len(x):
             return
         swap = (x["doc_id"] > y["doc_id"]) | (x["doc_id"] == y["doc_id"]) & (x["line"] > y["line"])
         first, last = np.where(swap, y, x), np.where(swap, x, y)
+        first, last, apart = first[last["open"]], last[last["open"]], apart[last["open"]]
         more = np.zeros(len(first), bool)
-        if nearest is not None:
-            order = np.lexsort((apart, last["line"], last["doc_id"], last["word"]))
+        if nearest is not None and len(first):
+            order = np.lexsort((apart, last["line"], last["doc_id"], last["key"]))
             first, last = first[order], last[order]
-            own = np.concatenate(([True], (last["doc_id"][1:] != last["doc_id"][:-1]) | (last["line"][1:] != last["line"][:-1]) | (last["word"][1:] != last["word"][:-1])))
+            own = np.concatenate(([True], (last["doc_id"][1:] != last["doc_id"][:-1]) | (last["line"][1:] != last["line"][:-1]) | (last["key"][1:] != last["key"][:-1])))
             starts = np.flatnonzero(own)
             sizes = np.diff(np.append(starts, len(last)))
             taken = np.arange(len(last)) - np.repeat(starts, sizes) < nearest
@@ -168,7 +176,7 @@ def _candidates(similarity: int, nearest: int | None):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = [("word", "i4"), ("n", "i4"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch_a", "u8"), ("sketch_b", "u8")]
+        kind = [("key", "i8"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch_a", "u8"), ("sketch_b", "u8"), ("open", "?")]
         kept = np.zeros(0, kind)
         for table in _gathered(batches):
             fresh = np.zeros(table.num_rows, kind)
@@ -177,18 +185,29 @@ def _candidates(similarity: int, nearest: int | None):
                 fresh[name] = column.view(np.uint64) if name.startswith("sketch") else column
             rows = np.concatenate([kept, fresh])
             yield from compared(rows, len(kept))
-            last = rows[-1]
-            kept = rows[(rows["word"] == last["word"]) & (100 * rows["n"].astype(np.int64) >= similarity * int(last["n"]))]
+            size = rows["key"] & _SIZE
+            kept = rows[(rows["key"] - size == rows["key"][-1] - size[-1]) & (100 * size >= similarity * size[-1])]
 
     return run
 
 
-def _compare(sets: DataFrame, similarity: int, nearest: int | None, words: DataFrame | None = None) -> DataFrame:
-    """Candidate pairs of lines; with ``words``, only pairs that share one of these."""
-    places = sets.select("doc_id", "line", "n", "sketch_a", "sketch_b", F.posexplode("rare").alias("place", "word")).where("word is not null")
-    if words is not None:
-        places = places.join(bounded_broadcast(words, words.count()), "word", "left_semi")
-    rows = places.repartition("word").sortWithinPartitions("word", "n").select("word", "n", "place", "doc_id", "line", "sketch_a", "sketch_b")
+def _compare(sets: DataFrame, similarity: int, nearest: int | None, open_lines: DataFrame | None = None) -> DataFrame:
+    """Candidate pairs of lines; with ``open_lines``, only pairs whose later line is one of these."""
+    is_open = F.lit(True)
+    if open_lines is not None:
+        marked = bounded_broadcast(open_lines.withColumn("is_open", F.lit(True)), open_lines.count())
+        sets, is_open = sets.join(marked, ["doc_id", "line"], "left"), F.col("is_open").isNotNull()
+    columns = ["doc_id", "line", "n", "sketch_a", "sketch_b", is_open.alias("open")]
+    places = sets.select(*columns, F.posexplode("rare").alias("place", "word")).where("word is not null")
+    if open_lines is not None:
+        # Of the other lines, only those count that share a word with an open line and are about as long.
+        words = written(places.where("open").groupBy("word").agg(F.min("n").alias("least"), F.max("n").alias("most")), "open-words")
+        near_size = f"100 * n >= {similarity} * least and {similarity} * n <= 100 * most"
+        places = places.join(bounded_broadcast(words, words.count()), "word").where(near_size)
+    # One number to sort by, as Spark sorts these without comparing rows.
+    key = F.shiftleft(F.col("word").cast("long"), 32) + F.col("n")
+    rows = places.select(key.alias("key"), "place", "doc_id", "line", "sketch_a", "sketch_b", "open")
+    rows = rows.repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
     pairs = rows.mapInArrow(_candidates(similarity, nearest), "doc_id long, line int, first_doc long, first_line int, more boolean")
     return written(pairs.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.max("more").alias("more")), "line-candidates")
 
@@ -265,9 +284,7 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     open_lines = near.groupBy("doc_id", "line").agg(F.max("more").alias("more")).where("more").join(gone, ["doc_id", "line"], "left_anti")
     open_lines = written(open_lines.select("doc_id", "line"), "open-lines")
     if not open_lines.isEmpty():
-        words = sets.join(open_lines, ["doc_id", "line"], "left_semi").select(F.explode("rare").alias("word")).where("word is not null")
-        words = written(words.distinct(), "open-words")
-        rest = _compare(sets, similarity, None, words).join(open_lines, ["doc_id", "line"], "left_semi").join(near, near.columns[:4], "left_anti")
+        rest = _compare(sets, similarity, None, open_lines).join(near, near.columns[:4], "left_anti")
         gone = gone.unionByName(_verified(written(rest, "line-candidates"), docs, similarity))
     firsts = sets.select(*same, F.struct("doc_id", "line").alias("first"), "copies")
     dropped = firsts.join(gone.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near")), "first", "left")
