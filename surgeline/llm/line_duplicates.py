@@ -298,7 +298,8 @@ def line_report(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     gone = repeated_lines(docs, similarity).groupBy("doc_id").agg(
         F.count("*").alias("n_removed"), F.count_if("exact").alias("n_exact"), F.sort_array(F.collect_list("line")).alias("removed_lines")
     )
-    lines = F.when(F.length("text") > 0, F.regexp_count("text", F.lit("\n")) + 1).otherwise(0).cast("long")
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = F.when(F.octet_length("text") > 0, breaks + 1).otherwise(0).cast("long")
     counted = docs.select(F.col("doc_id").cast("long"), lines.alias("n_lines")).join(gone, "doc_id", "left")
     return counted.select(
         "doc_id", "n_lines", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_exact")),
