@@ -3,54 +3,111 @@
 A small network sees the two words before and the two after a place, and predicts the word that
 stands there. A document's score is the sum of the log-probabilities of all its words.
 
-Words are grouped into classes of similar frequency. The network predicts the class, and the
-word's share of its class does the rest, so the probabilities of all words add up to one:
-P(word | neighbours) = P(class | neighbours) x count(word) / count(class).
+The network predicts a word in steps, and each depends on the neighbours. First comes its class:
+words in order of frequency are cut into classes that occur equally often. Then the class is halved
+until one word is left. At each fork the network shifts the odds that the exact word counts give, so
+the probabilities of all words add up to one however large the vocabulary is, and the number of
+steps grows with its logarithm only.
 
-Counts and weights come from all documents. In each round every task goes through its share of the
-documents with the same starting weights, and Spark averages what the tasks have learned. Model and
-counts have a fixed size; only they reach the driver.
+Frequent words and forks have vectors of their own, and the others share some by hash. Counts and
+weights come from all documents. In each round every task goes through its share of the documents
+with the same starting weights, and Spark averages what the tasks have learned. The word counts
+stay in Spark; only the network and how many words have each count reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.llm.columns import SPACED, Block, blocks, find_words, hash_words
-from surgeline.llm.vocabulary import buckets, word_counts
+from surgeline.llm.columns import mix
+from surgeline.llm.word_ranks import Frequencies, cut_chunks, look_up, rank_words, unpacked
 
-WORD_BITS = 18
-CLASSES = 64  # class 0 stands for the edge of a document
+CLASSES = 64
 HIDDEN = 24
 SIDES = (-2, -1, 1, 2)
+SEEN = 1 << 13  # vectors of neighbours, for each side; number 0 stands for the edge of a document
+FORKS = 1 << 14
 ROUNDS = 2
 BATCH_WORDS = 4096
 RATE = 0.5
+VECTOR_RATE = 0.1
+#: Parts in which the weights are averaged.
+PARTS = 256
 
 
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each hash bucket, and the log of its share of the class.
+def _vector(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` vectors belongs to each number: low ones have their own, others share the upper half."""
+    half = size // 2
+    shared = half + (mix(numbers.astype(np.uint64)) % np.uint64(half)).astype(np.int64)
+    return np.where(numbers < half, numbers, shared).astype(np.int16)
 
-    Buckets in order of frequency are cut where the square root of the frequency adds up to
-    equal parts, so that the most frequent words are nearly alone and rare ones share.
-    """
-    order = np.argsort(-counts, kind="stable")
-    mass = np.cumsum(np.sqrt(counts[order]))
-    counts = counts + 1.0  # a word never seen still has a probability
-    classes = np.zeros(len(counts), np.int64)
-    classes[order] = 1 + np.minimum(CLASSES - 2, (mass / max(mass[-1], 1) * (CLASSES - 1)).astype(np.int64))
-    return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32)
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add to each row of the table its steps, divided by the square root of their number."""
+    if len(rows):
+        _sum_rows(table, rows, steps / np.sqrt(np.bincount(rows), dtype=np.float32)[rows, None])
+
+
+def _sum_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add ``steps`` to rows of a table, which may repeat; NumPy is much faster at this in one dimension."""
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (rows.astype(np.int64)[:, None] * width + np.arange(width)).ravel(), steps.ravel())
+
+
+@dataclass
+class Places:
+    """Words to predict: neighbours' vectors by side, own class, and the forks on the way to each word."""
+
+    near: np.ndarray
+    target: np.ndarray
+    word: np.ndarray  # for each fork, the number of its word
+    fork: np.ndarray
+    upper: np.ndarray  # whether the word lies in the upper half
+    odds: np.ndarray  # log-odds of the upper half by the word counts
+
+
+class Classes:
+    """Ranks cut into classes of about equal occurrence, and the forks inside them."""
+
+    def __init__(self, frequencies: Frequencies):
+        self.frequencies = frequencies
+        cuts = np.interp(np.linspace(0, frequencies.before[-1], CLASSES + 1), frequencies.before, frequencies.ranks)
+        self.edges = np.unique(np.rint(cuts).astype(np.int64))
+
+    def sizes(self) -> np.ndarray:
+        """Occurrences of each class."""
+        sizes = np.zeros(CLASSES)
+        sizes[: len(self.edges) - 1] = self.frequencies.occurrences(self.edges[:-1], self.edges[1:])
+        return sizes
+
+    def forks(self, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The class of each rank; where its forks start and how many it has; and the forks, halves and odds."""
+        own = np.searchsorted(self.edges, ranks, "right") - 1
+        low, high, live, found = self.edges[own], self.edges[own + 1], np.arange(len(ranks)), []
+        while len(live := live[high[live] - low[live] > 1]):
+            a, b = low[live], high[live]
+            middle = (a + b) // 2
+            upper = ranks[live] >= middle
+            odds = np.log(self.frequencies.occurrences(middle, b) / self.frequencies.occurrences(a, middle))
+            found.append((live, _vector(middle, FORKS), upper, odds.astype(np.float32)))
+            low[live], high[live] = np.where(upper, middle, a), np.where(upper, b, middle)
+        if not found:
+            return own, *(np.zeros(len(ranks), np.int64),) * 2, np.zeros(0, np.int16), np.zeros(0, bool), np.zeros(0, np.float32)
+        word, fork, upper, odds = (np.concatenate(x) for x in zip(*found, strict=True))
+        order, counts = np.argsort(word, kind="stable"), np.bincount(word, minlength=len(ranks))
+        return own, np.cumsum(counts) - counts, counts, fork[order], upper[order], odds[order]
 
 
 class Network:
-    """One hidden layer over the classes of the neighbours; all weights lie in one vector."""
+    """One hidden layer over the vectors of the neighbours; all weights lie in one vector."""
 
-    shapes = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    shapes = ((len(SIDES), SEEN, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (FORKS, HIDDEN))
     size = sum(int(np.prod(s)) for s in shapes)
 
     def __init__(self, weights: np.ndarray):
@@ -61,116 +118,152 @@ class Network:
             at += n
 
     @classmethod
-    def fresh(cls, class_counts: np.ndarray) -> Network:
-        """Random weights whose first guess is the frequency of each class."""
+    def fresh(cls, class_sizes: np.ndarray) -> Network:
+        """Random weights whose first guess is the frequency of each word."""
         net = cls(np.random.default_rng(5).normal(0, 0.1, cls.size))
         net.parts[1][:] = 0
-        net.parts[3][:] = np.log((class_counts + 1) / (class_counts + 1).sum())
+        net.parts[3][:] = np.log(np.maximum(class_sizes, 1e-9) / max(class_sizes.sum(), 1))
+        net.parts[4][:] = 0
         return net
 
-    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and log-probabilities of all classes, for rows of neighbours."""
-        first, shift, second, bias = self.parts
-        hidden = first[0][near[0]]
+    def forward(self, at: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values and log-probabilities of all classes for each place, and log-odds of the upper half for each fork."""
+        first, shift, second, bias, forks = self.parts
+        hidden = first[0][at.near[0]]
         for k in range(1, len(SIDES)):
-            hidden += first[k][near[k]]
+            hidden += first[k][at.near[k]]
         hidden = np.tanh(hidden + shift)
         out = hidden @ second
         out += bias
         out -= out.max(1, keepdims=True)
         out -= np.log(np.exp(out).sum(1, keepdims=True))
-        return hidden, out
+        return hidden, out, at.odds + np.einsum("ij,ij->i", hidden.take(at.word, 0), forks.take(at.fork, 0))
 
-    def learn(self, near: np.ndarray, target: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the mean log-probability of the targets."""
-        hidden, out = self.forward(near)
+    def scores(self, at: Places) -> np.ndarray:
+        """The log-probability of each word."""
+        _, out, odds = self.forward(at)
+        turns = -np.logaddexp(0, np.where(at.upper, -odds, odds))
+        return out[np.arange(len(at.target)), at.target] + np.bincount(at.word, turns, len(at.target))
+
+    def learn(self, at: Places) -> None:
+        """One step of gradient descent on the log-probability of the words."""
+        hidden, out, odds = self.forward(at)
+        first, shift, second, bias, forks = self.parts
         error = np.exp(out)
-        error[np.arange(len(target)), target] -= 1
-        error *= rate / len(target)
-        first, shift, second, bias = self.parts
-        back = (error @ second.T) * (1 - hidden * hidden)
-        second -= hidden.T @ error
-        bias -= error.sum(0)
-        shift -= back.sum(0)
+        error[np.arange(len(at.target)), at.target] -= 1
+        back = error @ second.T
+        missed = (1 / (1 + np.exp(-odds)) - at.upper).astype(np.float32)[:, None]
+        if len(missed):
+            _sum_rows(back, at.word, missed * forks.take(at.fork, 0))
+        back *= 1 - hidden * hidden
+        _add_rows(forks, at.fork, -VECTOR_RATE * missed * hidden.take(at.word, 0))
+        rate = RATE / max(len(at.target), BATCH_WORDS)
+        second -= rate * (hidden.T @ error)
+        bias -= rate * error.sum(0)
+        shift -= rate * back.sum(0)
+        back *= -VECTOR_RATE
         for k in range(len(SIDES)):
-            seen = np.zeros((len(target), CLASSES), np.float32)
-            seen[np.arange(len(target)), near[k]] = 1
-            first[k] -= seen.T @ back
+            _add_rows(first[k], at.near[k], back)
 
 
-def _contexts(block: Block, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of a block: neighbours' classes by side, own class, hash bucket, and words per document."""
-    words = find_words(block, SPACED)
-    bucket, gap = buckets(hash_words(block, words), WORD_BITS), max(SIDES)
+def _places(sizes: np.ndarray, places: np.ndarray, ranks: np.ndarray, classes: Classes) -> Iterator[Places]:
+    """All words of a chunk, ``BATCH_WORDS`` at a time."""
+    own, starts, counts, fork, upper, odds = classes.forks(ranks)
+    gap = max(SIDES)
     # Documents are set apart by edges, so that no word sees another document's words.
-    place = np.arange(len(bucket)) + gap * (1 + np.repeat(np.arange(len(words.counts)), words.counts))
-    line = np.zeros(len(bucket) + gap * (len(words.counts) + 1), np.int64)
-    line[place] = classes[bucket]
-    return np.stack([line[place + k] for k in SIDES]), line[place], bucket, words.counts
+    spot = np.arange(len(places)) + gap * (1 + np.repeat(np.arange(len(sizes)), sizes))
+    line = np.zeros(len(places) + gap * (len(sizes) + 1), np.int16)
+    line[spot] = _vector(ranks + 1, SEEN)[places]
+    for at in range(0, len(places), BATCH_WORDS):
+        here, word = spot[at : at + BATCH_WORDS], places[at : at + BATCH_WORDS]
+        n = counts[word]
+        turns = np.repeat(starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        yield Places(np.stack([line[here + k] for k in SIDES]), own[word], np.repeat(np.arange(len(word)), n), fork[turns], upper[turns], odds[turns])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, numbers of words, words' places and ranks of each chunk."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, sizes, ranks = (batch.column(c)[i].values for c in ("ids", "sizes", "ranks"))
+            sizes = sizes.to_numpy()
+            yield ids, sizes, unpacked(batch.column("places")[i].as_py(), int(sizes.sum())), ranks.to_numpy()
 
 
-def _learn_batches(model, number: int, rounds: int):
+def _learn_batches(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, weights = model.value
         net, seen = Network(weights.copy()), 0
-        for batch in batches:
-            for k, block in enumerate(blocks(batch.column("text"))):
-                if k % rounds != number:
-                    continue  # another round learns from this block
-                near, target, _, _ = _contexts(block, classes)
-                for at in range(0, len(target), BATCH_WORDS):
-                    own = slice(at, at + BATCH_WORDS)
-                    net.learn(near[:, own], target[own], RATE * min(1.0, len(target[own]) / BATCH_WORDS))
-                seen += len(target)
+        for _, *chunk in _rows(batches):
+            for at in _places(*chunk, classes):
+                net.learn(at)
+                seen += len(at.target)
         if seen:
-            columns = [pa.array(range(net.size), pa.int32()), pa.array(net.weights.astype(np.float64) * seen), pa.array([float(seen)] * net.size)]
-            yield pa.RecordBatch.from_arrays(columns, ["place", "value", "words"])
+            parts = np.array_split(net.weights, PARTS)
+            columns = [pa.array(range(PARTS), pa.int32()), pa.array([float(seen)] * PARTS), pa.array(parts, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "words", "weights"])
 
     return run
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word classes, the words' log shares of them, and network weights, from all documents."""
-    counts = word_counts(docs, WORD_BITS)
-    classes, shares = word_classes(counts)
-    weights = Network.fresh(np.bincount(classes, counts, CLASSES)).weights
-    for number in range(rounds):
-        model = docs.sparkSession.sparkContext.broadcast((classes, weights))
-        learned = docs.select("text").mapInArrow(_learn_batches(model, number, rounds), "place int, value double, words double")
-        mean = learned.groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toArrow()
+def _mean(learned: pa.Table) -> pa.Table:
+    """The mean of one part of the weights, by the words that each task has seen."""
+    words = learned["words"].to_numpy()
+    weights = learned["weights"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
+    mean = (words / words.sum()) @ weights
+    return pa.table({"part": learned["part"][:1], "weights": pa.array([mean.astype(np.float32)], pa.list_(pa.float32()))})
+
+
+@dataclass
+class Model:
+    """The words' ranks as a table, their classes, and the network's weights."""
+
+    table: DataFrame
+    classes: Classes
+    weights: np.ndarray
+
+
+def _train(chunks: DataFrame, rounds: int) -> tuple[Model, DataFrame]:
+    """The model, and the chunks with ranks."""
+    table, frequencies = rank_words(chunks)
+    ranked, classes = look_up(chunks, table, frequencies.unseen), Classes(frequencies)
+    weights = Network.fresh(classes.sizes()).weights
+    for _ in range(rounds):
+        shared = chunks.sparkSession.sparkContext.broadcast((classes, weights))
+        learned = ranked.mapInArrow(_learn_batches(shared), "part int, words double, weights array<float>")
+        mean = learned.groupBy("part").applyInArrow(_mean, "part int, weights array<float>").toArrow().sort_by("part")
         if mean.num_rows:
-            weights = np.zeros(Network.size, np.float32)
-            weights[mean["place"].to_numpy()] = mean["value"].to_numpy()
-    return classes, shares, weights
+            weights = mean["weights"].combine_chunks().flatten().to_numpy()
+    return Model(table, classes, weights), ranked
+
+
+def train(docs: DataFrame, rounds: int = ROUNDS) -> Model:
+    """A model of all documents."""
+    return _train(cut_chunks(docs), rounds)[0]
 
 
 def _score_batches(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, shares, weights = model.value
+        classes, weights = model.value
         net = Network(weights)
-        for batch in batches:
-            sums, sizes = [], []
-            for block in blocks(batch.column("text")):
-                near, target, bucket, counts = _contexts(block, classes)
-                scores = np.zeros(len(target) + 1)
-                for at in range(0, len(target), BATCH_WORDS):
-                    own = target[at : at + BATCH_WORDS]
-                    scores[at + 1 : at + 1 + len(own)] = net.forward(near[:, at : at + BATCH_WORDS])[1][np.arange(len(own)), own]
-                scores[1:] += shares[bucket]
-                sums.append(np.diff(np.cumsum(scores)[np.concatenate(([0], np.cumsum(counts)))]))
-                sizes.append(counts)
-            columns = [np.concatenate(sizes) if sizes else np.zeros(0, np.int64), np.concatenate(sums) if sums else np.zeros(0)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n_words", "log_likelihood"])
+        for ids, sizes, *words in _rows(batches):
+            scores = np.concatenate([[0.0], *(net.scores(at) for at in _places(sizes, *words, classes))])
+            sums = np.diff(np.cumsum(scores)[np.concatenate(([0], np.cumsum(sizes)))])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes.astype(np.int64)), pa.array(sums)], ["doc_id", "n_words", "log_likelihood"])
 
     return run
 
 
-def score_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """doc_id, n_words, log_likelihood (sum over all words) and mean_log_likelihood (null without words).
 
     Trains on ``docs`` unless a model from ``train`` is given. A null text has no words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model or train(docs))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    scored = texts.mapInArrow(_score_batches(shared), "doc_id long, n_words long, log_likelihood double")
+    chunks = cut_chunks(docs)
+    if model is None:
+        model, ranked = _train(chunks, ROUNDS)
+    else:
+        ranked = look_up(chunks, model.table, model.classes.frequencies.unseen)
+    shared = docs.sparkSession.sparkContext.broadcast((model.classes, model.weights))
+    scored = ranked.mapInArrow(_score_batches(shared), "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
