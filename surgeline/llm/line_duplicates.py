@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 A line is the set of its words, without regard to A-Z case. It goes if an earlier line, by doc_id
-and then by place in the text, has a Jaccard similarity of ``SIMILARITY`` percent or more. Lines of
-fewer than ``MIN_WORDS`` different words always stay: they repeat by chance.
+and then by place in the text, has a Jaccard similarity of ``SIMILARITY`` percent or more. Only lines
+without words always stay.
 
 Lines with the same set are one node, so copies cost nothing. The join over the others is exact:
 
@@ -33,7 +33,6 @@ from surgeline.llm.vocabulary import buckets, word_counts
 from surgeline.sources.reports import bounded_broadcast
 
 SIMILARITY = 80
-MIN_WORDS = 5
 #: Candidates that a line is compared with at first, for each shared word.
 NEAREST = 2
 RARITY_BITS = 22
@@ -90,20 +89,21 @@ def _describe_lines(levels, similarity: int):
                 bits, upper = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(1)
                 sketches = [np.bitwise_xor.reduceat(bits * half, starts).view(np.int64) for half in (upper, np.uint64(1) - upper)]
                 prefix = sizes + (-similarity * sizes) // 100 + 1
-                long = sizes >= MIN_WORDS
-                offsets, at = _lists(starts[long], prefix[long])
+                # One word more makes too large a difference to the shortest lines, so they have no near copies to look for.
+                prefix[100 * sizes < similarity * (sizes + 1)] = 0
+                offsets, at = _lists(starts, prefix)
                 words = (hashes[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 # No other line has a word that occurs once, so its place stays empty.
                 rare = pa.ListArray.from_arrays(offsets, pa.array(words, mask=table[buckets(hashes[at], RARITY_BITS)] == once))
                 columns = [ids[block.first + doc], line.astype(np.int32), sizes.astype(np.int32), *sums, *sketches]
                 names = ["doc_id", "line", "n", "sum_a", "sum_b", "sketch_a", "sketch_b", "rare"]
-                yield pa.RecordBatch.from_arrays([*(pa.array(c[long]) for c in columns), rare], names)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), rare], names)
 
     return run
 
 
 def describe_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """A row for every line that is long enough: its set's size, identity and sketch, and its rarest words."""
+    """A row for every line with a word: its set's size, identity and sketch, and its rarest words."""
     shared = docs.sparkSession.sparkContext.broadcast(_levels(word_counts(docs, RARITY_BITS)))
     return written(docs.select("doc_id", "text").mapInArrow(_describe_lines(shared, similarity), LINES), "lines")
 

@@ -91,10 +91,16 @@ def test_repeated_lines(documents, empty):
     assert line_duplicates.line_report(empty).count() == 0
 
 
+def test_short_repeated_lines_go_too(spark):
+    rows = [(1, "Read more\n\nyes yes yes yes yes yes"), (2, "read more\n\nRead less\nyes yes yes yes yes yes")]
+    found = line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line) for r in found} == {(2, 0), (2, 3)}
+
+
 def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
     """Lines of made-up words, short and long, that each change a few words of an earlier line."""
     draw = random.Random(5)
-    lines = [[f"w{draw.randrange(900)}" for _ in range(n)] for n in (4, 5, 9, 10, 20, 40, 90, 150, 260)]
+    lines = [[f"w{draw.randrange(900)}" for _ in range(n)] for n in (1, 2, 3, 4, 5, 9, 10, 20, 40, 90, 150, 260)]
     while len(lines) < 400:
         changed = list(draw.choice(lines))
         for _ in range(draw.randrange(1 + len(changed) // 7)):
@@ -103,7 +109,7 @@ def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
     draw.shuffle(lines)
     sets, gone = [set(x) for x in lines], set()
     for i, own in enumerate(sets):
-        if len(own) >= 5 and any(100 * len(own & x) >= 80 * len(own | x) for x in sets[:i]):
+        if any(100 * len(own & x) >= 80 * len(own | x) for x in sets[:i]):
             gone.add((i // 4, i % 4))
     rows = [(i // 4, "\n".join(" ".join(x) for x in lines[i : i + 4])) for i in range(0, len(lines), 4)]
     found = line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
