@@ -79,6 +79,60 @@ NAMES = (
     ("public-domain", "public", "public_domain"),
 )
 
+#: label, keyword and SPDX id, which is also the license's short name; longer ids stand before those they begin with.
+IDS = (
+    ("agpl-3.0", "agpl", "agpl_3_0(?:_only|_or_later)?"),
+    ("lgpl-2.0", "lgpl", "lgpl_2_0(?:_only|_or_later)?"),
+    ("lgpl-2.1", "lgpl", "lgpl_2_1(?:_only|_or_later)?"),
+    ("lgpl-3.0", "lgpl", "lgpl_3_0(?:_only|_or_later)?"),
+    ("gpl-2.0", "gpl", "gpl_2_0(?:_only|_or_later)?"),
+    ("gpl-3.0", "gpl", "gpl_3_0(?:_only|_or_later)?"),
+    ("gfdl", "gfdl", "gfdl_1_[123](?:_only|_or_later)?"),
+    ("apache-1.1", "apache", "apache_1_1"),
+    ("apache-2.0", "apache", "apache_2_0"),
+    ("mit-0", "mit", "mit_0"),
+    ("mit", "mit", "mit"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("bsd-2-clause", "bsd", "bsd_2_clause"),
+    ("bsd-3-clause", "bsd", "bsd_3_clause"),
+    ("bsd-4-clause", "bsd", "bsd_4_clause"),
+    ("isc", "isc", "isc"),
+    ("mpl-1.1", "mpl", "mpl_1_1"),
+    ("mpl-2.0", "mpl", "mpl_2_0"),
+    ("epl-1.0", "epl", "epl_1_0"),
+    ("epl-2.0", "epl", "epl_2_0"),
+    ("cddl-1.0", "cddl", "cddl_1_0"),
+    ("cpl-1.0", "cpl", "cpl_1_0"),
+    ("eupl-1.2", "eupl", "eupl_1_2"),
+    ("artistic-2.0", "artistic", "artistic_2_0"),
+    ("zlib", "zlib", "zlib"),
+    ("bsl-1.0", "bsl", "bsl_1_0"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("ofl-1.1", "ofl", "ofl_1_1"),
+    ("psf-2.0", "psf", "psf_2_0"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("openssl", "openssl", "openssl"),
+    ("ms-pl", "ms", "ms_pl"),
+    ("ms-rl", "ms", "ms_rl"),
+    ("odbl-1.0", "odbl", "odbl_1_0"),
+    ("cc0-1.0", "cc0", "cc0_1_0"),
+    ("cc-by-nc-nd", "cc", "cc_by_nc_nd_[1-4]_[05]"),
+    ("cc-by-nc-sa", "cc", "cc_by_nc_sa_[1-4]_[05]"),
+    ("cc-by-nc", "cc", "cc_by_nc_[1-4]_[05]"),
+    ("cc-by-nd", "cc", "cc_by_nd_[1-4]_[05]"),
+    ("cc-by-sa", "cc", "cc_by_sa_[1-4]_[05]"),
+    ("cc-by", "cc", "cc_by_[1-4]_[05]"),
+)
+_ANY_ID = "(?:" + "|".join(words for _, _, words in IDS) + ")"
+
+#: Certainty, keyword (none: that of the license) and the words around an id: a tag, a further license in it, a grant.
+ID_STATEMENTS = (
+    (1.0, "spdx", "spdx_license_identifier_{}"),
+    (1.0, "spdx", _ANY_ID + "_(?:or|and)_{}"),
+    (0.95, None, "(?:licen[cs]ed|released|distributed|published|available|covered|provided)_under_(?:the_)?(?:terms_of_)?(?:the_)?{}"),
+)
+
 #: How sure a statement is, its name, and the words around a license name, most certain first.
 STATEMENTS = (
     (1.0, "tag", "spdx_license_identifier_{}"),
@@ -124,7 +178,8 @@ def phrase_patterns() -> list[tuple[str, bytes, re.Pattern]]:
 
 
 def all_rules() -> list[Rule]:
-    """Sentences first, then each statement for all names."""
+    """Sentences first, then each statement for all ids, and then for all names."""
     listed = [(label, keyword, words, certainty) for label, keyword, words, certainty in SENTENCES]
+    listed += [(label, own or keyword, around.replace("{}", name), sure) for sure, own, around in ID_STATEMENTS for label, keyword, name in IDS]
     listed += [(label, keyword, around.format(name), sure) for sure, _, around in STATEMENTS for label, keyword, name in NAMES]
     return [Rule(i, label, keyword.encode(), sure, _compiled(words)) for i, (label, keyword, words, sure) in enumerate(listed)]
