@@ -1,7 +1,7 @@
 """Find secrets in texts: assigned passwords, access keys, hex digests and strings of high entropy.
 
 Three kinds follow fixed patterns. Two more look at long unbroken strings: a window slides over
-the characters of one class (hex digits, or letters and digits), and the string is reported if
+each run of one class (hex digits of either case, or letters and digits), and the string is reported if
 the Shannon entropy of a window reaches the class's threshold. The counts of a window are those of
 the one before, with one character more and one less. Strings on the allow-list are left alone,
 and so are strings inside a span that a fixed pattern found.
@@ -29,6 +29,9 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
 #: Unbroken strings to examine.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Runs of hex digits in a candidate; numbers and words are none.
+HEX_RUN = r"[0-9A-Fa-f]{20,}+"
+HEX_MIXED = r"[0-9][A-Fa-f]|[A-Fa-f][0-9]"
 #: Entropy classes: characters, and least bits per character of a window.
 HEX_CLASS = ("0123456789abcdef", 3.0)
 TEXT_CLASS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7)
@@ -119,10 +122,11 @@ def _entropy_kind(string: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)
-    is_hex = string.rlike("^[0-9a-f]+$")
+    runs = F.filter(F.regexp_extract_all(string, F.lit(HEX_RUN), F.lit(0)), lambda r: r.rlike(HEX_MIXED))
+    is_hex = F.exists(runs, lambda r: _highest_entropy(F.lower(r), HEX_CLASS[0]) >= HEX_CLASS[1])
     return (
         F.when(allowed, None)
-        .when(is_hex, F.when(_highest_entropy(string, HEX_CLASS[0]) >= HEX_CLASS[1], 3))
+        .when(is_hex, 3)
         .when(_highest_entropy(string, TEXT_CLASS[0]) >= TEXT_CLASS[1], 4)
     )
 
