@@ -20,6 +20,11 @@ from surgeline.llm.tables import let, written
 
 #: White space that separates words, as a Java character class without its brackets.
 SPACE = r"\x20\x09-\x0D"
+#: Characters of scripts that don't separate words by spaces, with their punctuation, in the same form.
+UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+    r"\x{3000}-\x{303F}\x{30FB}\x{30FC}\x{FF00}-\x{FFEF}"
+)
 #: Windows of this many words are compared to find repeated passages inside a text.
 WINDOW = 8
 MIN_WORDS = 20
@@ -108,6 +113,16 @@ def measures(text: Column) -> Column:
     )
 
 
+def overlong_words(text: Column, n_words: Column) -> Column:
+    """Whether words have more than 20 characters on average.
+
+    Text in scripts without spaces is no word but stands between words, like a space.
+    """
+    apart = f"{UNSPACED}{SPACE}"
+    letters, others = F.length(F.regexp_replace(text, f"[{apart}]+", "")), F.regexp_count(text, F.lit(f"[^{apart}]+"))
+    return (F.length(text) - n_words > 20 * n_words) & (~text.rlike(f"[{UNSPACED}]") | (letters > 20 * others))
+
+
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     """The two rules that always apply: too few words, or too large a part of them repeated."""
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
@@ -124,7 +139,7 @@ def text_rules(text: Column, n_words: Column) -> dict[str, Column]:
         "symbol_noise": symbols(text) * 10 > n_words,
         "exclamations": F.regexp_count(text, F.lit("!")) * 4 > n_words,
         "shouting": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) * 2 > n_words,
-        "word_length": ~(F.length(text) - n_words).between(2 * n_words, 20 * n_words),
+        "word_length": (F.length(text) - n_words < 2 * n_words) | overlong_words(text, n_words),
         "stutter": let(split_words(text), lambda w: F.size(F.filter(w, lambda x, i: x == F.get(w, i + 1))) * 3 > n_words),
         "duplicate_lines": duplicate_lines(text) * 2 > F.size(F.split(text, "\n")),
     }

@@ -38,6 +38,15 @@ def test_quality_keeps_prose_and_all_columns(documents, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_quality_keeps_prose_without_spaces(spark):
+    """Made-up articles of 30 paragraphs, which differ in their first characters, and one text of long strings."""
+    sentences = ("今年の春は例年より暖かく、Python3で書いた記録によると桜も早く咲いた。", "今年春天比往年暖和，城里的樱花也开得更早。", "ปีนี้ฤดูใบไม้ผลิอบอุ่นกว่าทุกปีและดอกไม้บานเร็วขึ้น")
+    rows = [(i, "\n".join(chr(ord(s[0]) + k) + s * 3 for k in range(30))) for i, s in enumerate(sentences)]
+    rows.append((9, "\n".join(f"{k}" + "abcdefghij" * 5 + "春" for k in range(30))))
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_near_duplicates(documents, empty):
     groups = by_id(near_duplicates.group_documents(documents))
     assert [groups[i].component_id for i in (1, 2, 3, 4, 5, 6, 10)] == [1, 1, 1, 4, 5, 6, 1]
