@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables: each takes (spark, tables folder) and returns a DataFrame.
 
 The folder holds ``documents.parquet`` (doc_id, text, source, ...) and, for the jobs that
-need it, ``benchmark.parquet`` (item_id, text). All jobs use the whole tables.
+need them, ``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding). All jobs use the whole tables.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeline.llm import (
     benchmark_overlap,
+    language_id,
     language_model,
     licenses,
     line_duplicates,
@@ -20,6 +22,7 @@ from surgeline.llm import (
     quality,
     secrets,
     token_store,
+    whitening,
 )
 from surgeline.llm.tables import read
 
@@ -75,3 +78,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document: counts by kind, and their places."""
     return secrets.secret_report(read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; ``held_out`` marks the rest."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    profiles = language_id.learn_profiles(docs.where(~held_out))
+    return language_id.identify(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding; a deviation too large for a whole number is null."""
+    whitened = whitening.whiten(read(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
