@@ -6,7 +6,8 @@ A-Z case. The hashes of all windows are broadcast, documents are scanned with ro
 and each hit is confirmed by comparing the words themselves. Documents are never shuffled.
 
 The broadcast is bounded: windows come in parts of at most ``PART_WINDOWS``, and a benchmark
-with more parts costs one more pass for each, in the same stage.
+with more parts costs one more pass for each, over documents written in between. Repeated rows
+are judged one by one, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -147,6 +148,8 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, ke
         text = keep_text or k < parts - 1
         schema = out.schema if text else out.select("doc", "found").schema
         out = out.mapInArrow(_scan(spark.sparkContext.broadcast(part), text), schema)
+        if k < parts - 1:  # so that a task never holds two parts at once
+            out = written(out, "benchmark-part")
     return out
 
 

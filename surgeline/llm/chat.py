@@ -23,7 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from surgeline.llm.turns import in_order
 
 OPEN, CLOSE = "<turn>", "</turn>"
 LEARNED_ROLE = "assistant"
@@ -90,11 +91,10 @@ def _format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Parts of formatted conversations; ordered by (shard, part), those of one give its whole text.
 
-    Turns are ordered by turn, null first; equal ones by role and text.
+    Turns are ordered by turn, null first; equal ones by role and text. Repeated rows are turns of their own,
+    other columns are ignored, and an empty table gives no parts.
     """
-    order = [F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text"]
-    keys = ["conv_id", "turn", "role", "text"]
-    return turns.select(*order).repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_format_batches, PARTS)
+    return in_order(turns).mapInArrow(_format_batches, PARTS)
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:

@@ -213,4 +213,4 @@ def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The documents that stay, one of each group, with all their columns."""
     gone = group_documents(docs, shingle_words, similarity).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("gone"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")

@@ -19,14 +19,15 @@ def by_id(df):
 
 def test_quality_measures_match_a_plain_count(documents):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
+    symbols = re.compile(r"[#*$%&|<>]")
     for i, row in by_id(quality.measured_documents(documents)).items():
         words = SPACED.findall(texts[i])
         windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
         counts = Counter(windows)
         covered = {k + j for k, w in enumerate(windows) if counts[w] > 1 for j in range(8)}
         lines = [x for x in texts[i].split("\n") if SPACED.search(x)]
-        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered),
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(symbols.findall(texts[i])), len(lines) - len(set(lines)), len(covered),
         )
         assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
