@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from surgeline.config import fresh_dir, output_dir, output_root
 from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
-from surgeline.operators import areas, quality, series, summary, views
-from surgeline.plans import ingest, rebuild
+from surgeline.operators import areas, quality, series, summary, trends, views
+from surgeline.plans import ingest, rebuild, revisions
 from surgeline.sources import io, reports
-from surgeline.sources.tables import area_searches, case_counts, report_files, report_lines
+from surgeline.sources.tables import area_searches, case_counts, relay_files, relay_lines, report_files, report_lines
 
 
 # Typed feed: daily aggregates -------------------------------------------------
@@ -153,6 +153,22 @@ def trailing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.trailing_rates(series.growth_series(case_counts(spark, tables_dir)))
 
 
+def smoothed_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.smoothed_series(case_counts(spark, tables_dir))
+
+
+def growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.growth_forecast(case_counts(spark, tables_dir))
+
+
+def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.growth_phases(case_counts(spark, tables_dir))
+
+
+def stage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.stage_comparison(case_counts(spark, tables_dir))
+
+
 def locale_series_scoped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.locale_series_scoped(case_counts(spark, tables_dir))
 
@@ -190,6 +206,11 @@ def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.batch_search(area_searches(spark, tables_dir), country, locale, published_rows=rows)
 
 
+def search_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, country, locale = _tables(spark, tables_dir)
+    return views.search_suggestions(area_searches(spark, tables_dir), country, locale)
+
+
 def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, country, locale = _tables(spark, tables_dir)
     return views.search_terms(country, locale)
@@ -258,6 +279,15 @@ def feed_daily_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.feed_daily_status(files, judged)
 
 
+def count_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.count_vintages(report_files(spark, tables_dir), report_lines(spark, tables_dir))
+
+
+def feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    main = report_files(spark, tables_dir), report_lines(spark, tables_dir)
+    return revisions.feed_agreement([main, (relay_files(spark, tables_dir), relay_lines(spark, tables_dir))])
+
+
 def build_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed files: writes the base by day, the verdicts and the calendar."""
     files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
@@ -355,10 +385,7 @@ def union_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted report lines projected to the five base columns, before name cleaning."""
-    files, lines, judged = _judged(spark, tables_dir)
-    n_files = files.count()
-    bound = reports.bound_lines(lines, reports.file_headers(lines), n_files)
-    return reports.project_base(bound, reports.accepted_files(judged), n_files)
+    return ingest.accepted_base(report_files(spark, tables_dir), report_lines(spark, tables_dir), clean=False).drop("feed")
 
 
 def skip_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

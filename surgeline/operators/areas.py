@@ -38,8 +38,9 @@ def area_members(
     levels: Sequence[str] = (WORLD, COUNTRY, LOCALE),
     parent: str = PARENT_COUNTRY,
     clean: bool = True,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per (base row, area it belongs to): level, area, marks, day, confirmed.
+    """One row per (base row, area it belongs to): ``keys``, level, area, marks, day, confirmed.
 
     Levels: ``world`` (every row), ``country`` (non-null country), ``locale``
     (non-null province of a parent-country row) and ``locale_all`` (non-null
@@ -63,8 +64,8 @@ def area_members(
             entries.append(_membership(LOCALE_ALL, province, province.isNotNull(), is_parent))
         else:
             raise ValueError(f"unknown area level {level!r}")
-    exploded = base.select(F.explode(F.array(*entries)).alias("m"), "day", "confirmed")
-    return exploded.where(F.col("m").isNotNull()).select("m.level", "m.area", "m.marks", "day", "confirmed")
+    exploded = base.select(*keys, F.explode(F.array(*entries)).alias("m"), "day", "confirmed")
+    return exploded.where(F.col("m").isNotNull()).select(*keys, "m.level", "m.area", "m.marks", "day", "confirmed")
 
 
 def area_daily(
@@ -72,16 +73,17 @@ def area_daily(
     levels: Sequence[str] = (WORLD, COUNTRY, LOCALE),
     parent: str = PARENT_COUNTRY,
     clean: bool = True,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Cumulative count per level, area and day with rows.
+    """Cumulative count per level, area and day with rows, and per value of the columns ``keys``.
 
-    Columns: level, area, day, confirmed (null adds 0, an all-null day is 0,
+    Columns: ``keys``, level, area, day, confirmed (null adds 0, an all-null day is 0,
     repeated rows add) and marks (the area-day has a row that makes the area
     active).
     """
     return (
-        area_members(base, levels, parent, clean)
-        .groupBy("level", "area", "day")
+        area_members(base, levels, parent, clean, keys)
+        .groupBy(*keys, "level", "area", "day")
         .agg(
             F.coalesce(F.sum("confirmed"), F.lit(0)).cast("bigint").alias("confirmed"),
             F.max(F.col("marks").cast("int")).alias("marks"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surgeline.functions.names import fold_name
 from surgeline.functions.rows import number_rows
 from surgeline.operators.summary import COUNTRY_TABLE_SQL, LOCALE_TABLE_SQL
 from surgeline.functions.text import double_text, integer_text
@@ -116,6 +117,26 @@ def batch_search(
     return by_term.unionByName(by_reset)
 
 
+def search_suggestions(searches: DataFrame, country: DataFrame, locale: DataFrame) -> DataFrame:
+    """Searches that found nothing, by scope and exact term, with the published names they probably meant.
+
+    A name is suggested if it equals the term once both are trimmed, composed and in lower case. Searches are
+    counted first, so names are folded and compared once per different term.
+    """
+    terms = searches.groupBy("scope", "term").agg(
+        F.count(F.lit(1)).alias("searches"), F.max("searched_at").alias("last_searched_at")
+    )
+    published = tagged(country, COUNTRY).unionByName(tagged(locale, LOCALE)).select(F.col("breakdown").alias("scope"), F.col("area").alias("suggestion"))
+    found = published.select("scope", F.lower("suggestion").alias("found")).distinct()
+    typed = terms.where(F.col("term").isNotNull()).withColumn("found", F.lower("term"))
+    failed = typed.join(found, ["scope", "found"], "left_anti").drop("found")
+    # A cleared box shows the whole table, so it only finds nothing if there is no table.
+    cleared = terms.where(F.col("term").isNull()).join(found.select("scope").distinct(), "scope", "left_anti")
+    failed = failed.unionByName(cleared).withColumn("folded", fold_name(F.col("term")))
+    known = published.distinct().withColumn("folded", fold_name(F.col("suggestion")))
+    return failed.join(known, ["scope", "folded"], "left").select("scope", "term", "suggestion", "searches", "last_searched_at")
+
+
 def search_terms(country: DataFrame, locale: DataFrame) -> DataFrame:
     """Autocomplete list: each published key and its lower-case form, duplicates kept."""
     keys = (
@@ -180,6 +201,19 @@ SELECT s.search_id, s.scope, p.area
 FROM area_searches s JOIN pub p ON p.breakdown = s.scope AND (s.term IS NULL OR lower(s.term) = lower(p.area))
 """
 
+# White space that surrounds typed terms; DuckDB's trim takes the characters to remove.
+SEARCH_SUGGESTIONS_SQL = _PUBLISHED + """,
+failed AS (
+  SELECT scope, term, CAST(count(*) AS BIGINT) AS searches, max(searched_at) AS last_searched_at
+  FROM area_searches s
+  WHERE NOT EXISTS (SELECT 1 FROM pub p WHERE p.breakdown = s.scope AND (s.term IS NULL OR lower(s.term) = lower(p.area)))
+  GROUP BY scope, term
+)
+SELECT f.scope, f.term, p.area AS suggestion, f.searches, f.last_searched_at
+FROM failed f LEFT JOIN (SELECT DISTINCT breakdown, area FROM pub) p
+  ON p.breakdown = f.scope AND lower(nfc_normalize(trim(p.area, chr(9) || chr(10) || chr(13) || ' '))) = lower(nfc_normalize(trim(f.term, chr(9) || chr(10) || chr(13) || ' ')))
+"""
+
 SEARCH_TERMS_SQL = _PUBLISHED + """
 SELECT breakdown, area, 'original' AS form, area AS term FROM (SELECT DISTINCT breakdown, area FROM pub)
 UNION ALL

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from surgeline import schemas
+from surgeline.config import fresh_dir
 from surgeline.functions.text import double_text
 from surgeline.sources.reports import ACCEPTED, bounded_broadcast
 
@@ -108,6 +109,13 @@ def scan_base(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.schema(schemas.BASE).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared output root and read it back, so that it is computed once."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Parsed rows of the ingest: every dated file's rows under day=/file_id= folders.
 
 

@@ -179,18 +179,19 @@ def bound_lines(lines: DataFrame, headers: DataFrame, header_bound: int) -> Data
     )
 
 
-def parsed_rows(bound: DataFrame, dated: DataFrame, file_bound: int) -> DataFrame:
-    """Bound lines of dated files as typed, cleaned base rows plus their verdict evidence.
+def parsed_rows(bound: DataFrame, dated: DataFrame, file_bound: int, clean: bool = True) -> DataFrame:
+    """Bound lines of dated files as typed base rows plus their verdict evidence; names are cleaned unless told not to.
 
     One parse serves both the verdicts (``parsed_stats``) and the base: the
     base is these rows restricted to accepted files.
     """
+    country, province = null_token(F.col("country_region")), null_token(F.col("province_state"))
     joined = bound.join(bounded_broadcast(dated, file_bound), "file_id")
     return joined.select(
         "file_id",
         "line_no",
-        clean_country(null_token(F.col("country_region"))).alias("country_region"),
-        clean_province(null_token(F.col("province_state"))).alias("province_state"),
+        (clean_country(country) if clean else country).alias("country_region"),
+        (clean_province(province) if clean else province).alias("province_state"),
         null_token(F.col("admin2")).alias("admin2"),
         "day",
         count_value(F.col("confirmed")).alias("confirmed"),
@@ -376,18 +377,6 @@ def accepted_rows(bound: DataFrame, accepted: DataFrame, file_bound: int) -> Dat
     )
 
 
-def project_base(bound: DataFrame, accepted: DataFrame, file_bound: int) -> DataFrame:
-    """Accepted lines as the five base columns, null tokens applied, names not yet cleaned."""
-    joined = bound.join(bounded_broadcast(accepted, file_bound), "file_id")
-    return joined.select(
-        null_token(F.col("country_region")).alias("country_region"),
-        null_token(F.col("province_state")).alias("province_state"),
-        null_token(F.col("admin2")).alias("admin2"),
-        "day",
-        count_value(F.col("confirmed")).alias("confirmed"),
-    )
-
-
 def build_base(files: DataFrame, lines: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """The cleaned base table: one row per data line of every accepted file."""
     n_files = files.count()

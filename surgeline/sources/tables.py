@@ -11,6 +11,8 @@ _SCHEMAS = {
     "report_files": schemas.REPORT_FILES,
     "report_lines": schemas.REPORT_LINES,
     "area_searches": schemas.AREA_SEARCHES,
+    "relay_files": schemas.REPORT_FILES,
+    "relay_lines": schemas.REPORT_LINES,
 }
 
 
@@ -40,3 +42,11 @@ def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "area_searches")
+
+
+def relay_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "relay_files")
+
+
+def relay_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "relay_lines")

@@ -63,15 +63,15 @@ def name_day(path: str):
         return name, None
 
 
-def load(tables_dir: str):
+def load(tables_dir: str, kind: str = "report"):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     files = con.execute(
-        f"SELECT file_id, feed, path, arrived_at FROM read_parquet('{Path(tables_dir) / 'report_files.parquet'}')"
+        f"SELECT file_id, feed, path, arrived_at FROM read_parquet('{Path(tables_dir) / f'{kind}_files.parquet'}')"
     ).fetchall()
     lines = defaultdict(list)
     for fid, no, text in con.execute(
-        f"SELECT file_id, line_no, line FROM read_parquet('{Path(tables_dir) / 'report_lines.parquet'}') ORDER BY 1, 2"
+        f"SELECT file_id, line_no, line FROM read_parquet('{Path(tables_dir) / f'{kind}_lines.parquet'}') ORDER BY 1, 2"
     ).fetchall():
         lines[fid].append((no, text))
     return files, lines

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_bag, duck_rows, spark_rows
 from surgeline import jobs
-from surgeline.operators import areas, quality, series, summary, views
+from surgeline.operators import areas, quality, series, summary, trends, views
 from surgeline.sources import reports
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
     "sort_by_current": (jobs.sort_by_current, summary.SORT_BY_CURRENT_SQL),
     "union_world_row": (jobs.union_world_row, summary.UNION_WORLD_ROW_SQL),
     "period_deltas": (jobs.period_deltas, summary.PERIOD_DELTAS_SQL),
+    "growth_phases": (jobs.growth_phases, trends.GROWTH_PHASES_SQL),
+    "stage_comparison": (jobs.stage_comparison, trends.STAGE_COMPARISON_SQL),
+    "search_suggestions": (jobs.search_suggestions, views.SEARCH_SUGGESTIONS_SQL),
     "growth_rates": (jobs.growth_rates, summary.GROWTH_RATES_SQL),
     "growth_factors": (jobs.growth_factors, summary.GROWTH_FACTORS_SQL),
     "round_ratio": (jobs.round_ratio, summary.ROUND_RATIO_SQL),
