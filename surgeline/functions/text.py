@@ -53,9 +53,8 @@ def count_value(text: Column) -> Column:
 
 
 def bad_count(text: Column) -> Column:
-    """True for a count field that is neither a null token nor a whole number."""
-    cleaned = null_token(text)
-    return cleaned.isNotNull() & ~cleaned.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    """True for a count field that is neither a null token nor a whole number that fits a BIGINT."""
+    return null_token(text).isNotNull() & count_value(text).isNull()
 
 
 def integer_text(value: Column) -> Column:

@@ -94,12 +94,12 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country summary, written as the current country table."""
-    return rebuild.publish_table(spark, summary.country_table(case_counts(spark, tables_dir)), output_dir(spark, "country_table"))
+    return rebuild.publish_summary(spark, summary.country_table(case_counts(spark, tables_dir)), output_dir(spark, "country_table"))
 
 
 def locale_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The locale summary, written as the current locale table."""
-    return rebuild.publish_table(spark, summary.locale_table(case_counts(spark, tables_dir)), output_dir(spark, "locale_table"))
+    return rebuild.publish_summary(spark, summary.locale_table(case_counts(spark, tables_dir)), output_dir(spark, "locale_table"))
 
 
 def focus_days(spark: SparkSession, tables_dir: str) -> DataFrame:

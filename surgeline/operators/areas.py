@@ -91,26 +91,18 @@ def area_daily(
     )
 
 
-def with_calendar_world(daily: DataFrame, calendar: DataFrame | None) -> DataFrame:
-    """Give World a row on every calendar day, 0 where no base row exists.
+def with_calendar_rows(base: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """Add a row without names and with count 0 for each calendar day, so that World has a row on all of them.
 
-    With the calendar taken from the base itself this changes nothing; with an
-    accepted-file calendar it adds header-only days.
+    With the calendar taken from the base itself this changes no sum; with one of accepted files it adds the
+    days on which all of them hold only a header.
     """
     if calendar is None:
-        return daily
-    world = (
-        calendar.select("day")
-        .join(daily.where(F.col("level") == WORLD).select("day", "confirmed"), "day", "left")
-        .select(
-            F.lit(WORLD).alias("level"),
-            F.lit(WORLD_NAME).alias("area"),
-            "day",
-            F.coalesce("confirmed", F.lit(0)).cast("bigint").alias("confirmed"),
-            F.lit(1).alias("marks"),
-        )
-    )
-    return daily.where(F.col("level") != WORLD).unionByName(world)
+        return base
+    columns = ["country_region", "province_state", "day", "confirmed"]
+    nothing = F.lit(None).cast("string")
+    days = calendar.select(nothing.alias(columns[0]), nothing.alias(columns[1]), "day", F.lit(0).cast("bigint").alias(columns[3]))
+    return base.select(*columns).unionByName(days)
 
 
 def world_daily(base: DataFrame) -> DataFrame:

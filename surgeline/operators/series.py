@@ -25,7 +25,7 @@ from surgeline.operators.areas import (
     WORLD_NAME,
     area_daily,
     area_window,
-    with_calendar_world,
+    with_calendar_rows,
 )
 
 SERIES_COLUMNS = ("day", "confirmed", "new", "growth_rate", "new_weekly", "growth_rate_weekly")
@@ -87,9 +87,9 @@ def growth_series(
 
     A locale's count sums every row with that province name, in any country;
     it is active when a parent-country row names it on the latest day.
-    ``calendar`` overrides the base's days (World then has a row on each).
+    ``calendar`` has further days on which World has a row.
     """
-    daily = with_calendar_world(area_daily(base, [WORLD, COUNTRY, LOCALE_ALL], parent), calendar)
+    daily = area_daily(with_calendar_rows(base, calendar), [WORLD, COUNTRY, LOCALE_ALL], parent)
     cal = calendar if calendar is not None else base.select("day")
     return growth_series_from_daily(daily, cal)
 

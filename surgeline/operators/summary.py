@@ -35,7 +35,7 @@ from surgeline.operators.areas import (
     WORLD,
     area_daily,
     area_window,
-    with_calendar_world,
+    with_calendar_rows,
 )
 from surgeline.operators.sql_parts import CLEAN, LEVELS, ieee
 from surgeline.schemas import ACCELERATION_COUNTS, ACCELERATION_RATIOS, SUMMARY_COLUMNS
@@ -196,7 +196,7 @@ def summary_rows(
     exchange). ``calendar`` (a ``day`` column) overrides the distinct days of
     the base; World then has a row, possibly 0, on each of its days.
     """
-    daily = with_calendar_world(area_daily(base, [WORLD, COUNTRY, LOCALE], parent), calendar)
+    daily = area_daily(with_calendar_rows(base, calendar), [WORLD, COUNTRY, LOCALE], parent)
     cal = calendar if calendar is not None else base.select("day")
     return summary_rows_from_daily(daily, cal)
 

@@ -5,8 +5,8 @@ Report lines are scanned three times and parsed once:
 1. line 1 of every file gives its header positions (one small row per file,
    materialised in the shared checkpoint folder and reused);
 2. every data line of every dated file is parsed, bound to its header,
-   cleaned and typed, and written with its verdict evidence (too many fields,
-   an open quote, a bad count) under ``day=/file_id=`` folders;
+   cleaned and typed, and written by day with its verdict evidence (too many
+   fields, an open quote, a bad count);
 3. the per-file verdicts are aggregated from the written columns, which is a
    cheap columnar read, not a second parse;
 4. the lines of rejected files are copied to the quarantine;
@@ -45,8 +45,9 @@ def parse_into(
     base_path: str,
     file_bound: int,
     start: dt.date = START_DAY,
+    batch: int = 0,
 ) -> DataFrame:
-    """Parse the dated files' lines once and write them into their base folders.
+    """Parse the dated files' lines once and write them as the rows of one batch.
 
     Returns the files' header rows, materialised in the shared checkpoint
     folder so that the verdicts reuse them without another scan.
@@ -55,7 +56,7 @@ def parse_into(
     headers = reports.file_headers(lines).checkpoint()
     bound = reports.bound_lines(lines, headers, file_bound)
     parsed = reports.parsed_rows(bound, reports.dated_files(files, start), file_bound)
-    io.write_file_rows(parsed, base_path)
+    io.write_file_rows(parsed, base_path, batch)
     return headers
 
 
@@ -122,5 +123,5 @@ def ingest_reports(
     checks = checks_from_store(spark, files, lines, headers, parsed, n_files)
     verdicts, calendar = publish_verdicts(spark, checks, lines, out_dir, n_files, start)
     accepted = io.read_file_rows(spark, parsed, verdicts, n_files)
-    base = io.replace_days(spark, accepted, calendar, f"{out_dir}/base")
+    base = io.write_days(accepted, f"{out_dir}/base")
     return IngestResult(base=base, verdicts=verdicts, calendar=calendar, file_count=n_files, headers=headers)

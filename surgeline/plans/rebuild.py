@@ -47,12 +47,17 @@ def mark_current(spark: SparkSession, out_root: str, run: str) -> None:
     marker.write.mode("errorifexists").text(f"{run}/_complete")
 
 
-def publish_table(spark: SparkSession, table: DataFrame, out_root: str) -> DataFrame:
-    """Write a table as the current one under ``out_root``, and read it back."""
+def ordered_summary(table: DataFrame) -> DataFrame:
+    """A summary table by current count, descending; areas with equal counts by name."""
+    return table.orderBy(F.desc("current_day"), table.columns[0])
+
+
+def publish_summary(spark: SparkSession, table: DataFrame, out_root: str) -> DataFrame:
+    """Write a summary table as the current one under ``out_root``, and read it back in order."""
     run = new_run_dir(out_root)
     table.write.parquet(f"{run}/table")
     mark_current(spark, out_root, run)
-    return spark.read.schema(table.schema).parquet(f"{run}/table")
+    return ordered_summary(spark.read.schema(table.schema).parquet(f"{run}/table"))
 
 
 def _limit_to(files: DataFrame, as_of: dt.date | None) -> DataFrame:
@@ -70,29 +75,21 @@ def check_history(calendar: DataFrame, need: int = max(FOCUS_POSITIONS.values())
     return days
 
 
-def publish_outputs(spark: SparkSession, base: DataFrame, calendar: DataFrame, run: str) -> DataFrame:
-    """Summary tables, growth series and per-area chart data of one base; returns the country table.
-
-    The base is aggregated once, to every area level and day (a table of
-    areas times days, far smaller than the base), which is written and then
-    feeds both summary tables and the growth series.
-    """
+def all_levels_daily(base: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Counts per area and day at every level that an output needs: areas times days, far fewer rows than the base."""
     levels = [areas.WORLD, areas.COUNTRY, areas.LOCALE, areas.LOCALE_ALL]
-    daily = areas.with_calendar_world(areas.area_daily(base, levels), calendar)
-    daily.write.mode("overwrite").parquet(f"{run}/area_daily")
-    daily = spark.read.parquet(f"{run}/area_daily")
+    return areas.area_daily(areas.with_calendar_rows(base, calendar), levels)
+
+
+def publish_outputs(spark: SparkSession, daily: DataFrame, calendar: DataFrame, run: str) -> DataFrame:
+    """Summary tables, growth series and per-area chart data from ``all_levels_daily``; returns the country table."""
     rows = summary.summary_rows_from_daily(daily, calendar)
     country = summary.country_rows_table(rows)
     locale = summary.locale_rows_table(rows)
     country.write.mode("overwrite").parquet(f"{run}/country_table")
     locale.write.mode("overwrite").parquet(f"{run}/locale_table")
-    country = spark.read.parquet(f"{run}/country_table")
-    locale = spark.read.parquet(f"{run}/locale_table")
-    io.publish_summary_csv(
-        country.orderBy(F.desc("current_day"), "country_region"),
-        locale.orderBy(F.desc("current_day"), "locale"),
-        f"{run}/csv",
-    )
+    country = ordered_summary(spark.read.parquet(f"{run}/country_table"))
+    io.publish_summary_csv(country, spark.read.parquet(f"{run}/locale_table"), f"{run}/csv")
     growth = series.growth_series_from_daily(daily, calendar)
     growth.write.mode("overwrite").parquet(f"{run}/growth_series")
     growth = spark.read.parquet(f"{run}/growth_series")
@@ -118,7 +115,9 @@ def full_rebuild(
     run = new_run_dir(out_root)
     ingested = ingest.ingest_reports(spark, files, lines, run)
     check_history(ingested.calendar)
-    country = publish_outputs(spark, ingested.base, ingested.calendar.select("day"), run)
+    calendar = ingested.calendar.select("day")
+    all_levels_daily(ingested.base, calendar).write.parquet(f"{run}/area_daily")
+    country = publish_outputs(spark, spark.read.parquet(f"{run}/area_daily"), calendar, run)
     mark_current(spark, out_root, run)
     return country
 
@@ -169,7 +168,7 @@ def merge_base_days(
 
     later_ids = later.select("file_id")
     later_lines = lines.join(reports.bounded_broadcast(later_ids, n_files), "file_id", "left_semi")
-    later_headers = ingest.parse_into(spark, later, later_lines, parsed, n_files)
+    later_headers = ingest.parse_into(spark, later, later_lines, parsed, n_files, batch=1)
     headers = first.headers.unionByName(later_headers)
     checks = ingest.checks_from_store(spark, files, lines, headers, parsed, n_files)
     verdicts, _ = ingest.publish_verdicts(spark, checks, lines, run, n_files)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -116,32 +116,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Parsed rows of the ingest: every dated file's rows under day=/file_id= folders.
+# Parsed rows of the ingest: those of each batch of landed files under a folder of their own, by day.
 
 
-# Lines per output file of the stored base; a landed file larger than this is
-# written by several tasks in parallel.
-LINES_PER_WRITE = 1_000_000
+def write_file_rows(rows: DataFrame, path: str, batch: int) -> None:
+    """Write the rows of one batch of landed files, by day; writing it again replaces only its own rows."""
+    _by_day(rows.drop("line_no")).mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
-def write_file_rows(rows: DataFrame, path: str) -> None:
-    """Add the rows of newly landed files under ``day=/file_id=`` folders.
-
-    Only the folders of the files in ``rows`` are written (dynamic partition
-    overwrite), so untouched days are never rewritten. Rows are grouped by file
-    and by blocks of ``LINES_PER_WRITE`` line numbers before writing: each file
-    becomes a few well-sized output files, and one huge file is split over many
-    tasks instead of funnelling into one. ``rows`` carries ``line_no``.
-    """
-    chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE))
-    (
-        rows.repartition("day", "file_id", chunk)
-        .drop("line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "file_id")
-        .parquet(path)
-    )
+def _by_day(rows: DataFrame) -> DataFrameWriter:
+    """A writer of one folder per day. The adaptive planner splits a day that is too large for one task."""
+    return rows.hint("rebalance", "day").write.partitionBy("day")
 
 
 # Stored rows of the ingest: base columns, verdict evidence, and the file's id.
@@ -164,9 +149,8 @@ def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_file_rows(spark: SparkSession, path: str, verdicts: DataFrame, file_bound: int) -> DataFrame:
     """Parsed rows of the files whose verdict is accepted, as base rows.
 
-    A revised landing supersedes its path's earlier file, whose folder stays on
-    disk but is no longer read; ``file_id`` is a partition column, so the
-    filter prunes whole folders.
+    A revised landing supersedes its path's earlier file, whose rows stay on disk but
+    are no longer taken. Rows lie by day, so a join with some days reads only these.
     """
     stored = read_stored_rows(spark, path)
     accepted = verdicts.where(F.col("verdict") == ACCEPTED).select("file_id")
@@ -174,23 +158,29 @@ def read_file_rows(spark: SparkSession, path: str, verdicts: DataFrame, file_bou
     return kept.select(*schemas.BASE.fieldNames())
 
 
-def replace_days(spark: SparkSession, base: DataFrame, days: DataFrame, path: str) -> DataFrame:
-    """Write the rows of ``base`` on the given days under ``day=`` folders, replacing these days only.
+def write_days(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows under ``day=`` folders of a new path, and read them back."""
+    _by_day(rows).parquet(path)
+    return read_days(rows.sparkSession, path, rows.schema)
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, days: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` on the given days under ``day=`` folders, replacing these days only.
 
-    A day that has no row left gets an empty file in place of its old ones. Rows are
-    gathered by day, and the adaptive planner splits a day that is too large for one task.
+    A day that has no row left gets an empty file in place of its old ones.
     """
-    mine = base.join(F.broadcast(days.select("day").distinct()), "day", "left_semi")
-    mine.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    emptied = days.select("day").distinct().join(base.select("day").distinct(), "day", "left_anti").collect()
+    days = days.select("day").distinct()
+    mine = rows.join(F.broadcast(days), "day", "left_semi").select(*rows.columns)
+    _by_day(mine).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    emptied = days.join(mine.select("day").distinct(), "day", "left_anti").collect()
     for row in emptied:  # days of the calendar, so few
         mine.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={row.day}")
-    return read_days(spark, path)
+    return read_days(spark, path, rows.schema)
 
 
-def read_days(spark: SparkSession, path: str) -> DataFrame:
-    """A base stored by day, with the base columns in order."""
-    return spark.read.schema(schemas.BASE).parquet(path).select(*schemas.BASE.fieldNames())
+def read_days(spark: SparkSession, path: str, schema: StructType = schemas.BASE) -> DataFrame:
+    """A table stored by day, with its columns in order; by default a base."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_series_by_area(points: DataFrame, out_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ Landings arrive as rows of a file-backed stream (one ``report_files`` row per
 landed file, in arrival order). Each micro-batch, in ``foreachBatch``:
 
 1. parses its own files only, once: their lines are found by a join with the
-   batch and written under ``day=/file_id=`` folders, which a replay overwrites;
+   batch and written to its own folder by day, which a replay overwrites;
 2. checks those files from the written rows and rewrites its own
    ``batch_id=`` partition of the check log (idempotent on replay);
 3. re-derives every verdict from the check log (a later landing supersedes
    its path's earlier file) and writes the snapshot, then rewrites the days of
-   the base that its files name;
+   the base that its files name, and sums every area's counts for these days;
 4. quarantines the lines of the files that are rejected now, and rewrites the
    accepted calendar and the per-day totals;
-5. optionally republishes every summary output from the whole stored base,
-   since one late file can move focus days, peaks and any area's history;
+5. optionally republishes every summary output from the stored daily sums, since
+   one late file can move focus days, peaks and any area's history; the base, which
+   is far larger, is only read for the batch's days;
    a batch that leaves the set of accepted files unchanged (only rejected,
    ignored or superseded-and-rejected landings) publishes nothing new.
 
@@ -45,6 +46,7 @@ class LandingStore:
         self.verdicts = f"{self.root}/file_verdicts"
         self.parsed = f"{self.root}/parsed"
         self.base = f"{self.root}/base"
+        self.area_daily = f"{self.root}/area_daily"
         self.rejected = f"{self.root}/rejected_lines"
         self.quarantine = f"{self.root}/quarantine"
         self.calendar = f"{self.root}/accepted_calendar"
@@ -69,7 +71,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
         return
     ids = reports.bounded_broadcast(batch.select("file_id").distinct(), n_batch)
     batch_lines = lines.join(ids, "file_id", "left_semi")
-    headers = ingest.parse_into(spark, batch, batch_lines, store.parsed, n_batch)
+    headers = ingest.parse_into(spark, batch, batch_lines, store.parsed, n_batch, batch=batch_id)
     checks = ingest.checks_from_store(spark, batch, batch_lines, headers, store.parsed, n_batch)
     (
         checks.withColumn("batch_id", F.lit(batch_id))
@@ -85,7 +87,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     n_files = verdicts.count()
 
     accepted = io.read_file_rows(spark, store.parsed, verdicts, n_files)
-    io.replace_days(spark, accepted, reports.dated_files(batch).select("day"), store.base)
+    days = reports.dated_files(batch).select("day").distinct()
+    base = io.replace_days(spark, accepted, days, store.base)
+    sum_days(spark, base, reports.accepted_calendar(verdicts), days, store)
     mine = verdicts.join(ids, "file_id", "left_semi")
     rejected = reports.quarantined_lines(mine, batch_lines, n_batch).withColumn("batch_id", F.lit(batch_id))
     (
@@ -105,11 +109,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
         republish(spark, store, verdicts, n_files)
 
 
+def sum_days(spark: SparkSession, base: DataFrame, calendar: DataFrame, days: DataFrame, store: LandingStore) -> None:
+    """Bring the stored counts per area and day up to date for ``days``, reading only these days of the base."""
+    touched, accepted = (rows.join(F.broadcast(days), "day", "left_semi") for rows in (base, calendar))
+    io.replace_days(spark, rebuild.all_levels_daily(touched, accepted), days, store.area_daily)
+
+
 def _published_files(spark: SparkSession, store: LandingStore) -> DataFrame | None:
     """Accepted file ids behind the latest completed refresh, or None before the first."""
     try:
         run = rebuild.current_run(spark, store.outputs)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if run is None else spark.read.parquet(f"{run}/accepted_files")
 
@@ -128,9 +140,8 @@ def republish(spark: SparkSession, store: LandingStore, verdicts: DataFrame, n_f
     calendar = reports.accepted_calendar(verdicts)
     if calendar.count() < max(FOCUS_POSITIONS.values()):
         return False
-    base = store.read_base(spark)
     run = rebuild.new_run_dir(store.outputs)
-    rebuild.publish_outputs(spark, base, calendar.select("day"), run)
+    rebuild.publish_outputs(spark, spark.read.parquet(store.area_daily), calendar.select("day"), run)
     accepted.write.mode("overwrite").parquet(f"{run}/accepted_files")
     rebuild.mark_current(spark, store.outputs, run)
     return True
@@ -173,7 +184,7 @@ def run_ingest_stream(
 
 def current_country_table(spark: SparkSession, store: LandingStore) -> DataFrame:
     """The country table of the latest published refresh."""
-    return spark.read.parquet(f"{rebuild.current_run(spark, store.outputs)}/country_table")
+    return rebuild.ordered_summary(spark.read.parquet(f"{rebuild.current_run(spark, store.outputs)}/country_table"))
 
 
 def run_search_stream(
@@ -184,13 +195,13 @@ def run_search_stream(
     sink: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Answer streamed searches against fixed published tables; return all answers.
+    """Answer streamed searches against fixed published tables, which are counted first; return all answers.
 
     The published tables are static sides of stream-static joins; the file
     sink with a checkpoint writes each batch's answers exactly once, so a
     restart never answers a search twice.
     """
-    answers = views.batch_search(searches, country, locale)
+    answers = views.batch_search(searches, country, locale, published_rows=country.count() + locale.count())
     query = (
         answers.writeStream.format("parquet")
         .option("path", sink)

@@ -93,7 +93,7 @@ def bound(header: list[str], fields: list[str]) -> dict:
 
 
 def whole_count(text):
-    return text is not None and text not in NULLS and re.fullmatch(r"[+-]?\d+(\.0*)?", text) is not None
+    return text is not None and text not in NULLS and re.fullmatch(r"[+-]?\d+(\.0*)?", text) is not None and abs(count(text)) < 2**63
 
 
 def verdicts(tables_dir: str) -> dict[int, dict]:

@@ -37,6 +37,33 @@ def test_folder_gives_the_lines_it_holds(spark, tmp_path):
     )
 
 
+def test_folder_reads_every_report_file(spark, tmp_path):
+    """Made-up reports under awkward names: hidden folders, signs that paths escape, other line ends, and an empty file."""
+    header = "Province/State,Country/Region,Confirmed"
+    texts = {
+        "_late/01-22-2020.csv": f"{header}\nP,A,1\n", ".x/01-23-2020.csv": f"{header}\r\nP,A,2\r\n", "100%/01-24-2020.csv": f"{header}\nP,A\rB,3\n",
+        "a b+c/[1]*/01-25-2020.csv": f"{header}\nP,A,4", "é%20/01-26-2020.csv": f"{header}\nP,A,5\n", "01-27-2020.csv": "", "_notes.csv": "x\n",
+    }
+    for name, text in texts.items():
+        target = tmp_path / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(text.encode())
+    (tmp_path / "README.md").write_text("no report")
+    for folder in (str(tmp_path), f"file://{tmp_path}"):
+        files, lines = report_tables(spark, folder)
+        judged = reports.judged_files(files, lines)
+        verdicts = {r.path.removeprefix(f"{tmp_path}/"): (r.verdict, r.reason) for r in judged.collect()}
+        expected = dict.fromkeys(texts, ("accepted", None)) | {"01-27-2020.csv": ("rejected", "missing_column"), "_notes.csv": ("ignored", "not_a_report")}
+        assert verdicts == expected
+        base = reports.build_base(files, lines, judged).select("country_region", "day", "confirmed")
+        assert_same_bag(spark_rows(base), [("A\rB" if n == 3 else "A", dt.date(2020, 1, 21 + n), n) for n in range(1, 6)])
+
+
+def test_folder_without_reports(spark, tmp_path):
+    files, lines = report_tables(spark, str(tmp_path))
+    assert files.count() == lines.count() == 0
+
+
 def test_merged_outputs_on_disk(spark, data_root, tmp_path):
     """The base folder holds accepted rows only, and every file has one verdict."""
     tables = f"{data_root}/sf0.001"

@@ -78,7 +78,9 @@ def test_streamed_refresh_skips_unchanged_batches(spark, inputs, tmp_path):
     ingest.parse_into(spark, files, lines, store.parsed, n_files)
     reports.judged_files(files, lines).write.parquet(store.verdicts)
     verdicts = store.read_verdicts(spark)
-    io.replace_days(spark, io.read_file_rows(spark, store.parsed, verdicts, n_files), reports.dated_files(files), store.base)
+    days = reports.dated_files(files).select("day").distinct()
+    base = io.replace_days(spark, io.read_file_rows(spark, store.parsed, verdicts, n_files), days, store.base)
+    refresh.sum_days(spark, base, reports.accepted_calendar(verdicts), days, store)
     assert refresh.republish(spark, store, verdicts, n_files) is True
     assert refresh.republish(spark, store, verdicts, n_files) is False
 
@@ -94,10 +96,10 @@ def test_merge_leaves_earlier_folders_untouched(spark, inputs, tmp_path):
     ingest.ingest_reports(spark, earlier, lines, out)
     base = tmp_path / "run" / "parsed"
     before = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
-    ingest.parse_into(spark, later, lines, str(base), files.count())
+    ingest.parse_into(spark, later, lines, str(base), files.count(), batch=1)
     after = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
     assert all(after.get(p) == t for p, t in before.items())
-    new_ids = {int(p.parent.name.split("=")[1]) for p in after if p not in before}
+    new_ids = {r.file_id for r in spark.read.parquet(*[str(p) for p in after if p not in before]).select("file_id").distinct().collect()}
     assert new_ids and new_ids <= {r.file_id for r in later.collect()}
 
 
