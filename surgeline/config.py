@@ -74,6 +74,9 @@ HEADER_NAMES = {
     "Confirmed": "confirmed",
 }
 
+# Further counts that report files carry, by the spelling of their headers.
+OUTCOME_NAMES = {"Deaths": "deaths", "Recovered": "recovered"}
+
 # Largest side, in rows, that a join may broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 

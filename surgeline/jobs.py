@@ -14,7 +14,7 @@ from surgeline.config import fresh_dir, output_dir, output_root
 from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
 from surgeline.operators import areas, quality, series, summary, trends, views
-from surgeline.plans import ingest, rebuild, revisions
+from surgeline.plans import ingest, rebuild, repair, revisions
 from surgeline.sources import io, reports
 from surgeline.sources.tables import area_searches, case_counts, relay_files, relay_lines, report_files, report_lines
 
@@ -161,6 +161,10 @@ def growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.growth_forecast(case_counts(spark, tables_dir))
 
 
+def growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.growth_drivers(case_counts(spark, tables_dir))
+
+
 def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.growth_phases(case_counts(spark, tables_dir))
 
@@ -288,6 +292,21 @@ def feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.feed_agreement([main, (relay_files(spark, tables_dir), relay_lines(spark, tables_dir))])
 
 
+def outcome_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, _ = ingest.judged_base(report_files(spark, tables_dir), report_lines(spark, tables_dir), outcomes=True)
+    return trends.outcome_series(base)
+
+
+def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    main = report_files(spark, tables_dir), report_lines(spark, tables_dir)
+    relay = relay_files(spark, tables_dir), relay_lines(spark, tables_dir)
+    return repair.merge_feeds(spark, main, relay, output_dir(spark, "merged_feeds"))
+
+
+def repair_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repair_base(spark, case_counts(spark, tables_dir), output_dir(spark, "repaired"))
+
+
 def build_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed files: writes the base by day, the verdicts and the calendar."""
     files, lines = report_files(spark, tables_dir), report_lines(spark, tables_dir)
@@ -385,7 +404,7 @@ def union_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted report lines projected to the five base columns, before name cleaning."""
-    return ingest.accepted_base(report_files(spark, tables_dir), report_lines(spark, tables_dir), clean=False).drop("feed")
+    return ingest.judged_base(report_files(spark, tables_dir), report_lines(spark, tables_dir), clean=False)[0].drop("feed")
 
 
 def skip_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import schemas
-from surgeline.config import START_DAY, output_root
+from surgeline.config import OUTCOME_NAMES, START_DAY, output_root
 from surgeline.sources import io, reports
 
 
@@ -75,7 +75,9 @@ def checks_from_store(
     return reports.file_checks(files, lines, file_bound, headers=headers.drop("header"), stats=stats)
 
 
-def parse_once(files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True) -> tuple[DataFrame, DataFrame]:
+def parse_once(
+    files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True, outcomes: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The typed rows of all dated files, and the content checks of every file, from one parse of the lines.
 
     The rows are those of accepted and rejected files alike; they are written to the shared output root once
@@ -85,17 +87,20 @@ def parse_once(files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, c
     output_root(files.sparkSession)
     headers = reports.file_headers(lines).checkpoint()
     bound = reports.bound_lines(lines, headers, n_files)
-    rows = io.stored(reports.parsed_rows(bound, reports.dated_files(files, start), n_files, clean), "parsed")
+    rows = io.stored(reports.parsed_rows(bound, reports.dated_files(files, start), n_files, clean, outcomes), "parsed")
     checks = reports.file_checks(files, lines, n_files, headers=headers.drop("header"), stats=reports.parsed_stats(rows))
     return rows, checks
 
 
-def accepted_base(files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True) -> DataFrame:
-    """The base columns and the feed of all accepted lines, without storing a base."""
-    rows, checks = parse_once(files, lines, start, clean)
-    accepted = reports.verdicts_from_checks(checks, start).where(F.col("verdict") == reports.ACCEPTED).select("file_id", "feed")
+def judged_base(
+    files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True, outcomes: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The base columns and the feed of all accepted lines, and the verdict on every file, without storing a base."""
+    rows, checks = parse_once(files, lines, start, clean, outcomes)
+    verdicts = io.stored(reports.verdicts_from_checks(checks, start), "verdicts")
+    accepted = verdicts.where(F.col("verdict") == reports.ACCEPTED).select("file_id", "feed")
     joined = rows.join(reports.bounded_broadcast(accepted, files.count()), "file_id")
-    return joined.select(*schemas.BASE.fieldNames(), "feed")
+    return joined.select(*schemas.BASE.fieldNames(), *[c for c in OUTCOME_NAMES.values() if outcomes], "feed"), verdicts
 
 
 def publish_verdicts(spark: SparkSession, checks: DataFrame, lines: DataFrame, out_dir: str, file_bound: int,

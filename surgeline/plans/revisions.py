@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surgeline.config import PARENT_COUNTRY, START_DAY
 from surgeline.operators.areas import AREA_KEYS, COUNTRY, LOCALE, area_daily
-from surgeline.plans.ingest import accepted_base, parse_once
+from surgeline.plans.ingest import judged_base, parse_once
 from surgeline.sources.reports import bounded_broadcast
 
 
@@ -56,7 +56,7 @@ def feed_agreement(landed: list[tuple[DataFrame, DataFrame]], parent: str = PARE
     ``landed`` has pairs of (files, lines), each judged by itself, so ids and paths may recur between pairs.
     Feeds that say nothing about an area that day are not compared.
     """
-    bases = [accepted_base(files, lines) for files, lines in landed]
+    bases = [judged_base(files, lines)[0] for files, lines in landed]
     base = bases[0]
     for other in bases[1:]:
         base = base.unionByName(other)

@@ -72,7 +72,7 @@ def test_a_count_that_goes_and_comes_back(spark):
     ]
     found = revisions.count_vintages(files_df, lines_df)
     assert_same_bag(spark_rows(found), [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row) for row in expected])
-    raw = ingest.accepted_base(files_df, lines_df, clean=False)
+    raw = ingest.judged_base(files_df, lines_df, clean=False)[0]
     assert_same_bag(spark_rows(raw), [("A", "P", None, day, 5, "f"), ("A", "P", None, day, 1, "f")])
 
 
