@@ -2,7 +2,7 @@
 
 Each license has its label, a keyword that every mention holds, and patterns of its name in lower
 case. The statements below wrap each name, which gives a few hundred rules. ``_`` in a pattern
-stands for whatever separates two words.
+stands for whatever separates two words, and ``~`` for up to ``CLAUSE_BYTES`` bytes of anything.
 """
 
 from __future__ import annotations
@@ -141,18 +141,30 @@ STATEMENTS = (
     (0.7, "name", "{}"),
 )
 
-#: Sentences that stand in the license texts themselves: label, keyword, pattern, certainty.
+#: The words that all BSD texts begin with.
+_BSD = "redistribution_and_use_in_source_and_binary_forms_with_or_without_modification"
+#: Label of texts that only reserve all rights. License texts say so too, so it counts only where nothing else is found.
+RESERVED = "proprietary"
+
+#: Sentences that stand in the license texts themselves: label, keyword, pattern, certainty. BSD texts differ in
+#: the clauses that follow their first words; the rule for their family comes last.
 SENTENCES = (
+    ("bsd-4-clause", "advertising", _BSD + "~all_advertising_materials_mentioning_features(?:~neither_the_name|~endorse_or_promote)?", 0.95),
+    ("bsd-3-clause", "endorse", _BSD + "~(?:neither_the_names?|endorse_or_promote)", 0.95),
+    ("bsd-2-clause", "redistribution", _BSD + "~provided_with_the_distribution_this_software_is_provided", 0.95),
     ("mit", "permission", "permission_is_hereby_granted_free_of_charge_to_any_person_obtaining_a_copy", 0.95),
     ("isc", "permission", "permission_to_use_copy_modify_and_?(?:or)?_distribute_this_software_for_any_purpose", 0.95),
-    ("bsd", "redistribution", "redistribution_and_use_in_source_and_binary_forms_with_or_without_modification", 0.95),
+    ("bsd", "redistribution", _BSD, 0.95),
     ("gpl", "redistribute", "you_can_redistribute_it_and_or_modify_it_under_the_terms_of_the_gnu_general_public_license", 0.95),
     ("unlicense", "encumbered", "free_and_unencumbered_software_released_into_the_public_domain", 0.95),
     ("zlib", "altered", "altered_source_versions_must_be_plainly_marked_as_such", 0.95),
     ("bsl-1.0", "boost", "boost_org_license_1_0", 0.9),
-    ("proprietary", "reserved", "all_rights_reserved", 0.5),
+    (RESERVED, "reserved", "all_rights_reserved", 0.5),
 )
 
+#: Enough for two clauses of a BSD text, but not for the rest of it and another license.
+CLAUSE_BYTES = 800
+
 _WORD, _GAP = rb"[0-9a-z\x80-\xff]", rb"[^0-9a-z\x80-\xff]+"
 
 
@@ -168,7 +180,7 @@ class Rule:
 
 
 def _compiled(words: str) -> re.Pattern:
-    between = words.encode().replace(b"_?", rb"[^0-9a-z\x80-\xff]*").replace(b"_", _GAP)
+    between = words.encode().replace(b"_?", rb"[^0-9a-z\x80-\xff]*").replace(b"_", _GAP).replace(b"~", rb"[\s\S]{0,%d}?" % CLAUSE_BYTES)
     return re.compile(rb"(?<!" + _WORD + rb")" + between + rb"(?!" + _WORD + rb")")
 
 

@@ -5,7 +5,8 @@ priority decides: a detection that lies inside one already accepted is dropped,
 "licensed under the gpl version 3" adds nothing. A few plain phrases always count.
 
 Words are letters, digits and non-ASCII characters, without regard to A-Z case. A null text is
-empty. Each document is read as a whole, and none is shuffled.
+empty. Each document is read as a whole, and none is shuffled. Repeated rows are scanned one by one,
+other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from surgeline.llm.columns import _LOWER, ALNUM, Block, blocks, find_words
-from surgeline.llm.license_rules import Rule, all_rules, phrase_patterns
+from surgeline.llm.license_rules import RESERVED, Rule, all_rules, phrase_patterns
 
 RESULT = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -77,6 +78,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text, starts = data[a:b], words.starts[words.offsets[row] : words.offsets[row + 1]] - a
                 base = [(m.start(), m.end(), label) for label, k, p in phrases if row in holders[k] for m in p.finditer(text)]
                 found = detect(text, sorted(active[row], key=lambda r: r.priority))
+                if base or any(r.label != RESERVED for _, _, r in found):
+                    found = [d for d in found if d[2].label != RESERVED]
                 places = np.searchsorted(starts, [s for s, _, _ in base]).tolist()
                 spans = sorted({(s, e, label) for s, e, label in base} | {(s, e, r.label) for s, e, r in found})
                 firsts, ends = (np.searchsorted(starts, [s[i] for s in spans]).tolist() for i in (0, 1))
