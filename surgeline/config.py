@@ -77,6 +77,9 @@ HEADER_NAMES = {
 # Further counts that report files carry, by the spelling of their headers.
 OUTCOME_NAMES = {"Deaths": "deaths", "Recovered": "recovered"}
 
+# Where a report line's place lies, by the spelling of the headers.
+COORDINATE_NAMES = {"Lat": "latitude", "Latitude": "latitude", "Long_": "longitude", "Longitude": "longitude"}
+
 # Largest side, in rows, that a join may broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 

@@ -52,6 +52,11 @@ def count_value(text: Column) -> Column:
     )
 
 
+def degrees(text: Column) -> Column:
+    """A coordinate written as a decimal number; null for anything else."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def bad_count(text: Column) -> Column:
     """True for a count field that is neither a null token nor a whole number that fits a BIGINT."""
     return null_token(text).isNotNull() & count_value(text).isNull()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from surgeline.config import fresh_dir, output_dir, output_root
 from surgeline.functions import names
 from surgeline.functions.names import normalize_area_names as _normalize
-from surgeline.operators import areas, quality, series, summary, trends, views
+from surgeline.operators import areas, hotspots, quality, series, summary, trends, views
 from surgeline.plans import ingest, rebuild, repair, revisions
 from surgeline.sources import io, reports
 from surgeline.sources.tables import area_searches, case_counts, relay_files, relay_lines, report_files, report_lines
@@ -173,6 +173,10 @@ def stage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.stage_comparison(case_counts(spark, tables_dir))
 
 
+def similar_outbreaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.similar_outbreaks(case_counts(spark, tables_dir))
+
+
 def locale_series_scoped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.locale_series_scoped(case_counts(spark, tables_dir))
 
@@ -297,6 +301,11 @@ def outcome_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.outcome_series(base)
 
 
+def regional_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, _ = ingest.judged_base(report_files(spark, tables_dir), report_lines(spark, tables_dir), coordinates=True)
+    return hotspots.regional_hotspots(base)
+
+
 def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     main = report_files(spark, tables_dir), report_lines(spark, tables_dir)
     relay = relay_files(spark, tables_dir), relay_lines(spark, tables_dir)

@@ -76,7 +76,7 @@ def checks_from_store(
 
 
 def parse_once(
-    files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True, outcomes: bool = False
+    files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True, outcomes: bool = False, coordinates: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The typed rows of all dated files, and the content checks of every file, from one parse of the lines.
 
@@ -87,20 +87,21 @@ def parse_once(
     output_root(files.sparkSession)
     headers = reports.file_headers(lines).checkpoint()
     bound = reports.bound_lines(lines, headers, n_files)
-    rows = io.stored(reports.parsed_rows(bound, reports.dated_files(files, start), n_files, clean, outcomes), "parsed")
+    rows = io.stored(reports.parsed_rows(bound, reports.dated_files(files, start), n_files, clean, outcomes, coordinates), "parsed")
     checks = reports.file_checks(files, lines, n_files, headers=headers.drop("header"), stats=reports.parsed_stats(rows))
     return rows, checks
 
 
 def judged_base(
-    files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True, outcomes: bool = False
+    files: DataFrame, lines: DataFrame, start: dt.date = START_DAY, clean: bool = True, outcomes: bool = False, coordinates: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The base columns and the feed of all accepted lines, and the verdict on every file, without storing a base."""
-    rows, checks = parse_once(files, lines, start, clean, outcomes)
+    rows, checks = parse_once(files, lines, start, clean, outcomes, coordinates)
     verdicts = io.stored(reports.verdicts_from_checks(checks, start), "verdicts")
     accepted = verdicts.where(F.col("verdict") == reports.ACCEPTED).select("file_id", "feed")
     joined = rows.join(reports.bounded_broadcast(accepted, files.count()), "file_id")
-    return joined.select(*schemas.BASE.fieldNames(), *[c for c in OUTCOME_NAMES.values() if outcomes], "feed"), verdicts
+    further = [*[c for c in OUTCOME_NAMES.values() if outcomes], *[c for c in reports.COORDINATES if coordinates]]
+    return joined.select(*schemas.BASE.fieldNames(), *further, "feed"), verdicts
 
 
 def publish_verdicts(spark: SparkSession, checks: DataFrame, lines: DataFrame, out_dir: str, file_bound: int,

@@ -13,7 +13,7 @@ from surgeline.plans.ingest import judged_base, parse_once
 from surgeline.sources.reports import bounded_broadcast
 
 
-def _valid_files(checks: DataFrame, start: dt.date) -> DataFrame:
+def valid_files(checks: DataFrame, start: dt.date) -> DataFrame:
     """Files that count for some time: from when they arrive until their path lands again, if it does.
 
     A later landing ends an earlier one even if it is rejected itself. Files of one path that arrive together
@@ -23,7 +23,7 @@ def _valid_files(checks: DataFrame, start: dt.date) -> DataFrame:
     spans = checks.withColumn("replaced_at", F.lead("arrived_at").over(landings))
     usable = F.col("problem").isNull() & (F.col("day") >= F.lit(start))
     lasting = F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("arrived_at"))
-    return spans.where(usable & lasting).select("file_id", "arrived_at", "replaced_at")
+    return spans.where(usable & lasting).select("file_id", "day", "arrived_at", "replaced_at")
 
 
 def count_vintages(files: DataFrame, lines: DataFrame, start: dt.date = START_DAY) -> DataFrame:
@@ -36,7 +36,7 @@ def count_vintages(files: DataFrame, lines: DataFrame, start: dt.date = START_DA
     rows, checks = parse_once(files, lines, start)
     named = rows.where(F.col("country_region").isNotNull()).groupBy("file_id", "country_region", "day")
     sums = named.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("confirmed"), F.lit(0)).alias("confirmed"))
-    spans = sums.join(bounded_broadcast(_valid_files(checks, start), files.count()), "file_id")
+    spans = sums.join(bounded_broadcast(valid_files(checks, start).drop("day"), files.count()), "file_id")
     comes = F.struct(F.col("arrived_at").alias("at"), F.lit(1).alias("sign"))
     goes = F.struct(F.col("replaced_at").alias("at"), F.lit(-1).alias("sign"))
     events = spans.select("country_region", "day", "rows", "confirmed", F.inline(F.array(comes, goes))).where(F.col("at").isNotNull())

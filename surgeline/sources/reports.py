@@ -24,19 +24,21 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgeline.config import BROADCAST_ROW_LIMIT, HEADER_NAMES, OUTCOME_NAMES, START_DAY
+from surgeline.config import BROADCAST_ROW_LIMIT, COORDINATE_NAMES, HEADER_NAMES, OUTCOME_NAMES, START_DAY
 from surgeline.functions.names import clean_country, clean_province
 from surgeline.functions.text import (
     bad_count,
     count_value,
     csv_fields,
     drop_bom,
+    degrees,
     null_token,
     unclosed_quote,
     unquote,
 )
 
 BASE_FIELDS = ("country_region", "province_state", "admin2", "confirmed")
+COORDINATES = ("latitude", "longitude")
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -128,13 +130,13 @@ def _position(fields: Column, *names: str) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file, from line 1: header fields and the position of each base column and further count."""
+    """Per file, from line 1: header fields and the position of each base column, further count and coordinate."""
     header = lines.where(F.col("line_no") == 1)
     raw = csv_fields(drop_bom(F.col("line")))
     parsed = header.select("file_id", raw.alias("raw"))
     names = F.transform("raw", unquote)
     spellings: dict[str, list[str]] = {}
-    for source, target in (HEADER_NAMES | OUTCOME_NAMES).items():
+    for source, target in (HEADER_NAMES | OUTCOME_NAMES | COORDINATE_NAMES).items():
         spellings.setdefault(target, []).append(source)
     return parsed.select(
         "file_id",
@@ -164,7 +166,7 @@ def _field_at(fields: Column, pos: Column) -> Column:
 def bound_lines(lines: DataFrame, headers: DataFrame, header_bound: int) -> DataFrame:
     """Data lines with their fields bound by their own file's header, as raw text.
 
-    Columns: file_id, line_no, the four base fields and the further counts as text (null when
+    Columns: file_id, line_no, the four base fields, the further counts and the coordinates as text (null when
     the file lacks the column or the line is short), too_many (more fields than the
     header) and unclosed (a field's quote never closes).
     """
@@ -173,7 +175,7 @@ def bound_lines(lines: DataFrame, headers: DataFrame, header_bound: int) -> Data
     return joined.select(
         "file_id",
         "line_no",
-        *[_field_at(F.col("raw"), F.col(f"pos_{c}")).alias(c) for c in (*BASE_FIELDS, *OUTCOME_NAMES.values())],
+        *[_field_at(F.col("raw"), F.col(f"pos_{c}")).alias(c) for c in (*BASE_FIELDS, *OUTCOME_NAMES.values(), *COORDINATES)],
         (F.size("raw") > F.col("n_fields")).alias("too_many"),
         F.exists("raw", unclosed_quote).alias("unclosed"),
     )
@@ -184,10 +186,12 @@ def outcome_value(text: Column) -> Column:
     return F.when(~text.startswith("+"), count_value(text))
 
 
-def parsed_rows(bound: DataFrame, dated: DataFrame, file_bound: int, clean: bool = True, outcomes: bool = False) -> DataFrame:
+def parsed_rows(
+    bound: DataFrame, dated: DataFrame, file_bound: int, clean: bool = True, outcomes: bool = False, coordinates: bool = False
+) -> DataFrame:
     """Bound lines of dated files as typed base rows plus their verdict evidence; names are cleaned unless told not to.
 
-    ``outcomes`` adds the further counts that the lines carry.
+    ``outcomes`` adds the further counts that the lines carry, ``coordinates`` where their places lie.
 
     One parse serves both the verdicts (``parsed_stats``) and the base: the
     base is these rows restricted to accepted files.
@@ -206,6 +210,7 @@ def parsed_rows(bound: DataFrame, dated: DataFrame, file_bound: int, clean: bool
         "unclosed",
         bad_count(F.col("confirmed")).alias("bad_count"),
         *[outcome_value(F.col(c)).alias(c) for c in OUTCOME_NAMES.values() if outcomes],
+        *[degrees(F.col(c)).alias(c) for c in COORDINATES if coordinates],
     )
 
 

@@ -26,6 +26,8 @@ recompute runs per batch rather than as a stateful streaming aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -156,6 +158,14 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
+def drain(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available by now to ``each_batch`` in bounded batches, from where the checkpoint left off."""
+    query = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_ingest_stream(
     spark: SparkSession,
     landings: DataFrame,
@@ -170,15 +180,7 @@ def run_ingest_stream(
     stops; scheduled again, it resumes from the checkpoint.
     """
     store = LandingStore(root)
-    query = (
-        landings.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, lines, store, publish))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    drain(landings, lambda df, i: ingest_batch(df, i, lines, store, publish), checkpoint)
     return store
 
 

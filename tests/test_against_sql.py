@@ -58,6 +58,7 @@ CASES = {
     "union_world_row": (jobs.union_world_row, summary.UNION_WORLD_ROW_SQL),
     "period_deltas": (jobs.period_deltas, summary.PERIOD_DELTAS_SQL),
     "growth_phases": (jobs.growth_phases, trends.GROWTH_PHASES_SQL),
+    "similar_outbreaks": (jobs.similar_outbreaks, trends.SIMILAR_OUTBREAKS_SQL),
     "stage_comparison": (jobs.stage_comparison, trends.STAGE_COMPARISON_SQL),
     "search_suggestions": (jobs.search_suggestions, views.SEARCH_SUGGESTIONS_SQL),
     "growth_rates": (jobs.growth_rates, summary.GROWTH_RATES_SQL),
