@@ -48,19 +48,16 @@ def linked_places(latitude: np.ndarray, longitude: np.ndarray, radius: float) ->
     members = np.split(np.argsort(own, kind="stable"), np.cumsum(np.bincount(own))[:-1])
     group = np.arange(len(cubes))
     for a in range(len(cubes)):
-        near = np.flatnonzero(np.abs(cubes[a + 1 :] - cubes[a]).max(1) <= 2) + a + 1
-        for b in near:
-            if group[a] != group[b] and _touch(points[members[a]], points[members[b]], chord):
-                group[group == group[b]] = group[a]
+        near = (np.abs(cubes - cubes[a]).max(1) <= 2) & (group != group[a])
+        others = np.flatnonzero(near[own])
+        step = max(1, _BLOCK // max(1, len(others)))
+        for at in range(0, len(members[a]) if len(others) else 0, step):
+            part = points[members[a][at : at + step], None]
+            close = (((part - points[others]) ** 2).sum(2) <= chord * chord).any(0)
+            group[np.isin(group, group[own[others[close]]])] = group[a]
     return group[own]
 
 
-def _touch(a: np.ndarray, b: np.ndarray, chord: float) -> bool:
-    """Whether any point of ``a`` is at most ``chord`` away from one of ``b``."""
-    step = max(1, _BLOCK // len(b))
-    return any((((a[i : i + step, None] - b) ** 2).sum(2) <= chord * chord).any() for i in range(0, len(a), step))
-
-
 def regional_hotspots(base: DataFrame, radius: float = RADIUS_KM) -> DataFrame:
     """Each day's rising places with the hotspot they belong to, its number of places and its new cases.
 
@@ -76,4 +73,6 @@ def regional_hotspots(base: DataFrame, radius: float = RADIUS_KM) -> DataFrame:
         places["places"], places["hotspot_new"] = sums.transform("size"), sums.transform("sum")
         return places[["day", *PLACE, "new_week", "hotspot", "places", "hotspot_new"]]
 
-    return rising_places(base).groupBy("day").applyInPandas(group, HOTSPOTS)
+    # A fixed number of tasks, since the work grows faster than the few bytes of a day by which Spark would merge them.
+    places = rising_places(base).repartition(base.sparkSession.sparkContext.defaultParallelism, "day")
+    return places.groupBy("day").applyInPandas(group, HOTSPOTS)
