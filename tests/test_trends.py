@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -103,3 +104,32 @@ def test_trends_of_an_empty_table(spark, sf_small):
     none = case_counts(spark, sf_small).limit(0)
     for trend in (trends.smoothed_series, trends.growth_forecast, trends.growth_phases, trends.stage_comparison):
         assert trend(none).count() == 0
+
+
+@pytest.mark.parametrize("few", [100_000, trends.FEW_PAIRS])
+def test_nearest_profiles_equal_a_full_comparison(spark, few):
+    """Crowded, lonely and far profiles find the same neighbours as a comparison with all."""
+    chance = random.Random(3)
+    crowd = [(f"c{i:03}", 1000, 1000, 1000, age) for i in range(300) for age in (i % 5, 7)]
+    spread = [(f"s{i % 80:02}", *(chance.randint(-50, 1000) for _ in range(3)), i) for i in range(2000)]
+    past = crowd + spread + [("far", 9_000_000, 5, -70_000, 1)]
+    targets = {(1000, 1000, 1000), (8_000_000, 0, 0), *(row[1:4] for row in spread[:60])}
+    expected = []
+    for own in targets:
+        best = {}
+        for area, *profile, age in past:
+            best[area] = min(best.get(area, (math.inf,)), (sum(abs(a - b) for a, b in zip(own, profile)), age))
+        nearest = sorted(best, key=lambda area: (best[area][0], area))[:6]
+        expected += [(*own, area, best[area][1], best[area][0]) for area in nearest]
+    names = ["part1", "part2", "part3"]
+    kept = spark.createDataFrame(past, "area string, part1 long, part2 long, part3 long, age int").groupBy("area", *names).agg({"age": "min"})
+    found = trends.nearest_profiles(
+        kept.withColumnRenamed("min(age)", "age"), spark.createDataFrame(list(targets), "own_part1 long, own_part2 long, own_part3 long"), names, 6, few
+    )
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+def test_nearest_profiles_of_nothing(spark):
+    names = ["part1", "part2", "part3"]
+    past = spark.createDataFrame([], "area string, part1 long, part2 long, part3 long, age int")
+    assert trends.nearest_profiles(past, past.select(*names).toDF(*[f"own_{c}" for c in names]), names, 6).isEmpty()
