@@ -74,7 +74,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     ids = reports.bounded_broadcast(batch.select("file_id").distinct(), n_batch)
     batch_lines = lines.join(ids, "file_id", "left_semi")
     headers = ingest.parse_into(spark, batch, batch_lines, store.parsed, n_batch, batch=batch_id)
-    checks = ingest.checks_from_store(spark, batch, batch_lines, headers, store.parsed, n_batch)
+    checks = ingest.checks_from_store(spark, batch, batch_lines, headers, io.batch_folder(store.parsed, batch_id), n_batch)
     (
         checks.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
