@@ -119,6 +119,13 @@ def test_defects_are_mended(spark):
     assert [r.province_state for r in unknown.collect()] == ["Q"]
 
 
+def test_mending_deals_rows_out_twice(spark):
+    """Once to find repeated rows, and once by place for all that follows."""
+    base = spark.createDataFrame([("A", "P", None, FIRST, 5)], schemas.BASE)
+    plan = repair.mended_counts(base, base.select("day"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*province_state", plan)) == 2
+
+
 def feed_counts(tables, kind):
     """Counts by (level, area, day) and feed."""
     out = defaultdict(Counter)
