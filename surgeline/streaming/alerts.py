@@ -24,7 +24,7 @@ from surgeline.operators.areas import AREA_KEYS, COUNTRY, WORLD, area_daily
 from surgeline.plans.ingest import parse_once
 from surgeline.plans.revisions import valid_files
 from surgeline.sources.reports import bounded_broadcast
-from surgeline.streaming.refresh import drain
+from surgeline.streaming.refresh import drain, landed_lines
 
 #: Weekly growth factor from which on an area is in alert.
 THRESHOLD = 2.0
@@ -89,7 +89,7 @@ def watch_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: AlertS
         return batch.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("batch_id") <= batch_id)
 
     ids = bounded_broadcast(batch.select("file_id").distinct(), n_batch)
-    rows, checks = parse_once(batch, lines.join(ids, "file_id", "left_semi"), start)
+    rows, checks = parse_once(batch, landed_lines(lines, ids), start)
     checks = keep(checks, store.checks)
     counts = keep(area_daily(rows, [WORLD, COUNTRY], clean=False, keys=["file_id"]).select("file_id", *AREA_KEYS, "confirmed"), store.counts)
     first = batch.agg(F.min("arrived_at")).scalar()

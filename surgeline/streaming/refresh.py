@@ -4,7 +4,9 @@ Landings arrive as rows of a file-backed stream (one ``report_files`` row per
 landed file, in arrival order). Each micro-batch, in ``foreachBatch``:
 
 1. parses its own files only, once: their lines are found by a join with the
-   batch and written to its own folder by day, which a replay overwrites;
+   batch, dealt out evenly and kept, so that all lines are read only once and every
+   task parses as many; the parsed rows go to a folder of the batch by day, which a
+   replay overwrites;
 2. checks those files from the written rows and rewrites its own
    ``batch_id=`` partition of the check log (idempotent on replay);
 3. re-derives every verdict from the check log (a later landing supersedes
@@ -65,6 +67,14 @@ class LandingStore:
         return spark.read.parquet(self.day_totals)
 
 
+def landed_lines(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines of the files in ``ids``, stored in parts of equal size.
+
+    Files that land together often lie side by side in ``lines``, even in one part of it, which a single task would parse.
+    """
+    return io.stored(lines.join(ids, "file_id", "left_semi").repartition("file_id", "line_no"), "landed_lines")
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: LandingStore, publish: bool) -> None:
     """Process one micro-batch of landed files (see the module notes)."""
     spark = batch.sparkSession
@@ -72,7 +82,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, lines: DataFrame, store: Landi
     if not n_batch:
         return
     ids = reports.bounded_broadcast(batch.select("file_id").distinct(), n_batch)
-    batch_lines = lines.join(ids, "file_id", "left_semi")
+    batch_lines = landed_lines(lines, ids)
     headers = ingest.parse_into(spark, batch, batch_lines, store.parsed, n_batch, batch=batch_id)
     checks = ingest.checks_from_store(spark, batch, batch_lines, headers, io.batch_folder(store.parsed, batch_id), n_batch)
     (
