@@ -35,10 +35,13 @@ SEEN = 1 << 13  # vectors of neighbours, for each side; number 0 stands for the
 FORKS = 1 << 14
 ROUNDS = 2
 BATCH_WORDS = 4096
+GROUP_WORDS = 512  # whose forks' vectors fit into the CPU cache
 RATE = 0.5
 VECTOR_RATE = 0.1
 #: Parts in which the weights are averaged.
 PARTS = 256
+#: Where the pairs of numbers of each vector lie.
+_SLOTS = np.arange(max(SEEN, FORKS) * HIDDEN // 2).reshape(-1, HIDDEN // 2)
 
 
 def _vector(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -48,29 +51,39 @@ def _vector(numbers: np.ndarray, size: int) -> np.ndarray:
     return np.where(numbers < half, numbers, shared).astype(np.int16)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add to each row of the table its steps, divided by the square root of their number."""
-    if len(rows):
-        _sum_rows(table, rows, steps / np.sqrt(np.bincount(rows), dtype=np.float32)[rows, None])
+def _scale(rows: np.ndarray) -> np.ndarray:
+    """For each of ``rows``, which may repeat, one divided by the square root of how often it occurs."""
+    return (1 / np.sqrt(np.maximum(np.bincount(rows), 1), dtype=np.float32)).take(rows)
+
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add ``steps`` to rows of a table, which may repeat.
 
-def _sum_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add ``steps`` to rows of a table, which may repeat; NumPy is much faster at this in one dimension."""
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows.astype(np.int64)[:, None] * width + np.arange(width)).ravel(), steps.ravel())
+    NumPy is much faster at this in one dimension. Two neighbouring numbers go as one complex number, which halves the places to find.
+    """
+    np.add.at(table.reshape(-1).view(np.complex64), _SLOTS.take(rows, 0).ravel(), steps.reshape(-1).view(np.complex64))
 
 
 @dataclass
 class Places:
-    """Words to predict: neighbours' vectors by side, own class, and the forks on the way to each word."""
+    """Words to predict, those with fewer forks first: neighbours' vectors by side, own class, and the forks on the way to each word."""
 
+    order: np.ndarray  # where each word stands among those of the text
     near: np.ndarray
     target: np.ndarray
-    word: np.ndarray  # for each fork, the number of its word
+    counts: np.ndarray  # forks of each word
     fork: np.ndarray
     upper: np.ndarray  # whether the word lies in the upper half
     odds: np.ndarray  # log-odds of the upper half by the word counts
 
+    def groups(self) -> Iterator[tuple[slice, slice, int]]:
+        """Up to ``GROUP_WORDS`` words with equally many forks, their forks, and how many each has; words without forks are left out."""
+        edges, at = np.searchsorted(self.counts, np.arange(1, self.counts[-1] + 2)).tolist(), 0
+        for n, (first, end) in enumerate(zip(edges[:-1], edges[1:], strict=True), 1):
+            for here in range(first, end, GROUP_WORDS):
+                size = min(GROUP_WORDS, end - here)
+                yield slice(here, here + size), slice(at, at := at + n * size), n
+
 
 class Classes:
     """Ranks cut into classes of about equal occurrence, and the forks inside them."""
@@ -87,21 +100,29 @@ class Classes:
         return sizes
 
     def forks(self, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The class of each rank; where its forks start and how many it has; and the forks, halves and odds."""
+        """The class of each of the ascending ``ranks``; where its forks start and how many it has; and the forks, halves and odds."""
         own = np.searchsorted(self.edges, ranks, "right") - 1
         low, high, live, found = self.edges[own], self.edges[own + 1], np.arange(len(ranks)), []
-        while len(live := live[high[live] - low[live] > 1]):
-            a, b = low[live], high[live]
-            middle = (a + b) // 2
-            upper = ranks[live] >= middle
-            odds = np.log(self.frequencies.occurrences(middle, b) / self.frequencies.occurrences(a, middle))
-            found.append((live, _vector(middle, FORKS), upper, odds.astype(np.float32)))
-            low[live], high[live] = np.where(upper, middle, a), np.where(upper, b, middle)
-        if not found:
-            return own, *(np.zeros(len(ranks), np.int64),) * 2, np.zeros(0, np.int16), np.zeros(0, bool), np.zeros(0, np.float32)
-        word, fork, upper, odds = (np.concatenate(x) for x in zip(*found, strict=True))
-        order, counts = np.argsort(word, kind="stable"), np.bincount(word, minlength=len(ranks))
-        return own, np.cumsum(counts) - counts, counts, fork[order], upper[order], odds[order]
+        counts = np.zeros(len(ranks), np.int64)
+        below, above = self.frequencies.preceding(low), self.frequencies.preceding(high)
+        while True:
+            open_ = high - low > 1
+            live, low, high, below, above = (x[open_] for x in (live, low, high, below, above))
+            if not len(live):
+                break
+            middle = (low + high) // 2
+            upper, between = ranks[live] >= middle, self.frequencies.preceding(middle)
+            found.append((live, _vector(middle, FORKS), upper, np.log((above - between) / (between - below)).astype(np.float32)))
+            counts[live] += 1
+            low, high = np.where(upper, middle, low), np.where(upper, high, middle)
+            below, above = np.where(upper, between, below), np.where(upper, above, between)
+        starts, total = np.cumsum(counts) - counts, int(counts.sum())
+        forks = np.zeros(total, np.int16), np.zeros(total, bool), np.zeros(total, np.float32)
+        for depth, (live, *values) in enumerate(found):
+            at = starts[live] + depth
+            for held, value in zip(forks, values, strict=True):
+                held[at] = value
+        return own, starts, counts, *forks
 
 
 class Network:
@@ -126,59 +147,80 @@ class Network:
         net.parts[4][:] = 0
         return net
 
-    def forward(self, at: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all classes for each place, and log-odds of the upper half for each fork."""
-        first, shift, second, bias, forks = self.parts
-        hidden = first[0][at.near[0]]
+    def forward(self, at: Places) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values of each place, and log-odds of its classes, by class, against the likeliest."""
+        first, shift, second, bias, _ = self.parts
+        hidden = first[0].take(at.near[0], 0)
         for k in range(1, len(SIDES)):
-            hidden += first[k][at.near[k]]
-        hidden = np.tanh(hidden + shift)
-        out = hidden @ second
-        out += bias
-        out -= out.max(1, keepdims=True)
-        out -= np.log(np.exp(out).sum(1, keepdims=True))
-        return hidden, out, at.odds + np.einsum("ij,ij->i", hidden.take(at.word, 0), forks.take(at.fork, 0))
+            hidden += first[k].take(at.near[k], 0)
+        hidden += shift
+        np.tanh(hidden, out=hidden)
+        out = second.T @ hidden.T
+        out += bias[:, None]
+        out -= out.max(0)
+        return hidden, out
+
+    def turns(self, at: Places, hidden: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """For each group of words, and their forks: the forks' vectors, and their log-odds of the upper half."""
+        for words, turns, n in at.groups():
+            vectors = self.parts[4].take(at.fork[turns], 0).reshape(-1, n, HIDDEN)
+            yield words, turns, vectors, at.odds[turns].reshape(-1, n) + np.einsum("wfh,wh->wf", vectors, hidden[words])
 
     def scores(self, at: Places) -> np.ndarray:
-        """The log-probability of each word."""
-        _, out, odds = self.forward(at)
-        turns = -np.logaddexp(0, np.where(at.upper, -odds, odds))
-        return out[np.arange(len(at.target)), at.target] + np.bincount(at.word, turns, len(at.target))
+        """The log-probability of each word, in the order of the text."""
+        hidden, out = self.forward(at)
+        own = out[at.target, np.arange(len(at.target))].astype(float)
+        own -= np.log(np.exp(out, out=out).sum(0))
+        for words, turns, _, odds in self.turns(at, hidden):
+            own[words] -= np.logaddexp(0, np.where(at.upper[turns].reshape(odds.shape), -odds, odds)).sum(1, dtype=float)
+        scores = np.empty(len(own))
+        scores[at.order] = own
+        return scores
 
     def learn(self, at: Places) -> None:
         """One step of gradient descent on the log-probability of the words."""
-        hidden, out, odds = self.forward(at)
+        hidden, error = self.forward(at)
         first, shift, second, bias, forks = self.parts
-        error = np.exp(out)
-        error[np.arange(len(at.target)), at.target] -= 1
-        back = error @ second.T
-        missed = (1 / (1 + np.exp(-odds)) - at.upper).astype(np.float32)[:, None]
-        if len(missed):
-            _sum_rows(back, at.word, missed * forks.take(at.fork, 0))
+        np.exp(error, out=error)
+        error /= error.sum(0)
+        error[at.target, np.arange(len(at.target))] -= 1
+        back, steps = error.T @ second.T, -VECTOR_RATE * _scale(at.fork)
+        for words, turns, vectors, odds in self.turns(at, hidden):
+            missed = 1 / (1 + np.exp(-odds)) - at.upper[turns].reshape(odds.shape)
+            back[words] += np.einsum("wf,wfh->wh", missed, vectors)
+            steps[turns] *= missed.ravel()
+        for words, turns, n in at.groups():
+            _add_rows(forks, at.fork[turns], np.einsum("wf,wh->wfh", steps[turns].reshape(-1, n), hidden[words]))
         back *= 1 - hidden * hidden
-        _add_rows(forks, at.fork, -VECTOR_RATE * missed * hidden.take(at.word, 0))
         rate = RATE / max(len(at.target), BATCH_WORDS)
-        second -= rate * (hidden.T @ error)
-        bias -= rate * error.sum(0)
+        second -= rate * (error @ hidden).T
+        bias -= rate * error.sum(1)
         shift -= rate * back.sum(0)
         back *= -VECTOR_RATE
-        for k in range(len(SIDES)):
-            _add_rows(first[k], at.near[k], back)
+        for table, near in zip(first, at.near, strict=True):
+            _add_rows(table, near, back * _scale(near)[:, None])
 
 
 def _places(sizes: np.ndarray, places: np.ndarray, ranks: np.ndarray, classes: Classes) -> Iterator[Places]:
     """All words of a chunk, ``BATCH_WORDS`` at a time."""
+    order = np.argsort(ranks)
+    ranks, number = ranks[order], np.empty(len(ranks), np.int64)
+    number[order] = np.arange(len(ranks))
+    places = number[places]
     own, starts, counts, fork, upper, odds = classes.forks(ranks)
+    depths = counts.astype(np.int16)
     gap = max(SIDES)
     # Documents are set apart by edges, so that no word sees another document's words.
     spot = np.arange(len(places)) + gap * (1 + np.repeat(np.arange(len(sizes)), sizes))
     line = np.zeros(len(places) + gap * (len(sizes) + 1), np.int16)
     line[spot] = _vector(ranks + 1, SEEN)[places]
     for at in range(0, len(places), BATCH_WORDS):
-        here, word = spot[at : at + BATCH_WORDS], places[at : at + BATCH_WORDS]
+        word = places[at : at + BATCH_WORDS]
+        order = np.argsort(depths[word], kind="stable")
+        here, word = spot[at : at + BATCH_WORDS][order], word[order]
         n = counts[word]
         turns = np.repeat(starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        yield Places(np.stack([line[here + k] for k in SIDES]), own[word], np.repeat(np.arange(len(word)), n), fork[turns], upper[turns], odds[turns])
+        yield Places(order, np.stack([line[here + k] for k in SIDES]), own[word], n, fork[turns], upper[turns], odds[turns])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:

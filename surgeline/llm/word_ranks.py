@@ -49,9 +49,13 @@ class Frequencies:
         """The rank of words that are not in the table."""
         return int(self.ranks[-1]) - 1
 
+    def preceding(self, rank: np.ndarray) -> np.ndarray:
+        """Occurrences of the words before each rank."""
+        return np.interp(rank, self.ranks, self.before)
+
     def occurrences(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Occurrences of the words from rank ``first`` to ``end`` (exclusive)."""
-        return np.interp(end, self.ranks, self.before) - np.interp(first, self.ranks, self.before)
+        return self.preceding(end) - self.preceding(first)
 
 
 def _lists(arrays: list[np.ndarray | pa.Array]) -> list[pa.Array]:
