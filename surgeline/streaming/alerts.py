@@ -23,6 +23,7 @@ from surgeline.functions.rows import number_rows
 from surgeline.operators.areas import AREA_KEYS, COUNTRY, WORLD, area_daily
 from surgeline.plans.ingest import parse_once
 from surgeline.plans.revisions import valid_files
+from surgeline.sources import io
 from surgeline.sources.reports import bounded_broadcast
 from surgeline.streaming.refresh import drain, landed_lines
 
@@ -69,8 +70,9 @@ def landing_states(landings: DataFrame, checks: DataFrame, counts: DataFrame, th
     whole = Window.partitionBy("at")
     focus = focus.withColumns({"oldest": F.max("position").over(whole), "as_of": F.max("day").over(whole)}).where(F.col("oldest") == max(positions))
 
-    days = focus.join(bounded_broadcast(files, n_files), "day").where(_covers("at"))
-    sums = days.drop("day").join(counts, "file_id").groupBy("at", "as_of", *AREA_KEYS)
+    days = io.stored(focus.join(bounded_broadcast(files, n_files), "day").where(_covers("at")).drop("day"), "landing_days")
+    # The counts grow with the areas and compress well, so Spark would take them for the smaller side and send them to every executor.
+    sums = counts.join(bounded_broadcast(days, days.count()), "file_id").groupBy("at", "as_of", *AREA_KEYS)
     on = {label: F.col("position") == FOCUS_POSITIONS[label] for label in WEEKLY}
     values = [F.coalesce(F.sum(F.when(when, F.col("confirmed"))), F.lit(0)).alias(label) for label, when in on.items()]
     table = sums.agg(*values, F.max(on["current_day"]).alias("reports")).where((F.col("level") == WORLD) | F.col("reports"))
@@ -102,7 +104,7 @@ def growth_alerts(spark: SparkSession, store: AlertStore) -> DataFrame:
     """A row for each area and longest run of successive landings in alert; ``cleared_at`` is null while it lasts."""
     landings = spark.read.parquet(store.landings).groupBy("at").agg(F.max("batch_id").alias("batch_id"))
     landings = number_rows(landings, [F.col("at")], name="landing")
-    states = spark.read.parquet(store.states).join(landings, ["at", "batch_id"])
+    states = spark.read.parquet(store.states).join(bounded_broadcast(landings, landings.count()), ["at", "batch_id"])
     run = F.col("landing") - F.row_number().over(Window.partitionBy(*AREA_KEYS).orderBy("landing"))
     alerts = states.withColumn("run", run).groupBy(*AREA_KEYS, "run").agg(
         F.min("at").alias("raised_at"), F.min_by("as_of", "at").alias("as_of"), F.max("factor").alias("peak_factor"), (F.max("landing") + 1).alias("landing")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import brute_ingest
 from helpers import assert_same_bag, spark_rows
@@ -69,3 +72,32 @@ def test_alerts_over_two_sittings(spark, data_root, tmp_path, tables):
     expected = walked(*brute_ingest.load(folder), alerts.THRESHOLD)
     assert expected
     assert_same_bag(spark_rows(found), [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row) for row in expected])
+
+
+def broadcast_parts(df: DataFrame) -> list[str]:
+    """The parts of a query's plan whose rows go to every executor."""
+    lines, parts = df._jdf.queryExecution().executedPlan().toString().split("\n"), []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            below = itertools.takewhile(lambda x: len(x) - len(x.lstrip(" :+-*()0123456789")) > depth, lines[i + 1 :])
+            parts.append("\n".join(below))
+    return parts
+
+
+def test_only_files_and_landings_are_broadcast(spark, tmp_path):
+    """Counts and states grow with the areas, so they must stay where they are, however small Spark takes them to be."""
+    times = [dt.datetime(2020, 3, 1) + dt.timedelta(days=i) for i in range(16)]
+    files = [(i, f"{i}.csv", at.date(), at, None) for i, at in enumerate(times)]
+    counts = [(i, "country", f"area {k}", 2**i) for i in range(16) for k in range(50)]
+    store = alerts.AlertStore(str(tmp_path))
+    spark.createDataFrame(counts, "file_id long, level string, area string, confirmed long").write.parquet(store.counts)
+    checks = spark.createDataFrame(files, "file_id long, path string, day date, arrived_at timestamp, problem string")
+    landings = checks.select(F.col("arrived_at").alias("at"))
+    states = alerts.landing_states(landings, checks, spark.read.parquet(store.counts), start=times[0].date())
+    assert (parts := broadcast_parts(states)) and not any("confirmed" in part for part in parts)
+    states.write.parquet(f"{store.states}/batch_id=0")
+    landings.write.parquet(f"{store.landings}/batch_id=0")
+    found = alerts.growth_alerts(spark, store)
+    assert (parts := broadcast_parts(found)) and not any("factor" in part for part in parts)
+    assert {(r.raised_at, r.cleared_at) for r in found.collect()} == {(times[14], None)} and found.count() == 50
