@@ -9,8 +9,8 @@ Lines with the same set are one node, so copies cost nothing. The join over the
 - The words of a line are ordered by rarity. Similar lines share a word among their first few, so
   only these are joined, without those that occur once in the whole corpus.
 - Two lines that share such a word are compared if their lengths allow the similarity, if enough
-  words can still follow its places in both lines, and if their 128-bit sketches differ in few
-  enough bits. None of these filters drops a similar pair.
+  words can still follow its places in both lines, and if their sketches differ in few enough
+  bits. None of these filters drops a similar pair.
 - What remains is verified on the full sets, which are read from the texts again.
 
 A line needs just one similar earlier line, so at first it is only compared with its nearest few.
@@ -36,12 +36,17 @@ SIMILARITY = 80
 #: Candidates that a line is compared with at first, for each shared word.
 NEAREST = 2
 RARITY_BITS = 22
-#: Bits of the table that says which lines are needed again for verifying.
-WANTED_BITS = 23
+#: Lines with fewer different words have a sketch of 64 bits, which is enough for them; the others have one of 128.
+SHORT = 64
+#: Sets with rare words for each task that compares lines, at most on average.
+TASK_SETS = 1 << 17
+#: The table that says which lines are needed again for verifying has two to this power bits.
+WANTED_BITS = 26
 
 LINES = "doc_id long, line int, n int, sum_a long, sum_b long, sketch_a long, sketch_b long, rare array<int>"
 _PAIR_BLOCK = 1 << 20
 _SIZE = (1 << 32) - 1
+_PLACE = np.dtype([("key", "i8"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch_a", "u8"), ("sketch_b", "u8"), ("open", "?")])
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -88,6 +93,8 @@ def _describe_lines(levels, similarity: int):
                 sums = [np.add.reduceat(h, starts).view(np.int64) for h in (hashes, mix(hashes))]
                 bits, upper = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(1)
                 sketches = [np.bitwise_xor.reduceat(bits * half, starts).view(np.int64) for half in (upper, np.uint64(1) - upper)]
+                sketches[0][sizes < SHORT] ^= sketches[1][sizes < SHORT]
+                sketches[1][sizes < SHORT] = 0
                 prefix = sizes + (-similarity * sizes) // 100 + 1
                 # One word more makes too large a difference to the shortest lines, so they have no near copies to look for.
                 prefix[100 * sizes < similarity * (sizes + 1)] = 0
@@ -120,18 +127,54 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterato
         yield pa.Table.from_batches(held)
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """Compressed places, column by column and by the first, second, ... byte of each number."""
+    planes = [np.ascontiguousarray(rows[c]).view(np.uint8).reshape(len(rows), -1).T.tobytes() for c in _PLACE.names]
+    return pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` places that were packed."""
+    rows, at = np.empty(n, _PLACE), 0
+    planes = np.frombuffer(pa.decompress(data, n * _PLACE.itemsize, "zstd", asbytes=True), np.uint8)
+    for name in _PLACE.names:
+        size = _PLACE[name].itemsize
+        rows[name] = np.ascontiguousarray(planes[at : at + n * size].reshape(size, n).T).view(_PLACE[name]).ravel()
+        at += n * size
+    return rows
+
+
+def _pack_places(parts: int):
+    """Places dealt out by word; those of one part go together, which takes half the bytes of single rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, 1 << 19):
+            rows = np.empty(table.num_rows, _PLACE)
+            for name in _PLACE.names:
+                column = table[name].to_numpy()
+                rows[name] = column.view(np.uint64) if name.startswith("sketch") else column
+            part = (mix((rows["key"] >> 32).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((rows["key"], part))
+            rows, part = rows[order], part[order]
+            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            for own in np.split(np.arange(len(rows)), starts[1:]):
+                columns = [pa.array([part[own[0]]], pa.int32()), pa.array([len(own)], pa.int32()), pa.array([_packed(rows[own])], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "n", "places"])
+
+    return run
+
+
 def _candidates(similarity: int, nearest: int | None):
-    """Pairs of similar-looking lines among rows sorted by word and size, for each open line with earlier ones.
+    """Pairs of similar-looking lines among the places of some words, for each open line with earlier ones.
 
-    The key of a row holds its word in the upper half and its line's size in the lower one. A line can only match lines of its word that are at least ``similarity`` percent as long, and
-    these lie right before it. So nothing further back is kept in memory.
+    The key of a place holds its word in the upper half and its line's size in the lower one. A line can only match lines of its word that are at least ``similarity`` percent as long, and
+    these lie right before it. A task holds all places of its words, at about 50 bytes each.
     """
     names = ["doc_id", "line", "first_doc", "first_line", "more"]
 
-    def compared(rows: np.ndarray, new: int) -> Iterator[pa.RecordBatch]:
+    def compared(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         size = rows["key"] & _SIZE
         low = np.searchsorted(rows["key"], rows["key"] - size + (similarity * size + 99) // 100)
-        low[:new] = np.arange(new)  # these have been compared before
         opened, others = np.flatnonzero(rows["open"]), np.flatnonzero(~rows["open"])
         # An open line is compared with all rows before it, another one only with the open ones.
         for ys, xs in ((opened, np.arange(len(rows))), (others, opened)):
@@ -151,7 +194,9 @@ def _candidates(similarity: int, nearest: int | None):
             px, py = rows["place"][x].astype(np.int64), rows["place"][y].astype(np.int64)
             fits = np.minimum(px, py) + np.minimum(size[x] - px, size[y] - py) >= least
             x, y, most = x[fits], y[fits], (both - 2 * least)[fits]
-            apart = sum(np.bitwise_count(rows[k][x] ^ rows[k][y]).astype(np.int64) for k in ("sketch_a", "sketch_b"))
+            a, b = (rows[k][x] ^ rows[k][y] for k in ("sketch_a", "sketch_b"))
+            long = np.minimum(size[x], size[y]) >= SHORT
+            apart = np.bitwise_count(np.where(long, a, a ^ b)).astype(np.int64) + np.bitwise_count(b) * long
             fits = apart <= most
             yield from emitted(rows[x[fits]], rows[y[fits]], apart[fits])
             at = stop
@@ -176,24 +221,17 @@ def _candidates(similarity: int, nearest: int | None):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = [("key", "i8"), ("place", "i4"), ("doc_id", "i8"), ("line", "i4"), ("sketch_a", "u8"), ("sketch_b", "u8"), ("open", "?")]
-        kept = np.zeros(0, kind)
-        for table in _gathered(batches):
-            fresh = np.zeros(table.num_rows, kind)
-            for name, _ in kind:
-                column = table[name].to_numpy()
-                fresh[name] = column.view(np.uint64) if name.startswith("sketch") else column
-            rows = np.concatenate([kept, fresh])
-            yield from compared(rows, len(kept))
-            size = rows["key"] & _SIZE
-            kept = rows[(rows["key"] - size == rows["key"][-1] - size[-1]) & (100 * size >= similarity * size[-1])]
+        packed = [_unpacked(data, n) for batch in batches for n, data in zip(batch["n"].to_pylist(), batch["places"].to_pylist(), strict=True)]
+        if packed:
+            rows = np.concatenate(packed)
+            yield from compared(rows[np.argsort(rows["key"])])
 
     return run
 
 
 def _compare(sets: DataFrame, similarity: int, nearest: int | None, open_lines: DataFrame | None = None) -> DataFrame:
     """Candidate pairs of lines; with ``open_lines``, only pairs whose later line is one of these."""
-    is_open = F.lit(True)
+    is_open, n_sets = F.lit(True), sets.count()
     if open_lines is not None:
         marked = bounded_broadcast(open_lines.withColumn("is_open", F.lit(True)), open_lines.count())
         sets, is_open = sets.join(marked, ["doc_id", "line"], "left"), F.col("is_open").isNotNull()
@@ -204,11 +242,11 @@ def _compare(sets: DataFrame, similarity: int, nearest: int | None, open_lines:
         words = written(places.where("open").groupBy("word").agg(F.min("n").alias("least"), F.max("n").alias("most")), "open-words")
         near_size = f"100 * n >= {similarity} * least and {similarity} * n <= 100 * most"
         places = places.join(bounded_broadcast(words, words.count()), "word").where(near_size)
-    # One number to sort by, as Spark sorts these without comparing rows.
     key = F.shiftleft(F.col("word").cast("long"), 32) + F.col("n")
     rows = places.select(key.alias("key"), "place", "doc_id", "line", "sketch_a", "sketch_b", "open")
-    rows = rows.repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
-    pairs = rows.mapInArrow(_candidates(similarity, nearest), "doc_id long, line int, first_doc long, first_line int, more boolean")
+    parts = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_sets // TASK_SETS)
+    packed = rows.mapInArrow(_pack_places(parts), "part int, n int, places binary").repartitionById(parts, "part")
+    pairs = packed.mapInArrow(_candidates(similarity, nearest), "doc_id long, line int, first_doc long, first_line int, more boolean")
     return written(pairs.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.max("more").alias("more")), "line-candidates")
 
 
@@ -220,7 +258,7 @@ def _wanted_lines(block: Block, ids: np.ndarray, table: np.ndarray) -> Block:
     doc = np.repeat(np.arange(len(sizes)), sizes)
     line = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     lengths = np.diff(np.sort(np.concatenate(([0], ends, block.offsets[1:]))))
-    kept = np.repeat(table[_line_bucket(ids[block.first + doc], line)], lengths) | breaks
+    kept = np.repeat(_is_wanted(table, ids[block.first + doc], line), lengths) | breaks
     offsets = np.concatenate(([0], np.cumsum(kept)))[block.offsets]
     return Block(block.first, block.last, block.data[kept], offsets)
 
@@ -234,7 +272,7 @@ def _read_lines(wanted):
                 block = _wanted_lines(block, ids, table)
                 hashes, starts, doc, line = _line_words(block, None)
                 own = ids[block.first + doc]
-                at = np.flatnonzero(table[_line_bucket(own, line)]) if len(starts) else []
+                at = np.flatnonzero(_is_wanted(table, own, line)) if len(starts) else []
                 if len(at):
                     sizes = np.diff(np.append(starts, len(hashes)))
                     offsets, places = _lists(starts[at], sizes[at])
@@ -244,25 +282,26 @@ def _read_lines(wanted):
     return run
 
 
-def _line_bucket(doc_id: np.ndarray, line: np.ndarray) -> np.ndarray:
-    return (doc_id * 1_000_003 + line) & ((1 << WANTED_BITS) - 1)
+def _is_wanted(table: np.ndarray, doc_id: np.ndarray, line: np.ndarray) -> np.ndarray:
+    bucket = (doc_id * 1_000_003 + line) & ((1 << WANTED_BITS) - 1)
+    return (table[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose full sets are similar enough.
 
-    A bit table of fixed size names the lines to read from the texts; a few more may come along.
+    A bit table of fixed size names the lines to read from the texts; a few more may come along, which the joins leave out.
     """
     ends = pairs.select("doc_id", "line").unionByName(pairs.select(F.col("first_doc").alias("doc_id"), F.col("first_line").alias("line")))
     bucket = (F.expr(f"(doc_id % {1 << WANTED_BITS}) * 1000003 + line")).bitwiseAND(F.lit((1 << WANTED_BITS) - 1))
     wanted = np.zeros(1 << WANTED_BITS, bool)
     wanted[ends.select(bucket.cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted, bitorder="little"))
     lines = docs.select("doc_id", "text").mapInArrow(_read_lines(shared), "doc_id long, line int, words array<long>")
-    lines = written(lines.join(ends.distinct(), ["doc_id", "line"], "left_semi"), "line-words")
+    lines = written(lines, "line-words")
     firsts = lines.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
     both = F.size(F.array_intersect("words", "first_words"))
-    compared = pairs.join(lines, ["doc_id", "line"]).join(firsts, ["first_doc", "first_line"])
+    compared = lines.join(bounded_broadcast(pairs, pairs.count()), ["doc_id", "line"]).join(firsts, ["first_doc", "first_line"])
     compared = compared.select("doc_id", "line", both.alias("both"), (F.size("words") + F.size("first_words")).alias("sizes"))
     return compared.where(100 * F.col("both") >= similarity * (F.col("sizes") - F.col("both"))).select("doc_id", "line").distinct()
 
@@ -286,11 +325,11 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     if not open_lines.isEmpty():
         rest = _compare(sets, similarity, None, open_lines).join(near, near.columns[:4], "left_anti")
         gone = gone.unionByName(_verified(written(rest, "line-candidates"), docs, similarity))
-    firsts = sets.select(*same, F.struct("doc_id", "line").alias("first"), "copies")
-    dropped = firsts.join(gone.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near")), "first", "left")
-    dropped = dropped.where("copies > 1 or near")
-    exact = F.struct("doc_id", "line") != F.col("first")
-    return lines.select("doc_id", "line", *same).join(dropped, same).where(exact | F.col("near")).select("doc_id", "line", exact.alias("exact")).distinct()
+    # A copy of a line that goes is an exact repeat too, so only sets that occur more than once are looked up.
+    repeated = sets.where("copies > 1").select(*same, F.struct("doc_id", "line").alias("first"))
+    exact = lines.select("doc_id", "line", *same).join(repeated, same).where(F.struct("doc_id", "line") != F.col("first"))
+    found = exact.select("doc_id", "line", F.lit(True).alias("exact")).unionByName(gone.select("doc_id", "line", F.lit(False).alias("exact")))
+    return found.distinct()
 
 
 def line_report(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

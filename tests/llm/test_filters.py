@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from surgeline.llm import benchmark_overlap, graph, line_duplicates, mixing, near_duplicates, quality
@@ -127,6 +128,18 @@ def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
     assert {(r.doc_id, r.line) for r in found} == gone
 
 
+def test_places_of_rare_words_travel_packed():
+    """Made-up places; what is packed must come back whole, in two thirds of the bytes of its numbers at most."""
+    draw = np.random.default_rng(2)
+    rows = np.zeros(5000, line_duplicates._PLACE)
+    rows["key"] = np.sort(draw.integers(-(2**31), 2**31, 5000)) << 32 | draw.integers(4, 90, 5000)
+    rows["doc_id"], rows["line"], rows["place"] = draw.integers(0, 10**6, 5000), draw.integers(0, 50, 5000), draw.integers(0, 18, 5000)
+    rows["sketch_a"], rows["open"] = draw.integers(0, 2**64, 5000, np.uint64), True
+    packed = line_duplicates._packed(rows)
+    assert (line_duplicates._unpacked(packed, len(rows)) == rows).all()
+    assert 3 * len(packed) <= 2 * rows.nbytes
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rows = [(i, "w " * (i % 9 + 1), None if i % 10 == 0 else f"s{min(i % 10, 3)}") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
